@@ -182,3 +182,253 @@ FROM enriched WHERE farm_id IS NOT NULL GROUP BY 1, 2"""
 
 
 DAILY_FARM_MEANS_SQL = _daily_farm_means_sql()
+
+
+IQR_METRICS = (("soil_moisture_pct", "iqr_moisture"), ("temperature_C", "iqr_temp"), ("humidity_pct", "iqr_humidity"))
+
+
+def iqr_bounds(readings: DataFrame, k: float = 1.5) -> DataFrame:
+    """One row with exact q1/q3 and the k x IQR bounds of each tested metric."""
+    from furrow.operators.quantiles import exact_quantiles
+
+    row = None
+    for metric, _ in IQR_METRICS:
+        q = exact_quantiles(readings, metric, [0.25, 0.75]).select(
+            F.col("q")[0].alias(f"_q1_{metric}"), F.col("q")[1].alias(f"_q3_{metric}")
+        )
+        row = q if row is None else row.crossJoin(q)
+    bounds = {}
+    for metric, _ in IQR_METRICS:
+        q1, q3 = F.col(f"_q1_{metric}"), F.col(f"_q3_{metric}")
+        bounds[f"_lo_{metric}"] = q1 - F.lit(k) * (q3 - q1)
+        bounds[f"_hi_{metric}"] = q3 + F.lit(k) * (q3 - q1)
+    return row.withColumns(bounds)
+
+
+def iqr_anomaly_flags(readings: DataFrame, k: float = 1.5) -> DataFrame:
+    """Flag readings strictly outside their metric's interquartile bounds (NULL gives 0).
+
+    The bounds are one row, broadcast to every task; the flags are a narrow projection.
+    """
+    bounds = F.broadcast(iqr_bounds(readings, k))
+    joined = readings.select("source_id", "farm_id", "reading_ts", *[m for m, _ in IQR_METRICS]).crossJoin(bounds)
+    flags = {
+        name: F.when((F.col(m) < F.col(f"_lo_{m}")) | (F.col(m) > F.col(f"_hi_{m}")), F.lit(1)).otherwise(F.lit(0)).cast("long")
+        for m, name in IQR_METRICS
+    }
+    out = joined.withColumns(flags).withColumn("iqr_flag", F.greatest(*flags.keys()))
+    return out.select("source_id", "farm_id", "reading_ts", *[m for m, _ in IQR_METRICS], *flags.keys(), "iqr_flag")
+
+
+def iqr_bounds_approx(readings: DataFrame, k: float = 1.5) -> DataFrame:
+    """Per metric: exact n, sketch q1 and q3, and the outlier bounds from them."""
+    from furrow.operators.quantiles import approx_quantiles
+
+    aggs = []
+    for i, (m, _) in enumerate(IQR_METRICS):
+        aggs += [F.count(m).alias(f"n__{i}"), approx_quantiles(m, [0.25, 0.75]).alias(f"_q__{i}")]
+    wide = readings.agg(*aggs)
+    rows = [
+        F.struct(
+            F.lit(m).alias("metric"),
+            F.col(f"n__{i}").alias("n"),
+            F.col(f"_q__{i}")[0].alias("q1"),
+            F.col(f"_q__{i}")[1].alias("q3"),
+        )
+        for i, (m, _) in enumerate(IQR_METRICS)
+    ]
+    flat = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    spread = F.col("q3") - F.col("q1")
+    return flat.withColumns({"lower": F.col("q1") - F.lit(k) * spread, "upper": F.col("q3") + F.lit(k) * spread})
+
+
+def approx_active_sensors(readings: DataFrame, regions: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per region and UTC day: exact readings, and a HyperLogLog++ estimate of sensors."""
+    named = in_dimension(readings, regions)
+    return named.groupBy("region_name", F.to_date("reading_ts").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("sensor_id", rsd).alias("sensors")
+    )
+
+
+def approx_daily_moisture_quantiles(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    from furrow.operators.quantiles import approx_quantiles
+
+    named = in_dimension(readings, regions).where(F.col("soil_moisture_pct").isNotNull())
+    agg = named.groupBy("region_name", F.to_date("reading_ts").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("n"), approx_quantiles("soil_moisture_pct", [0.1, 0.5, 0.9]).alias("_q")
+    )
+    return agg.select("region_name", "reading_date", "n", *[F.col("_q")[i].alias(p) for i, p in enumerate(("p10", "p50", "p90"))])
+
+
+def farm_anomaly_rates(readings: DataFrame, k: int = 20, min_readings: int = 100) -> DataFrame:
+    """The k farms with the highest share of flagged readings among farms with enough rows."""
+    from pyspark.sql import Window
+
+    per_farm = (
+        readings.where(F.col("farm_id").isNotNull())
+        .groupBy("farm_id")
+        .agg(F.count(F.lit(1)).alias("readings"), F.sum("anomaly_flag").cast("long").alias("anomalies"))
+        .where(F.col("readings") >= min_readings)
+        .withColumn("anomaly_rate", F.col("anomalies") / F.col("readings"))
+    )
+    order = [F.col("anomaly_rate").desc(), F.col("farm_id").asc()]
+    top = per_farm.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "farm_id", "readings", "anomalies", "anomaly_rate")
+
+
+def backfill_spread_timestamps(clean_survey: DataFrame, start: str = "2024-03-01 00:00:00", step_minutes: int = 20) -> DataFrame:
+    """Give survey rows used as history consecutive times ``step_minutes`` apart, in file order."""
+    numbered = dense_ids(clean_survey.select("source_row", "farm_id"), ["source_row"], "seq")
+    ts = F.timestamp_add("MINUTE", (F.col("seq") - 1) * F.lit(step_minutes), F.lit(start).cast("timestamp"))
+    return numbered.select("source_row", "farm_id", "seq", ts.alias("reading_ts"))
+
+
+MESSAGE_ORDER = ("batch_no", "message_id")
+
+
+def enrich_messages(loaded: DataFrame, regions: DataFrame, loaded_at: Clock = None, start_id: int | Column = 1) -> DataFrame:
+    """Loaded payload rows to sensor-fact rows, enriched exactly like raw readings; ids from
+    ``start_id`` in (batch_no, message_id) order."""
+    from furrow.schemas import MESSAGE_READINGS
+
+    measured = enrich_measures(loaded, keep=("message_id", "batch_no", "event_ts"))
+    resolved = resolve_region(measured, "region", regions, default=0)
+    shaped = resolved.withColumnsRenamed({"region": "region_name", "event_ts": "reading_ts"}).withColumn(
+        "ingested_at", load_time(loaded_at)
+    )
+    numbered = dense_ids(shaped, MESSAGE_ORDER, "reading_id", start=start_id, spread_by="batch_no")
+    return numbered.select(*column_names(MESSAGE_READINGS))
+
+
+# Days of sensor rows kept by the retention job.
+RETENTION_DAYS = 60
+
+
+def load_fact_readings(warehouse, raw: DataFrame, regions: DataFrame, loaded_at: Clock = None) -> None:
+    """Append enriched readings, ids continuing after the table's greatest reading_id.
+
+    The table is laid out in one part per UTC day of reading_ts, sorted within a day by
+    region_id, crop_type and anomaly_flag (see ``Warehouse``).
+    """
+    start = warehouse.next_id("fact_sensor_readings", "reading_id")
+    warehouse.append("fact_sensor_readings", enrich_readings(raw, regions, loaded_at, start_id=start))
+
+
+def readings_in_range(warehouse, from_date: str = "2024-04-01", to_date: str = "2024-04-07") -> DataFrame:
+    """Rows of the sensor fact whose reading_date lies in the range; a partition filter, so
+    only those days' files are listed and read."""
+    return warehouse.read_days("fact_sensor_readings", from_date, to_date)
+
+
+def expire_readings(warehouse, as_of, keep_days: int = RETENTION_DAYS) -> None:
+    """Expire whole days older than ``keep_days`` before the UTC day of ``as_of``."""
+    import datetime as dt
+
+    day = as_of.date() if isinstance(as_of, dt.datetime) else as_of
+    warehouse.expire_days_before("fact_sensor_readings", day - dt.timedelta(days=keep_days))
+
+
+def _reading_reports_sql() -> dict[str, str]:
+    from furrow.plans.survey import FACT_YIELD_CTE
+
+    w = f"WITH {ENRICHED_CTE}, {FACT_YIELD_CTE}\n"
+    bounds = ", ".join(
+        f"quantile_cont({m}, 0.25) AS q1_{m}, quantile_cont({m}, 0.75) AS q3_{m}" for m, _ in IQR_METRICS
+    )
+    flags = ", ".join(
+        f"(CASE WHEN {m} < q1_{m} - 1.5 * (q3_{m} - q1_{m}) OR {m} > q3_{m} + 1.5 * (q3_{m} - q1_{m}) THEN 1 ELSE 0 END)::BIGINT AS {n}"
+        for m, n in IQR_METRICS
+    )
+    return {
+        "iqr_anomaly_flags": w + f"""SELECT source_id, farm_id, reading_ts, soil_moisture_pct, temperature_C, humidity_pct,
+  iqr_moisture, iqr_temp, iqr_humidity, greatest(iqr_moisture, iqr_temp, iqr_humidity) AS iqr_flag
+FROM (SELECT e.*, {flags} FROM enriched e, (SELECT {bounds} FROM enriched) b)""",
+        "farm_anomaly_rates": w + """SELECT CAST(row_number() OVER (ORDER BY anomaly_rate DESC, farm_id) AS INTEGER) AS position, *
+FROM (SELECT farm_id, count(*) AS readings, CAST(sum(anomaly_flag) AS BIGINT) AS anomalies,
+  sum(anomaly_flag) / count(*) AS anomaly_rate FROM enriched WHERE farm_id IS NOT NULL GROUP BY farm_id HAVING count(*) >= 100)
+ORDER BY anomaly_rate DESC, farm_id LIMIT 20""",
+        "backfill_spread_timestamps": w + """SELECT source_row, farm_id, row_number() OVER (ORDER BY source_row) AS seq,
+  TIMESTAMP '2024-03-01 00:00:00' + INTERVAL 20 MINUTE * (row_number() OVER (ORDER BY source_row) - 1) AS reading_ts
+FROM clean_survey""",
+    }
+
+
+READING_REPORTS_SQL = _reading_reports_sql()
+IQR_ANOMALY_FLAGS_SQL = READING_REPORTS_SQL["iqr_anomaly_flags"]
+FARM_ANOMALY_RATES_SQL = READING_REPORTS_SQL["farm_anomaly_rates"]
+BACKFILL_SPREAD_TIMESTAMPS_SQL = READING_REPORTS_SQL["backfill_spread_timestamps"]
+LOAD_FACT_READINGS_SQL = f"WITH {ENRICHED_CTE}\nSELECT *, CAST(reading_ts AS DATE) AS reading_date FROM enriched"
+READINGS_IN_RANGE_SQL = LOAD_FACT_READINGS_SQL.replace(
+    "FROM enriched", "FROM enriched WHERE CAST(reading_ts AS DATE) BETWEEN DATE '2024-04-01' AND DATE '2024-04-07'"
+)
+READINGS_RETENTION_SQL = f"""WITH {ENRICHED_CTE}
+SELECT * FROM enriched WHERE CAST(reading_ts AS DATE) >= DATE '2024-05-30' - INTERVAL 60 DAY"""
+
+
+def _messages_cte() -> str:
+    from furrow.plans import sqltext as q
+    from furrow.sources.messages import MAX_BAD_RECORDS, PAYLOAD_MEASURES, PAYLOAD_TEXT
+
+    def p(key: str) -> str:
+        return '$."' + key + '"'
+
+    wrong = " OR ".join(f"coalesce(json_type(doc, '{p(k)}') IN ('VARCHAR', 'ARRAY', 'OBJECT'), false)" for k, _ in PAYLOAD_MEASURES)
+    ts_text = "json_extract_string(doc, '$.event_ts')"
+    ts = (
+        f"(CASE WHEN json_type(doc, '$.event_ts') = 'VARCHAR' AND regexp_full_match({ts_text}, "
+        f"'\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}} UTC') THEN try_strptime({ts_text}, '%Y-%m-%d %H:%M:%S UTC') END)"
+    )
+    values = ", ".join(f"{q.json_number('doc', p(k))} AS raw_{raw}" for k, raw in PAYLOAD_MEASURES)
+    text = ", ".join(f"json_extract_string(doc, '{p(k)}') AS {k}" for k in PAYLOAD_TEXT)
+    cl = ", ".join(f"{q.rnd(q.clamp('raw_' + s, lo, hi), 2)} AS {d}" for s, d, lo, hi in CLAMP_BANDS)
+    ro = ", ".join(f"{q.rnd('raw_' + s, 2)} AS {d}" for s, d in ROUNDED_ONLY)
+    et0_raw = "0.0023::DOUBLE * (temperature_C + 17.8::DOUBLE) * sqrt(sunlight_hours) * 0.408::DOUBLE"
+    flags = ", ".join(
+        f"(CASE WHEN {c} < {lo}::DOUBLE OR {c} > {hi}::DOUBLE THEN 1 ELSE 0 END)::BIGINT AS {name}"
+        for c, (lo, hi), name in (
+            ("soil_moisture_pct", MOISTURE_BAND, "anomaly_moisture"),
+            ("temperature_C", TEMPERATURE_BAND, "anomaly_temp"),
+            ("humidity_pct", HUMIDITY_BAND, "anomaly_humidity"),
+        )
+    )
+    return f"""distinct_messages AS (
+  SELECT message_id, any_value(batch_no) AS batch_no, any_value(arrived_at) AS arrived_at, any_value(payload) AS payload
+  FROM reading_messages GROUP BY message_id
+),
+classified AS (
+  SELECT message_id, batch_no, arrived_at, payload,
+    (NOT {q.json_object('payload')}) AS not_object,
+    (CASE WHEN {q.json_object('payload')} THEN payload END) AS doc
+  FROM distinct_messages
+),
+parsed AS (
+  SELECT c.*, (not_object OR ({wrong}) OR ts IS NULL) AS bad, ts AS event_ts, {text}, {values}
+  FROM (SELECT *, (CASE WHEN NOT not_object THEN {ts} END) AS ts FROM classified) c
+),
+budget AS (SELECT batch_no, count(*) AS messages, count_if(bad) AS bad_count, count_if(bad) <= {MAX_BAD_RECORDS} AS accepted FROM parsed GROUP BY batch_no),
+marked AS (SELECT p.*, b.accepted FROM parsed p JOIN budget b USING (batch_no)),
+loaded_raw AS (SELECT * FROM marked WHERE NOT bad AND accepted),
+loaded_clean AS (SELECT *, {cl}, {ro} FROM loaded_raw),
+loaded_flagged AS (
+  SELECT *, (CASE WHEN temperature_C IS NULL OR sunlight_hours IS NULL OR sunlight_hours < 0 THEN NULL
+    ELSE {q.rnd(et0_raw, 3)} END) AS ET0_computed, {flags} FROM loaded_clean
+),
+message_readings AS (
+  SELECT row_number() OVER (ORDER BY batch_no, message_id) AS reading_id, farm_id, sensor_id, crop_type,
+    coalesce(g.region_id, 0)::BIGINT AS region_id, region AS region_name, event_ts AS reading_ts,
+    soil_moisture_pct, soil_pH, temperature_C, humidity_pct, rainfall_mm, sunlight_hours, pesticide_usage_ml,
+    NDVI_index, ET0_computed, anomaly_moisture, anomaly_temp, anomaly_humidity,
+    greatest(anomaly_moisture, anomaly_temp, anomaly_humidity) AS anomaly_flag,
+    TIMESTAMP '{q.FIXED_LOAD_TIME}' AS ingested_at, message_id, batch_no
+  FROM loaded_flagged f LEFT JOIN farm_regions g ON f.region = g.region_name
+),
+quarantine AS (
+  SELECT message_id, batch_no, {q.utc('arrived_at')} AS arrived_at, payload,
+    (CASE WHEN bad THEN 'bad_record' ELSE 'batch_rejected' END) AS reason
+  FROM marked WHERE bad OR NOT accepted
+)"""
+
+
+# CTEs distinct_messages ... message_readings and quarantine: the JSON feed load.
+MESSAGES_CTE = _messages_cte()
+JSON_LOAD_READINGS_SQL = f"WITH {MESSAGES_CTE}\nSELECT * FROM message_readings"

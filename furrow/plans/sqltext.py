@@ -95,3 +95,25 @@ clean_survey AS (
     latitude, longitude, coalesce(crop_disease_status, 'None') AS crop_disease_status
   FROM survey_distinct
 )"""
+
+
+def title_case(x: str) -> str:
+    """Upper-case the first letter of each run of letters, lower-case the rest."""
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL ELSE array_to_string(list_transform("
+        f"regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+        f"lambda t: CASE WHEN regexp_matches(t, '^\\p{{L}}') THEN upper(t[1]) || lower(t[2:]) ELSE t END), '') END)"
+    )
+
+
+def capitalize(x: str) -> str:
+    return f"(CASE WHEN {x} IS NULL THEN NULL ELSE upper({x}[1]) || lower({x}[2:]) END)"
+
+
+def json_number(doc: str, path: str) -> str:
+    """The number at ``path`` as a double; NULL when absent, null or not a number."""
+    return f"(CASE WHEN json_type({doc}, '{path}') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(json_extract({doc}, '{path}') AS DOUBLE) END)"
+
+
+def json_object(doc: str) -> str:
+    return f"(coalesce(json_valid({doc}), false) AND json_type(CASE WHEN json_valid({doc}) THEN {doc} END) = 'OBJECT')"

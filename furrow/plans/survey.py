@@ -146,3 +146,133 @@ fact_yield AS (
 # CTEs ``clean_survey`` and ``fact_yield``: the cleaned survey and build_fact_yield over it.
 FACT_YIELD_CTE = _fact_yield_cte()
 BUILD_FACT_YIELD_SQL = f"WITH {FACT_YIELD_CTE}\nSELECT * FROM fact_yield"
+
+
+def load_dim_regions(warehouse, seed: DataFrame) -> DataFrame:
+    """Create dim_regions if absent and append the seed rows whose region_id is new.
+
+    A second run with the same seed adds nothing. NULL in a NOT NULL column fails the load.
+    """
+    warehouse.create_if_absent("dim_regions")
+    rows = seed_dim_regions(seed)
+    present = warehouse.read("dim_regions").select("region_id")
+    fresh = rows.join(present, "region_id", "left_anti")
+    warehouse.append("dim_regions", fresh)
+    return warehouse.read("dim_regions")
+
+
+def load_fact_yield(warehouse, clean_survey: DataFrame, regions: DataFrame, loaded_at: Clock = None) -> int:
+    """Append the harvest rows with ids continuing after the table's greatest id; returns the
+    table's row count after the load."""
+    start = warehouse.next_id("fact_yield", "yield_id")
+    warehouse.append("fact_yield", build_fact_yield(clean_survey, regions, start, loaded_at))
+    return warehouse.row_count("fact_yield")
+
+
+WAREHOUSE_TABLES = ("dim_regions", "dim_farms", "dim_crops", "fact_sensor_readings", "fact_yield", "fact_weather_api")
+
+
+def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(tbl, total_rows) for each named table, one labelled count each."""
+    parts = [df.select(F.lit(name).alias("tbl"), F.count(F.lit(1)).alias("total_rows")) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def load_warehouse(
+    warehouse, survey: DataFrame, samples: DataFrame, seed: DataFrame, files_folder: str, loaded_at: Clock = None
+) -> DataFrame:
+    """Load the star schema in key order from the raw survey and samples; report counts.
+
+    Creates the six tables if absent, writes the cleaned survey and samples as CSV, then
+    loads regions, farms, crops and harvests in that order. A failing load raises before any
+    later table is touched.
+    """
+    from furrow.sources.csv import write_csv
+
+    for name in WAREHOUSE_TABLES:
+        warehouse.create_if_absent(name)
+    clean_survey = clean_farm_survey(survey)
+    clean_samples = clean_crop_samples(samples)
+    write_csv(clean_survey, f"{files_folder}/clean_farm_survey")
+    write_csv(clean_samples, f"{files_folder}/clean_crop_samples")
+    load_dim_regions(warehouse, seed)
+    warehouse.append("dim_farms", build_dim_farms(clean_survey, seed, loaded_at))
+    warehouse.overwrite("dim_crops", build_dim_crops(clean_samples, seed, loaded_at))
+    load_fact_yield(warehouse, clean_survey, seed, loaded_at)
+    loaded = ("dim_regions", "dim_farms", "dim_crops", "fact_yield")
+    return table_counts({name: warehouse.read(name) for name in loaded})
+
+
+def _dims_cte() -> str:
+    from furrow.plans import sqltext as q
+
+    measures = ", ".join(f"{q.nan(m)} AS {m}" for m in SAMPLE_MEASURES)
+    named = {"temperature": "ideal_temp", "humidity": "ideal_humidity", "ph": "ideal_ph", "rainfall": "ideal_rainfall"}
+    aggs = []
+    for m in ("N", "P", "K"):
+        aggs += [f"{q.mean_rounded(m, 2)} AS {m}_avg", f"{q.rnd(f'min({m})', 2)} AS {m}_min", f"{q.rnd(f'max({m})', 2)} AS {m}_max"]
+    for m, p in named.items():
+        aggs += [f"{q.rnd(f'min({m})', 2)} AS {p}_min", f"{q.rnd(f'max({m})', 2)} AS {p}_max"]
+    cols = ", ".join(c for c in (
+        "N_avg", "N_min", "N_max", "P_avg", "P_min", "P_max", "K_avg", "K_min", "K_max", "ideal_temp_min",
+        "ideal_temp_max", "ideal_humidity_min", "ideal_humidity_max", "ideal_ph_min", "ideal_ph_max",
+        "ideal_rainfall_min", "ideal_rainfall_max",
+    ))
+    return f"""{FACT_YIELD_CTE},
+dim_farms AS (
+  SELECT f.farm_id, g.region_id, f.latitude, f.longitude, f.irrigation_type, f.fertilizer_type,
+    TIMESTAMP '{q.FIXED_LOAD_TIME}' AS created_at
+  FROM (SELECT * FROM clean_survey WHERE farm_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY farm_id ORDER BY source_row) = 1) f
+  LEFT JOIN farm_regions g ON f.region = g.region_name
+),
+clean_samples AS (
+  SELECT source_row, {measures}, {q.capitalize('label')} AS label, region FROM crop_samples
+),
+crop_groups AS (
+  SELECT label, region, {", ".join(aggs)}
+  FROM clean_samples WHERE label IS NOT NULL AND region IS NOT NULL GROUP BY label, region
+),
+dim_crops AS (
+  SELECT row_number() OVER (ORDER BY c.label, c.region) AS crop_id, {q.title_case('c.label')} AS crop_type,
+    g.region_id, {cols}, CAST(NULL AS DOUBLE) AS kc_mid_season, TIMESTAMP '{q.FIXED_LOAD_TIME}' AS created_at
+  FROM crop_groups c LEFT JOIN farm_regions g ON c.region = g.region_name
+)"""
+
+
+# CTEs clean_survey, fact_yield, dim_farms, clean_samples, crop_groups and dim_crops.
+DIMENSIONS_CTE = _dims_cte()
+CLEAN_FARM_SURVEY_SQL = f"WITH {FACT_YIELD_CTE}\nSELECT * FROM clean_survey"
+CLEAN_CROP_SAMPLES_SQL = f"WITH {DIMENSIONS_CTE}\nSELECT * FROM clean_samples"
+SURVEY_CSV_ROUNDTRIP_SQL = CLEAN_FARM_SURVEY_SQL
+BUILD_DIM_FARMS_SQL = f"WITH {DIMENSIONS_CTE}\nSELECT * FROM dim_farms"
+BUILD_DIM_CROPS_SQL = f"WITH {DIMENSIONS_CTE}\nSELECT * FROM dim_crops"
+SEED_DIM_REGIONS_SQL = (
+    "SELECT region_id, region_name, latitude, longitude, climate_zone, timezone('UTC', created_at) AS created_at FROM farm_regions"
+)
+FARMS_PER_REGION_SQL = f"""WITH {DIMENSIONS_CTE}
+SELECT g.region_name, count(*) AS farms FROM dim_farms f JOIN farm_regions g ON f.region_id = g.region_id
+GROUP BY g.region_name ORDER BY g.region_name"""
+REGIONS_PER_CROP_SQL = f"""WITH {DIMENSIONS_CTE}
+SELECT crop_type, count(*) AS profiles FROM dim_crops GROUP BY crop_type ORDER BY crop_type"""
+LOAD_WAREHOUSE_SQL = f"""WITH {DIMENSIONS_CTE}
+SELECT 'dim_regions' AS tbl, (SELECT count(*) FROM farm_regions) AS total_rows
+UNION ALL SELECT 'dim_farms', (SELECT count(*) FROM dim_farms)
+UNION ALL SELECT 'dim_crops', (SELECT count(*) FROM dim_crops)
+UNION ALL SELECT 'fact_yield', (SELECT count(*) FROM fact_yield)"""
+
+
+def _table_counts_sql() -> str:
+    from furrow.plans.readings import ENRICHED_CTE
+
+    return f"""WITH {ENRICHED_CTE}, {DIMENSIONS_CTE}
+SELECT 'dim_regions' AS tbl, (SELECT count(*) FROM farm_regions) AS total_rows
+UNION ALL SELECT 'dim_farms', (SELECT count(*) FROM dim_farms)
+UNION ALL SELECT 'dim_crops', (SELECT count(*) FROM dim_crops)
+UNION ALL SELECT 'fact_sensor_readings', (SELECT count(*) FROM enriched)
+UNION ALL SELECT 'fact_yield', (SELECT count(*) FROM fact_yield)"""
+
+
+TABLE_COUNTS_SQL = _table_counts_sql()

@@ -180,3 +180,60 @@ GROUP BY g.region_name"""
 
 
 ZONE_SUMMARY_SQL = _zone_summary_sql()
+
+
+def _views_cte() -> str:
+    from furrow.plans import sqltext as q
+    from furrow.plans.readings import ENRICHED_CTE
+    from furrow.plans.survey import DIMENSIONS_CTE
+    from furrow.plans.weather import WEATHER_CTE
+
+    return f"""{ENRICHED_CTE}, {DIMENSIONS_CTE}, {WEATHER_CTE},
+latest_readings AS (
+  SELECT e.*, f.irrigation_type, f.fertilizer_type
+  FROM (SELECT * FROM enriched WHERE farm_id IS NOT NULL AND reading_ts IS NOT NULL
+        QUALIFY reading_ts = max(reading_ts) OVER (PARTITION BY farm_id)) e
+  JOIN farm_regions g ON e.region_id = g.region_id
+  JOIN dim_farms f ON e.farm_id = f.farm_id
+),
+anomaly_log AS (
+  SELECT e.reading_id, e.reading_ts, g.region_name, e.crop_type, e.sensor_id, e.farm_id, e.soil_moisture_pct,
+    e.temperature_C, e.humidity_pct, e.anomaly_moisture, e.anomaly_temp, e.anomaly_humidity,
+    (CASE WHEN e.soil_moisture_pct < {DEFAULT_SEVERITY.critical_moisture} OR e.temperature_C > {DEFAULT_SEVERITY.critical_temp} THEN 'Critical'
+          WHEN e.soil_moisture_pct < {DEFAULT_SEVERITY.warning_moisture} OR e.temperature_C > {DEFAULT_SEVERITY.warning_temp} THEN 'Warning'
+          ELSE 'Normal' END) AS severity,
+    e.source_id
+  FROM enriched e JOIN farm_regions g ON e.region_id = g.region_id WHERE e.anomaly_flag = 1
+),
+yield_analysis AS (
+  SELECT y.yield_id, y.farm_id, g.region_name, y.crop_type, y.sowing_date, y.harvest_date, y.total_days,
+    y.yield_kg_per_ha, y.NDVI_index, f.irrigation_type, f.fertilizer_type, c.N_avg AS ideal_N, c.P_avg AS ideal_P,
+    c.K_avg AS ideal_K, c.ideal_ph_min, c.ideal_ph_max
+  FROM fact_yield y JOIN farm_regions g ON y.region_id = g.region_id JOIN dim_farms f ON y.farm_id = f.farm_id
+  LEFT JOIN dim_crops c ON y.crop_type = c.crop_type AND y.region_id = c.region_id
+),
+sensor_weather AS (
+  SELECT e.source_id, w.weather_id, e.reading_ts, g.region_name, e.crop_type, e.temperature_C AS sensor_temp,
+    w.temperature_C AS api_temp, e.humidity_pct AS sensor_humidity, w.humidity_pct AS api_humidity,
+    e.rainfall_mm AS sensor_rainfall, w.rainfall_mm AS api_rainfall_hourly, w.wind_speed_ms
+  FROM enriched e JOIN farm_regions g ON e.region_id = g.region_id
+  LEFT JOIN fact_weather w ON e.region_id = w.region_id AND CAST(e.reading_ts AS DATE) = CAST(w.fetch_ts AS DATE)
+)"""
+
+
+# CTEs of all warehouse tables and the five views.
+VIEWS_CTE = _views_cte()
+LATEST_READINGS_SQL = f"WITH {VIEWS_CTE}\nSELECT * FROM latest_readings"
+ANOMALY_LOG_SQL = f"WITH {VIEWS_CTE}\nSELECT * FROM anomaly_log"
+ANOMALY_LOG_RECENT_SQL = f"WITH {VIEWS_CTE}\nSELECT * FROM anomaly_log ORDER BY reading_ts DESC, reading_id DESC LIMIT 500"
+YIELD_ANALYSIS_SQL = f"WITH {VIEWS_CTE}\nSELECT * FROM yield_analysis"
+SENSOR_WEATHER_SQL = f"WITH {VIEWS_CTE}\nSELECT * FROM sensor_weather"
+REGISTER_VIEWS_SQL = f"""WITH {VIEWS_CTE}
+SELECT 'vw_latest_readings' AS view_name, (SELECT count(*) FROM latest_readings) AS rows
+UNION ALL SELECT 'vw_zone_summary', (SELECT count(DISTINCT g.region_name) FROM enriched e JOIN farm_regions g ON e.region_id = g.region_id)
+UNION ALL SELECT 'vw_anomaly_log', (SELECT least(count(*), 500) FROM anomaly_log)
+UNION ALL SELECT 'vw_yield_analysis', (SELECT count(*) FROM yield_analysis)
+UNION ALL SELECT 'vw_sensor_weather', (SELECT count(*) FROM sensor_weather)"""
+RECENT_READINGS_TOP10_SQL = f"""WITH {VIEWS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY reading_ts DESC, reading_id DESC) AS INTEGER) AS position, *
+FROM enriched ORDER BY reading_ts DESC, reading_id DESC LIMIT 10"""
