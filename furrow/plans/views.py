@@ -37,19 +37,27 @@ def latest_readings(readings: DataFrame, farms: DataFrame, regions: DataFrame) -
     return known.join(practices, "farm_id", "inner").select(*readings.columns, "irrigation_type", "fertilizer_type")
 
 
-def zone_summary(readings: DataFrame, yields: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per-region zone health over readings joined to every harvest row of their farm.
+def zone_partials(readings: DataFrame, regions: DataFrame) -> DataFrame:
+    """Exact partial sums per (region_name, farm_id) of the readings of known regions.
 
-    The join multiplies a farm's readings by its number of harvest rows. Instead of
-    materialising that fan-out (a hot farm times its harvests), readings are first reduced
-    to exact partial sums per (region, farm), combined map-side, and each partial is scaled by
-    the farm's harvest count; the result is identical to aggregating the joined rows.
+    Partials add up: the partials of two sets of readings, summed per key, are the partials
+    of their union, which lets a stream keep the zone summary current from per-batch deltas.
     """
     named = attach_region_name(readings, regions)
     sums = [x for _, c, _ in ZONE_MEASURES for x in (exact_sum(c).alias(f"_s_{c}"), exact_count(c).alias(f"_n_{c}"))]
-    per_farm = named.groupBy("region_name", "farm_id").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("anomaly_flag").alias("_anomalies"), *sums
+    return named.groupBy("region_name", "farm_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("anomaly_flag").cast("long").alias("_anomalies"), *sums
     )
+
+
+def merge_zone_partials(partials: DataFrame) -> DataFrame:
+    """Sum partials that share a (region_name, farm_id) key."""
+    cols = [c for c in partials.columns if c.startswith("_")]
+    return partials.groupBy("region_name", "farm_id").agg(*[F.sum(c).alias(c) for c in cols])
+
+
+def zone_from_partials(per_farm: DataFrame, yields: DataFrame) -> DataFrame:
+    """The zone summary from per-farm partials and the harvest rows of each farm."""
     harvests = (
         yields.where(F.col("farm_id").isNotNull())
         .groupBy("farm_id")
@@ -86,6 +94,17 @@ def zone_summary(readings: DataFrame, yields: DataFrame, regions: DataFrame) ->
     )
 
 
+def zone_summary(readings: DataFrame, yields: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per-region zone health over readings joined to every harvest row of their farm.
+
+    The join multiplies a farm's readings by its number of harvest rows. Instead of
+    materialising that fan-out (a hot farm times its harvests), readings are first reduced
+    to exact partial sums per (region, farm), combined map-side, and each partial is scaled by
+    the farm's harvest count; the result is identical to aggregating the joined rows.
+    """
+    return zone_from_partials(zone_partials(readings, regions), yields)
+
+
 def anomaly_log(
     readings: DataFrame, regions: DataFrame, rule: SeverityRule = DEFAULT_SEVERITY, id_col: str = "source_id"
 ) -> DataFrame:
