@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from furrow.operators.broadcast import bounded_broadcast
+from furrow.session import run_folder
 
 # Target rows per bucket: one bucket is numbered inside one task.
 ROWS_PER_BUCKET = 2_000_000
@@ -69,6 +70,7 @@ def dense_ids(
     spread_by: str | None = None,
     weight: str | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows ``start, start+1, ...`` in ascending ``order_by``.
 
@@ -80,8 +82,19 @@ def dense_ids(
 
     With ``weight``, a row's id is ``start`` plus the total weight of the rows before it, so
     a row can reserve a range of ids (a forecast response reserves one id per slot).
+
+    The input is read four times (its size, its cut points, the bucket sizes and the
+    numbering). With ``materialize`` it is computed once and written as a Parquet table in
+    a fresh folder below the shared folder, and every pass reads that table: the size comes
+    from file metadata, the cut points read one column, and the lineage is cut, so a lost
+    executor re-reads the table instead of recomputing an expensive input such as a parsed
+    JSON feed.
     """
     order_by = list(order_by)
+    if materialize:
+        folder = run_folder(df.sparkSession, "numbering-input")
+        df.write.parquet(folder)
+        df = df.sparkSession.read.parquet(folder)
     if spread_by is None and _spread_value(df, order_by[0]) is not None:
         spread_by = order_by[0]
     group_cols = order_by[: order_by.index(spread_by)] if spread_by else []
