@@ -33,8 +33,10 @@ MESSAGE_COLUMNS = ("message_id", "batch_no", "arrived_at", "payload")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message_id; redelivered copies are identical, so any copy will do."""
-    return messages.select(*MESSAGE_COLUMNS).dropDuplicates(["message_id"])
+    """One row per message: a redelivered message is an exact copy of the whole row, so a
+    distinct over all columns keeps one of each. It runs as a hash aggregate combined on the
+    map side, where keeping one row per message_id by ``first`` would sort both sides."""
+    return messages.select(*MESSAGE_COLUMNS).distinct()
 
 
 def classify(messages: DataFrame) -> DataFrame:
