@@ -116,6 +116,10 @@ def run_daily_farm_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return rd.daily_farm_means(WarehouseInputs(spark, source_dir).readings_unnumbered)
 
 
+def run_irrigation_deficit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rd.irrigation_deficit(WarehouseInputs(spark, source_dir).readings_unnumbered)
+
+
 def run_iqr_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return rd.iqr_anomaly_flags(WarehouseInputs(spark, source_dir).readings_unnumbered)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.flags import HUMIDITY_BAND, MOISTURE_BAND, TEMPERATURE_BAND, outside
-from furrow.functions.numeric import clamp, et0, exact_count, exact_sum, nan_to_null, ratio
+from furrow.functions.numeric import EXACT_TYPE, clamp, et0, exact_count, exact_sum, nan_to_null, ratio
 from furrow.operators.ids import dense_ids
 from furrow.operators.lookup import resolve_region
 from furrow.plans.clock import Clock, load_time
@@ -127,6 +127,40 @@ def daily_farm_means(readings: DataFrame) -> DataFrame:
     )
 
 
+def irrigation_deficit(readings: DataFrame, days: int = 7) -> DataFrame:
+    """Per farm and UTC day: ET0 total, rainfall total, their difference (water the crop
+    used beyond what fell; negative when rain exceeded it) and the running difference over
+    the last ``days`` calendar days, the figure an irrigation plan works from.
+
+    Sums are exact decimals, so totals do not depend on partitioning. The daily aggregate is
+    combined map-side and has one row per farm and day, so the window partitioned by farm
+    holds at most one row per day of the farm's span, however busy the farm is.
+    """
+    from pyspark.sql import Window
+
+    zero = F.lit(0).cast(EXACT_TYPE)
+    daily = (
+        readings.where(F.col("farm_id").isNotNull() & F.col("reading_ts").isNotNull())
+        .groupBy("farm_id", F.to_date("reading_ts").alias("reading_date"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.coalesce(exact_sum("ET0_computed"), zero).alias("_et0"),
+            F.coalesce(exact_sum("rainfall_mm"), zero).alias("_rain"),
+        )
+    )
+    deficit = F.col("_et0") - F.col("_rain")
+    recent = Window.partitionBy("farm_id").orderBy(F.unix_date("reading_date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        "farm_id",
+        "reading_date",
+        "readings",
+        F.col("_et0").cast("double").alias("et0_total"),
+        F.col("_rain").cast("double").alias("rainfall_total"),
+        deficit.cast("double").alias("deficit"),
+        F.sum(deficit).over(recent).cast("double").alias("running_deficit"),
+    )
+
+
 def _enriched_cte() -> str:
     from furrow.plans import sqltext as q
 
@@ -183,6 +217,25 @@ FROM enriched WHERE farm_id IS NOT NULL GROUP BY 1, 2"""
 
 DAILY_FARM_MEANS_SQL = _daily_farm_means_sql()
 
+def _irrigation_deficit_sql() -> str:
+    from furrow.plans import sqltext as q
+
+    return f"""WITH {ENRICHED_CTE},
+daily AS (
+  SELECT farm_id, CAST(reading_ts AS DATE) AS reading_date, count(*) AS readings,
+    coalesce(sum({q.exact(q.nan('ET0_computed'))}), 0) AS et0, coalesce(sum({q.exact(q.nan('rainfall_mm'))}), 0) AS rain
+  FROM enriched WHERE farm_id IS NOT NULL AND reading_ts IS NOT NULL GROUP BY 1, 2
+)
+SELECT farm_id, reading_date, readings, CAST(et0 AS DOUBLE) AS et0_total, CAST(rain AS DOUBLE) AS rainfall_total,
+  CAST(et0 - rain AS DOUBLE) AS deficit,
+  CAST(sum(et0 - rain) OVER (PARTITION BY farm_id ORDER BY reading_date
+    RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS DOUBLE) AS running_deficit
+FROM daily"""
+
+
+# Reference SQL of irrigation_deficit with its default seven-day window.
+IRRIGATION_DEFICIT_SQL = _irrigation_deficit_sql()
+
 
 IQR_METRICS = (("soil_moisture_pct", "iqr_moisture"), ("temperature_C", "iqr_temp"), ("humidity_pct", "iqr_humidity"))
 
