@@ -120,6 +120,11 @@ def run_irrigation_deficit(spark: SparkSession, source_dir: str) -> DataFrame:
     return rd.irrigation_deficit(WarehouseInputs(spark, source_dir).readings_unnumbered)
 
 
+def run_crop_band_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = WarehouseInputs(spark, source_dir)
+    return rd.crop_band_fit(w.readings_unnumbered, w.dim_crops, w.regions)
+
+
 def run_iqr_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     return rd.iqr_anomaly_flags(WarehouseInputs(spark, source_dir).readings_unnumbered)
 
