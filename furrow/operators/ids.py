@@ -1,65 +1,26 @@
 """Dense, gap-free ids in a total order, without moving all rows into one task.
 
-A global ``row_number()`` sorts every row in a single partition. Instead the rows are cut
-into ordered buckets at approximate quantiles of one order column, each bucket is numbered
-by a window partitioned by bucket, and each bucket's offset is the running total of the
-sizes of the buckets before it. The cut points are computed once on the driver and embedded
-in the plan as literals, so a recomputation after a lost executor reproduces the same ids
-without a checkpoint.
+A global ``row_number()`` sorts every row in a single partition. Instead the rows are
+range-partitioned and sorted by the whole order and written once, each with its partition and
+its position there. A row's id is its position plus the number of rows in the partitions
+before it. The written table also cuts the lineage: a lost executor reads it again, and the
+ids stay as they are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from furrow.operators.broadcast import bounded_broadcast
 from furrow.session import run_folder
 
-# Target rows per bucket: one bucket is numbered inside one task.
-ROWS_PER_BUCKET = 2_000_000
-# Most buckets a numbering may use; the offsets table has one row per bucket.
-MAX_BUCKETS = 200_000
-
-_BUCKET = "_id_bucket"
+_PLACE = "_id_place"
+_PART = "_id_part"
 _OFFSET = "_id_offset"
-
-
-def _spread_value(df: DataFrame, name: str) -> Column | None:
-    """The column as a double that orders like the column, or None when it cannot."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(F.col(name)).cast("double")
-    if isinstance(dtype, NumericType):
-        return F.col(name).cast("double")
-    return None
-
-
-def _with_buckets(df: DataFrame, name: str | None, rows: int, rows_per_bucket: int) -> DataFrame:
-    """Add the ordered bucket number of column ``name``; equal values share a bucket and
-    NULL values get bucket -1, since NULL sorts first in ascending order."""
-    value = _spread_value(df, name) if name else None
-    buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket))
-    if value is None or buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0.0))
-    probe = df.select(value.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    cuts = sorted(set(probe.approxQuantile("_v", [i / buckets for i in range(1, buckets)], 1.0 / (8 * buckets))))
-    if not cuts:
-        return df.withColumn(_BUCKET, F.lit(0.0))
-    from pyspark.ml.feature import Bucketizer
-
-    # Bucket i holds values in [cuts[i-1], cuts[i]); the search is a JVM-side binary search.
-    marker = "_id_spread"
-    placer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=marker, outputCol=_BUCKET)
-    placed = placer.transform(df.withColumn(marker, F.coalesce(value, F.lit(-math.inf))))
-    placed = placed.withColumn(_BUCKET, F.when(F.col(name).isNull(), F.lit(-1.0)).otherwise(F.col(_BUCKET)))
-    return placed.drop(marker)
+# monotonically_increasing_id() keeps the position in the lower 33 bits.
+_POSITION_BITS = 33
 
 
 def dense_ids(
@@ -67,57 +28,33 @@ def dense_ids(
     order_by: Sequence[str],
     id_col: str,
     start: int | Column = 1,
-    spread_by: str | None = None,
     weight: str | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    materialize: bool = True,
 ) -> DataFrame:
     """Add ``id_col`` numbering rows ``start, start+1, ...`` in ascending ``order_by``.
 
-    ``order_by`` must be a total order of the rows (ties may only join identical rows).
-    ``spread_by`` names the order column whose quantiles cut the buckets; the order columns
-    before it must have few distinct values, since they are kept whole in the bucket key. By
-    default the first order column is used when it is numeric or a timestamp; otherwise all
-    rows form one bucket, which suits small inputs such as a crop profile list.
+    ``order_by`` must be a total order of the rows (ties may only join identical rows). NULL
+    sorts first. Columns of any orderable type will do.
 
     With ``weight``, a row's id is ``start`` plus the total weight of the rows before it, so
     a row can reserve a range of ids (a forecast response reserves one id per slot).
-
-    The input is read four times (its size, its cut points, the bucket sizes and the
-    numbering). With ``materialize`` it is computed once and written as a Parquet table in
-    a fresh folder below the shared folder, and every pass reads that table: the size comes
-    from file metadata, the cut points read one column, and the lineage is cut, so a lost
-    executor re-reads the table instead of recomputing an expensive input such as a parsed
-    JSON feed.
     """
-    order_by = list(order_by)
-    if materialize:
-        folder = run_folder(df.sparkSession, "numbering-input")
-        df.write.parquet(folder)
-        df = df.sparkSession.read.parquet(folder)
-    if spread_by is None and _spread_value(df, order_by[0]) is not None:
-        spread_by = order_by[0]
-    group_cols = order_by[: order_by.index(spread_by)] if spread_by else []
-    rows = df.count()
-    start_col = start if isinstance(start, Column) else F.lit(int(start))
-
-    placed = _with_buckets(df, spread_by, rows, rows_per_bucket)
-
-    keys = [*group_cols, _BUCKET]
-    size = F.sum(F.col(weight)) if weight else F.count(F.lit(1))
-    sizes = placed.groupBy(*keys).agg(size.cast("long").alias("_size"))
-    # One row per bucket: a bounded table, numbered in a single small window.
-    running = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, F.coalesce(F.sum("_size").over(running), F.lit(0)).alias(_OFFSET))
-    small = bounded_broadcast(
-        offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], _OFFSET), MAX_BUCKETS * 4
-    )
-    match = [placed[k].eqNullSafe(small[f"_o{i}"]) for i, k in enumerate(keys)]
-    joined = placed.join(small, match, "left").drop(*[f"_o{i}" for i in range(len(keys))])
-    within = Window.partitionBy(*keys).orderBy(*order_by)
+    order = [F.col(c) for c in order_by]
+    folder = run_folder(df.sparkSession, "numbered-rows")
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.withColumn(_PLACE, F.monotonically_increasing_id()).write.parquet(folder)
+    placed = df.sparkSession.read.parquet(folder).withColumn(_PART, F.shiftright(_PLACE, _POSITION_BITS))
+
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per written partition.
+    offsets = placed.groupBy(_PART).agg(size.cast("long").alias("_size"))
+    offsets = offsets.select(_PART, F.coalesce(F.sum("_size").over(running), F.lit(0)).alias(_OFFSET))
+    joined = placed.join(F.broadcast(offsets), _PART)
     if weight:
-        before = F.coalesce(F.sum(F.col(weight)).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        earlier = Window.partitionBy(_PART).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
     else:
-        before = F.row_number().over(within) - 1
+        before = F.col(_PLACE).bitwiseAND((1 << _POSITION_BITS) - 1)
+    start_col = start if isinstance(start, Column) else F.lit(int(start))
     numbered = joined.withColumn(id_col, (start_col + F.col(_OFFSET) + before).cast("long"))
-    return numbered.drop(_BUCKET, _OFFSET)
+    return numbered.drop(_PLACE, _PART, _OFFSET)

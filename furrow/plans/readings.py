@@ -78,7 +78,7 @@ def enrich_readings(
         {"source_id": F.col("event_id"), "ingested_at": load_time(loaded_at)}
     )
     if with_ids:
-        shaped = dense_ids(shaped, READING_ORDER, "reading_id", start=start_id, spread_by="received_at")
+        shaped = dense_ids(shaped, READING_ORDER, "reading_id", start=start_id)
     else:
         shaped = shaped.withColumn("reading_id", F.lit(None).cast("long"))
     return shaped.select(*column_names(ENRICHED_READINGS))
@@ -404,7 +404,7 @@ def enrich_messages(loaded: DataFrame, regions: DataFrame, loaded_at: Clock = No
     shaped = resolved.withColumnsRenamed({"region": "region_name", "event_ts": "reading_ts"}).withColumn(
         "ingested_at", load_time(loaded_at)
     )
-    numbered = dense_ids(shaped, MESSAGE_ORDER, "reading_id", start=start_id, spread_by="batch_no")
+    numbered = dense_ids(shaped, MESSAGE_ORDER, "reading_id", start=start_id)
     return numbered.select(*column_names(MESSAGE_READINGS))
 
 

@@ -66,7 +66,7 @@ def forecast_slots(responses: DataFrame, regions: DataFrame, start_id: int = 1,
         "response_id", "region_id", "requested_at", "region_name", "api_lat", "api_lon", "uv_index", "_slots",
         F.size("_slots").cast("long").alias("_n"),
     )
-    numbered = dense_ids(sized, ["region_id", "requested_at", "response_id"], "_first_id", start=start_id, spread_by="requested_at", weight="_n")
+    numbered = dense_ids(sized, ["region_id", "requested_at", "response_id"], "_first_id", start=start_id, weight="_n")
     slots = numbered.select("*", F.posexplode("_slots").alias("_pos", "_slot"))
     s = F.col("_slot")
     return slots.select(

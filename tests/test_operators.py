@@ -1,7 +1,6 @@
 """The distributed operators on small hand-built rows, against brute-force answers.
 
-The rows include NULL keys and order values, ties, a hot key holding most rows, and bucket
-sizes small enough that numbering spans many buckets.
+The rows include NULL keys and order values, ties and a hot key holding most rows.
 """
 
 from __future__ import annotations
@@ -40,16 +39,15 @@ def _sort_key(ts, event_id):
     return (ts is not None, ts or T0, event_id)
 
 
-@pytest.mark.parametrize("rows_per_bucket", [7, 10_000])
-def test_dense_ids_match_sorted_positions(spark, readings, rows_per_bucket):
-    got = dense_ids(readings, ["ts", "event_id"], "rid", start=100, rows_per_bucket=rows_per_bucket)
+def test_dense_ids_match_sorted_positions(spark, readings):
+    got = dense_ids(readings, ["ts", "event_id"], "rid", start=100)
     ids = {r["event_id"]: r["rid"] for r in got.collect()}
     order = sorted(_reading_rows(), key=lambda r: _sort_key(r[2], r[0]))
     assert ids == {r[0]: 100 + i for i, r in enumerate(order)}
 
 
 def test_dense_ids_with_weight_reserve_ranges(spark, readings):
-    got = dense_ids(readings, ["ts", "event_id"], "first", start=1, weight="w", rows_per_bucket=11)
+    got = dense_ids(readings, ["ts", "event_id"], "first", start=1, weight="w")
     firsts = {r["event_id"]: r["first"] for r in got.collect()}
     want, nxt = {}, 1
     for r in sorted(_reading_rows(), key=lambda r: _sort_key(r[2], r[0])):
@@ -61,7 +59,7 @@ def test_dense_ids_with_weight_reserve_ranges(spark, readings):
 def test_dense_ids_group_columns_before_spread(spark):
     rows = [(g, i, float(i % 13)) for g in (None, 1, 2) for i in range(40)]
     df = spark.createDataFrame(rows, "g long, i long, v double")
-    got = dense_ids(df, ["g", "v", "i"], "rid", spread_by="v", rows_per_bucket=5)
+    got = dense_ids(df, ["g", "v", "i"], "rid")
     ids = {(r["g"], r["i"]): r["rid"] for r in got.collect()}
     order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[2], r[1]))
     assert ids == {(r[0], r[1]): 1 + k for k, r in enumerate(order)}
