@@ -17,12 +17,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType
 
-from furrow.llm.text import WHITE_SPACE, as_batches, as_bytes, columns, small_batches, without
+from furrow.llm.text import WHITE_SPACE, as_batches, as_bytes, columns, document_key, small_batches, without
 from furrow.session import run_folder
 from furrow.sources.tables import SourceTables
 
@@ -34,11 +34,6 @@ _STRIPPED = WHITE_SPACE.encode()
 _DROP, _OPEN, _COUNT = 0, 1, 2
 
 
-def document_key(doc_id: str = "doc_id", text: str = "text") -> list[Column]:
-    """128 bits that tell documents apart by id and text, nulls included."""
-    return [F.xxhash64(doc_id, text).alias("_a"), F.xxhash64(text, F.lit(1), doc_id).alias("_b")]
-
-
 def _line_hashes(min_chars: int):
     @pandas_udf("array<bigint>")
     def hashes(texts: pd.Series) -> pd.Series:
@@ -56,7 +51,7 @@ def _line_hashes(min_chars: int):
 
 def _stream_repeats(min_docs: int):
     def run(batches):
-        lines = columns(batches, "_line", "_a", "_b", "_lines", "_pos")
+        lines = columns(batches, "_line", "a", "b", "_lines", "_pos")
 
         def rows():
             at_start, last = True, None
@@ -106,11 +101,11 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN
     spark = docs.sparkSession
     small_batches(spark)
     hashed = docs.select(*document_key(), _line_hashes(min_chars)(as_bytes("text")).alias("_hashes"))
-    lines = hashed.select("_a", "_b", F.size("_hashes").alias("_lines"), F.posexplode("_hashes").alias("_pos", "_line"))
+    lines = hashed.select("a", "b", F.size("_hashes").alias("_lines"), F.posexplode("_hashes").alias("_pos", "_line"))
     ordered = (
         lines.where(F.col("_line").isNotNull())
-        .repartitionByRange("_line", "_a", "_b")
-        .sortWithinPartitions("_line", "_a", "_b", "_pos")
+        .repartitionByRange("_line", "a", "b")
+        .sortWithinPartitions("_line", "a", "b", "_pos")
     )
     folder = run_folder(spark, "repeated-lines")
     ordered.mapInArrow(
@@ -123,9 +118,9 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = MIN
     open_lines = found.where(F.col("kind") == _OPEN).join(common, "line", "left_semi").select(*found.columns)
     dropped = found.where(F.col("kind") == _DROP).union(open_lines)
     return (
-        dropped.groupBy(F.col("a").alias("_a"), F.col("b").alias("_b"))
+        dropped.groupBy("a", "b")
         .agg(F.max("lines").alias("lines"), F.collect_set("pos").alias("dropped"))
-        .select("_a", "_b", "lines", F.size("dropped").alias("n_dropped"), _bitmap("lines", "dropped").alias("keep"))
+        .select("a", "b", "lines", F.size("dropped").alias("n_dropped"), _bitmap("lines", "dropped").alias("keep"))
     )
 
 
@@ -150,12 +145,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     """
     own = without(docs, *ADDED)
     bitmaps = keep_bitmaps(docs, min_docs, min_chars)
-    keyed = own.select("*", *document_key())
-    joined = keyed.join(bitmaps, ["_a", "_b"], "left")
-    text = as_bytes("text")
-    n_lines = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("\n")).cast("long") + 1
+    keyed = own.select(F.struct("*").alias("d"), *document_key())
+    joined = keyed.join(bitmaps, ["a", "b"], "left")
+    n_lines = F.regexp_count(F.coalesce("d.text", F.lit("")), F.lit("\n")).cast("long") + 1
     return joined.select(
-        *[(_kept_text(text, "keep").cast("string").alias(c) if c == "text" else F.col(f"`{c}`")) for c in own.columns],
+        *[(_kept_text(as_bytes("d.text"), "keep").cast("string") if c == "text" else F.col(f"d.`{c}`")).alias(c) for c in own.columns],
         n_lines.alias("n_lines"),
         F.coalesce(F.col("n_dropped").cast("long"), F.lit(0)).alias("n_dropped"),
     )

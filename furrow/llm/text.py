@@ -11,7 +11,6 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,11 @@ def as_bytes(text: str | Column) -> Column:
     return F.coalesce(column, F.lit("")).cast("binary")
 
 
+def document_key() -> tuple[Column, Column]:
+    """128 bits, ``a`` and ``b``, that tell documents apart by doc_id and text, nulls included."""
+    return F.xxhash64("doc_id", "text").alias("a"), F.xxhash64("text", F.lit(1), "doc_id").alias("b")
+
+
 def small_batches(spark: SparkSession) -> None:
     """Keep Arrow batches small enough that a run of very long texts fits a Python worker."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -34,19 +38,45 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(ROWS_PER_BATCH))
 
 
-class WordIds(dict):
-    """A 64-bit id for each word, remembered per task."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, text: bytes) -> np.ndarray:
-        """The ids of the lower-cased words of a text, in order."""
-        found = text.lower().split()
-        return np.fromiter(map(self.__getitem__, found), np.uint64, len(found))
+def _word_bytes() -> bytes:
+    """A byte map that lower-cases A-Z and turns white space into xFF, which UTF-8 never uses."""
+    table = bytearray(range(256)).lower()
+    for c in WHITE_SPACE.encode():
+        table[c] = 0xFF
+    return bytes(table)
+
+
+_WORD_BYTES = _word_bytes()
+_PIECE = 1 << 20
+# Fixed random factors, one for each position in a word, and one for each 4096 positions.
+_NEAR, _FAR = np.random.default_rng(7).integers(1, 1 << 63, (2, 4096), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _hash_words(raw: np.ndarray) -> np.ndarray:
+    inside = raw != 0xFF
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.empty(0, np.uint64)
+    starts = np.cumsum(lengths) - lengths
+    letters = raw[inside].astype(np.uint64) + np.uint64(1)
+    position = np.arange(len(letters)) - np.repeat(starts, lengths)
+    letters *= _NEAR[position & 4095]
+    if lengths.max() > 4096:
+        letters *= _FAR[(position >> 12) & 4095]
+    return mix(np.add.reduceat(letters, starts))
+
+
+def word_ids(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of a text with A-Z lower-cased, in order."""
+    raw = text.translate(_WORD_BYTES)
+    parts, start = [np.empty(0, np.uint64)], 0
+    while start < len(raw):
+        stop = raw.find(b"\xff", start + _PIECE)
+        stop = len(raw) if stop < 0 else stop
+        parts.append(_hash_words(np.frombuffer(raw, np.uint8, stop - start, start)))
+        start = stop
+    return np.concatenate(parts)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
