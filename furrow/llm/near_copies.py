@@ -1,21 +1,20 @@
 """Link documents whose sets of word runs are nearly equal, by a grouped prefix join.
 
 Two sets that are similar enough share a word run among their first few in any common order.
-Runs that many documents hold come last in that order, so common passages rarely bring
-documents together. Documents with equal sets count once, and those with equal prefixes and
-sizes form one group that is matched as a whole. First each group is compared with the best
-placed one it meets; what that links needs no further comparison. Then all group pairs across
-components that can still reach the threshold are expanded to their members and verified.
+The order puts rare runs first, so a common passage brings nobody together. For long texts
+the order covers a fixed share of all runs, chosen by hash, which is enough for the first few.
+Documents with equal sets count once, and those with equal sizes and runs in the order form
+one group that is matched as a whole. First each group is compared with the best placed one it
+meets; what that links needs no further comparison. Then all group pairs across components
+that can still reach the threshold are expanded to their members and verified in full.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -27,60 +26,38 @@ from furrow.sources.tables import SourceTables
 
 WORDS = 5
 PERCENT = 80
-# Runs held by this share of all documents are frequent. Only the order depends on them, and
-# with it the speed; the list is cut at its most frequent entries, which bounds what is sent out.
-FREQUENT = 0.001
-MOST_FREQUENT = 500_000
-_COUNTED_BYTES = 8_000_000
-
-
-def _frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """The runs that many documents hold, from the rarest to the most common of them."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def counted() -> pa.RecordBatch:
-            runs, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n >= max(4, FREQUENT / 2 * len(held))
-            return pa.RecordBatch.from_pydict({"run": runs[often].view(np.int64), "n": n[often]})
-
-        for batch in batches:
-            for text in batch.column(0):
-                found = text.as_py()
-                held.append(shingles(word_ids(found), words))
-                size += len(found)
-                if size >= _COUNTED_BYTES:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
-
-    total = docs.count()
-    runs = docs.select(as_bytes("text")).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-    often = runs.where(F.col("n") >= max(4.0, FREQUENT * total)).orderBy(F.desc("n"), "run").limit(MOST_FREQUENT)
-    return often.toPandas()["run"].to_numpy(np.int64).view(np.uint64)[::-1].copy()
-
-
-def _profiles(frequent: np.ndarray, words: int, percent: int):
-    """Per text: the size of its set, the set's 128-bit hash, and its prefix in the common order."""
-    order = np.argsort(frequent)
-    known = frequent[order]
-
-    @pandas_udf("n long, node binary, prefix array<long>")
+# Texts of these sizes or more use the order's next smaller share of runs.
+_TIERS = (0, 64, 256, 1024, 4096)
+# Columns of the parity sketch: 64 bits each.
+_SKETCH = 8
+
+
+def _share(size: int, percent: int) -> float:
+    """The share of runs that the order needs for sets of at least this size: the most that may
+    differ, four standard deviations, and a margin for runs that are not rare. A link is missed
+    only if all its runs in that share differ, whose chance is below one in 10^9."""
+    differ = 1 - percent / 100
+    return min(1.0, (differ + 4 * (differ / size) ** 0.5) / 0.85) if size else 1.0
+
+
+def _profiles(words: int, percent: int):
+    """Per text: the size of its set, the set's 128-bit hash, a parity sketch, and for each tier
+    that the text or a similar one can be in, the runs that the order covers."""
+    limits = [np.uint64(min((1 << 64) - 1, int(_share(size, percent) * (1 << 64)))) for size in _TIERS]
+
+    @pandas_udf("n long, node binary, sketch array<long>, tiers array<struct<tier int, runs array<long>>>")
     def profile(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             runs = shingles(word_ids(text), words)
             size = len(runs)
-            place = np.searchsorted(known, runs)
-            common = np.zeros(size, bool)
-            inside = place < len(known)
-            common[inside] = known[place[inside]] == runs[inside]
-            last = frequent[np.sort(order[place[common]])]
-            prefix = np.concatenate((runs[~common], last))[: size - -(-percent * size // 100) + 1] if size else runs
-            rows.append((size, set_hash(runs), prefix.view(np.int64)))
-        return pd.DataFrame(rows, columns=["n", "node", "prefix"])
+            bits = np.bincount((runs >> np.uint64(3)).astype(np.int64) % (64 * _SKETCH), minlength=64 * _SKETCH) & 1
+            sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
+            own = {int(np.searchsorted(_TIERS, s, "right")) - 1 for s in (size, -(-percent * size // 100))}
+            # Low hashes come first in the sorted set.
+            tiers = [{"tier": t, "runs": runs[: np.searchsorted(runs, limits[t], "right")].view(np.int64)} for t in sorted(own)]
+            rows.append((size, set_hash(runs), sketch, tiers if size else []))
+        return pd.DataFrame(rows, columns=["n", "node", "sketch", "tiers"])
 
     return profile
 
@@ -90,10 +67,12 @@ def set_hash(runs: np.ndarray) -> bytes | None:
 
 
 def _can_reach(percent: int) -> Column:
-    """Whether two sets of n and m runs, whose first common run is at place ``pos`` of one and
-    ``qos`` of the other, can share enough of them."""
-    needed = F.expr(f"({percent} * (n + m) + {99 + percent}) div {100 + percent}")
-    return (F.col("n") - F.col("pos") >= needed) & (F.col("m") - F.col("qos") >= needed)
+    """Whether sets of n and m runs can share enough of them, when their first common run is at
+    place ``pos`` of one and ``qos`` of the other. Each run that only one set has changes one
+    bit of the parity sketches, so these can't differ in more bits than the sets in runs."""
+    needed = f"(({percent} * (n + m) + {99 + percent}) div {100 + percent})"
+    bits = " + ".join(f"bit_count(sketch[{i}] ^ other[{i}])" for i in range(_SKETCH))
+    return F.expr(f"n - pos >= {needed} AND m - qos >= {needed} AND {bits} <= n + m - 2 * {needed}")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -124,29 +103,26 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     there is no other. Repeated rows are linked like any equal texts.
     """
     small_batches(docs.sparkSession)
-    profile = _profiles(_frequent_shingles(docs, words), words, percent)
-    read = docs.select(*document_key(), "doc_id", profile(as_bytes("text")).alias("p"))
-    rows = stored(read.select("a", "b", "doc_id", "p.*"), "profiles")
+    read = docs.select(*document_key(), "doc_id", _profiles(words, percent)(as_bytes("text")).alias("p"))
+    read = read.select("a", "b", "doc_id", "p.*").withColumn("grp", F.xxhash64("n", "tiers"))
+    rows = stored(read, "profiles")
 
-    # One node per distinct set, one group per size and prefix.
+    # One node per distinct set, one group per size and order.
     nodes = rows.where("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min(F.struct("a", "b")).alias("row")
-    )
-    nodes = stored(nodes.withColumn("grp", F.xxhash64("n", "prefix")), "nodes")
-    groups = nodes.groupBy("grp").agg(
-        F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.min("node").alias("head"), F.count(F.lit(1)).alias("size")
+        F.min("n").alias("n"), F.min("grp").alias("grp"), F.min(F.struct("a", "b")).alias("row")
     )
-    places = groups.select("grp", "n", "head", F.posexplode("prefix").alias("pos", "run"))
-    # Only runs that several groups have can bring groups together.
-    shared = places.groupBy("run").agg(F.count(F.lit(1)).alias("k"), F.min(F.struct("pos", "n", "head")).alias("hub"))
-    places = stored(places.join(shared.where("k > 1").drop("k"), "run"), "shared-runs")
+    nodes = stored(nodes, "nodes")
+    groups = nodes.groupBy("grp").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size"))
+    places = stored(_places(rows, percent).join(groups.select("grp", "head"), "grp"), "shared-runs")
     met = places.select("grp").union(groups.where("size > 1").select("grp")).distinct()
     sets = stored(_sets(docs, nodes.join(met, "grp", "left_semi"), words), "sets")
 
     # First comparisons: the members of a group with its head, and each group with the one that
     # has a run earliest.
-    hubs = places.select(
-        "n", "pos", F.col("hub.n").alias("m"), F.col("hub.pos").alias("qos"), F.col("head").alias("u"), F.col("hub.head").alias("v")
+    best = places.groupBy("run").agg(F.min(F.struct("pos", "n", "head", "sketch")).alias("hub"))
+    hubs = places.join(best, "run").select(
+        "n", "pos", "sketch", F.col("hub.n").alias("m"), F.col("hub.pos").alias("qos"), F.col("hub.sketch").alias("other"),
+        F.col("head").alias("u"), F.col("hub.head").alias("v"),
     )
     members = nodes.join(groups.where("size > 1").select("grp", "head"), "grp").select(F.col("node").alias("u"), F.col("head").alias("v"))
     first = hubs.where(_can_reach(percent)).select("u", "v").union(members).where("u != v").distinct()
@@ -172,6 +148,30 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     return named.select("a", "b", "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "part")
 
 
+def _places(rows: DataFrame, percent: int) -> DataFrame:
+    """Each group's first runs in the common order, as far as other groups have them too: run,
+    grp, the place ``pos`` in the order, n and sketch. Runs that nobody else has come first."""
+    runs = rows.select("grp", F.explode("tiers").alias("t")).select(
+        "grp", F.explode("t.runs").alias("run"), F.col("t.tier").alias("tier")
+    )
+    runs = runs.select("grp", "tier", F.xxhash64("run", "tier").alias("run"))
+    often = runs.groupBy("run").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
+    known = stored(runs.join(often, "run").distinct(), "repeated-runs")
+    several = known.groupBy("run").agg(F.min("grp").alias("low"), F.max("grp").alias("high")).where("low != high").select("run")
+    # A group's row: the number of its runs in each tier, and how many of them others have.
+    tiers = F.transform("tiers", lambda t: F.struct(t["tier"].alias("tier"), F.size(t["runs"]).alias("runs")))
+    size = rows.groupBy("grp").agg(F.min(F.struct("n", "sketch", tiers.alias("tiers"))).alias("g"))
+    size = size.select("grp", "g.n", "g.sketch", F.explode("g.tiers").alias("t")).select("grp", "n", "sketch", "t.tier", "t.runs")
+    shared = known.join(several, "run", "left_semi").groupBy("grp", "tier").agg(
+        F.array_sort(F.collect_list(F.struct("docs", "run"))).alias("order")
+    )
+    placed = shared.join(size, ["grp", "tier"]).select(
+        "grp", "n", "sketch", (F.col("runs") - F.size("order")).alias("alone"), F.posexplode("order").alias("i", "o")
+    )
+    placed = placed.select("grp", "n", "sketch", (F.col("alone") + F.col("i")).alias("pos"), "o.run")
+    return placed.where(F.expr(f"pos <= n - ({percent} * n + 99) div 100"))
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The full set of each of these nodes, from the text of one document that has it."""
 
@@ -189,11 +189,12 @@ def _open_pairs(places: DataFrame, placed: DataFrame, percent: int) -> DataFrame
     """Pairs of groups, each within one component, that lie in different components and may yet
     be similar. Runs held within a single component bring up nothing and go first."""
     units = placed.select("grp", "part").distinct()
-    found = places.select("run", "pos", "n", "grp").join(units, "grp")
+    found = places.select("run", "pos", "n", "sketch", "grp").join(units, "grp")
     mixed = found.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
     found = stored(found.join(mixed.select("run"), "run", "left_semi"), "open-runs")
     other = found.select(
-        "run", F.col("pos").alias("qos"), F.col("n").alias("m"), F.col("grp").alias("grq"), F.col("part").alias("q")
+        "run", F.col("pos").alias("qos"), F.col("n").alias("m"), F.col("sketch").alias("other"), F.col("grp").alias("grq"),
+        F.col("part").alias("q"),
     )
     across = found.join(other, "run").where((F.col("part") < F.col("q")) & _can_reach(percent)).select("grp", "part", "grq", "q")
     same = units.join(units.select("grp", F.col("part").alias("q")), "grp").where("part < q")
