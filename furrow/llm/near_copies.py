@@ -3,8 +3,8 @@
 Two sets that are similar enough share a word run among their first few in any common order.
 The order puts rare runs first, so a common passage brings nobody together. For long texts
 the order covers a fixed share of all runs, chosen by hash, which is enough for the first few.
-Documents with equal sets count once, and those with equal sizes and runs in the order form
-one group that is matched as a whole. First each group is compared with the best placed one it
+Documents with equal sets count once, and those with equal sizes, sketches and runs in the
+order form one group that is matched as a whole. First each group is compared with the best placed one it
 meets; what that links needs no further comparison. Then all group pairs across components
 that can still reach the threshold are expanded to their members and verified in full.
 """
@@ -104,10 +104,10 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     """
     small_batches(docs.sparkSession)
     read = docs.select(*document_key(), "doc_id", _profiles(words, percent)(as_bytes("text")).alias("p"))
-    read = read.select("a", "b", "doc_id", "p.*").withColumn("grp", F.xxhash64("n", "tiers"))
+    read = read.select("a", "b", "doc_id", "p.*").withColumn("grp", F.xxhash64("n", "sketch", "tiers"))
     rows = stored(read, "profiles")
 
-    # One node per distinct set, one group per size and order.
+    # One node per distinct set, one group per size, order and sketch.
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min("n").alias("n"), F.min("grp").alias("grp"), F.min(F.struct("a", "b")).alias("row")
     )
