@@ -24,7 +24,7 @@ from furrow.llm.text import as_bytes, mix, small_batches, word_ids
 from furrow.session import run_folder
 from furrow.sources.tables import SourceTables
 
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 # One training document in this many is left out while the mixture weights are learned.
 DELETED = 16
 TRAINING, LEFT_OUT, UNSEEN = 0, 1, 2
