@@ -98,29 +98,32 @@ class SentenceModel:
         return min(1.0, max(0.0, 1 - clean)), found
 
 
-def _fit(documents: list[tuple[int, list[list[int]]]], words: list[bytes]) -> SentenceModel:
-    """Gradient ascent (Adam) on the noisy-or likelihood of the document labels."""
-    toxic = np.array([label for label, _ in documents], float)
-    sentences = [(d, s) for d, (_, found) in enumerate(documents) for s in found]
-    of_document = np.array([d for d, _ in sentences], int)
-    of_sentence = np.repeat(np.arange(len(sentences)), [len(s) for _, s in sentences])
-    word = np.array([w for _, s in sentences for w in s], int)
+def _fit(labels: list[int], found: list[bytes], words: list[bytes]) -> SentenceModel:
+    """Gradient ascent (Adam) on the noisy-or likelihood of the document labels. ``found`` has a
+    document's word parts as 32-bit numbers, each sentence ended by -1."""
+    toxic = np.array(labels, float)
+    parts = np.frombuffer(b"".join(found), np.int32)
+    ends = np.flatnonzero(parts < 0)
+    lengths = np.diff(ends, prepend=-1) - 1
+    starts = np.cumsum(lengths) - lengths
+    of_document = np.searchsorted(np.cumsum([len(f) // 4 for f in found]), ends, "right")
+    word = parts[parts >= 0]
     rate = toxic.mean() if len(toxic) else 0.0
     # The last two values are the bias and the leak, as log-odds.
     theta = np.zeros(len(words) + 2)
     theta[-2], theta[-1] = -2.0, -4.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
-    if not 0 < rate < 1:
+    if not 0 < rate < 1 or not len(word):
         return SentenceModel({}, 0.0, float(rate))
     for step in range(1, _STEPS + 1):
-        logit = theta[-2] + np.bincount(of_sentence, theta[word], len(sentences))
+        logit = theta[-2] + np.add.reduceat(theta[word], starts)
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         leak = 1 / (1 + np.exp(-theta[-1]))
         clean = np.exp(np.bincount(of_document, np.log1p(-np.minimum(p, 1 - 1e-9)), len(toxic))) * (1 - leak)
         # d log-likelihood / d log(1 - p), the same for every part of a document.
         pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
         at_sentence = pull[of_document] * p
-        slope = np.append(np.bincount(word, at_sentence[of_sentence], len(words)), [at_sentence.sum(), (pull * leak).sum()])
+        slope = np.append(np.bincount(word, np.repeat(at_sentence, lengths), len(words)), [at_sentence.sum(), (pull * leak).sum()])
         slope[:-2] -= _PENALTY * len(toxic) ** 0.5 * theta[:-2]
         slope /= len(toxic)
         first = 0.9 * first + 0.1 * slope
@@ -167,17 +170,18 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, vo
     known = [bytes(r["part"]) for r in best.select("part").collect()]
     index = {w: i for i, w in enumerate(known)}
 
-    @pandas_udf("array<array<int>>")
+    @pandas_udf("binary")
     def known_parts(texts: pd.Series) -> pd.Series:
-        def of(text: bytes) -> list[list[int]]:
+        def of(text: bytes) -> bytes:
             sentences = (sorted(set(s.split())) for s in text.translate(LETTERS).split(b"\n"))
             found = ([index[p] for w in words for p in word_parts(w) if p in index] for words in sentences)
-            return [f for f in found if f]
+            return np.array([p for f in found if f for p in (*f, -1)], np.int32).tobytes()
 
         return texts.map(of)
 
     rows = sample.select("_toxic", known_parts("_text").alias("s"), F.xxhash64("_text").alias("h")).orderBy("h", "_toxic")
-    return _fit([(r["_toxic"], r["s"]) for r in rows.collect()], known)
+    rows = rows.select("_toxic", "s").collect()
+    return _fit([r[0] for r in rows], [bytes(r[1]) for r in rows], known)
 
 
 def _scored(model: SentenceModel, text: Column) -> Column:
