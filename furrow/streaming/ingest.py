@@ -17,7 +17,6 @@ place and a restart resumes from the query checkpoint plus the ledger.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -39,15 +38,13 @@ from furrow.sources import messages as msg
 MESSAGE_SCHEMA = "message_id bigint, batch_no bigint, arrived_at timestamp, payload string"
 LEDGER_SCHEMA = (
     "batch_no bigint, batch_seq bigint, messages bigint, bad bigint, loaded bigint, anomalies bigint, "
-    "first_reading_id bigint, running_rows bigint, status string, late_rows bigint, newest_reading_ts timestamp, "
+    "first_reading_id bigint, running_rows bigint, status string, newest_reading_ts timestamp, "
     "epoch_id bigint, attempt string"
 )
 LEDGER_COLUMNS = (
     "batch_no", "batch_seq", "messages", "bad", "loaded", "anomalies", "first_reading_id", "running_rows", "status",
 )
 WINDOW = "15 minutes"
-# How far behind the newest reading time seen a reading may be and still count in a window.
-LATENESS = dt.timedelta(days=3)
 ALERT_COLUMNS = (*vw.ANOMALY_LOG_COLUMNS, "message_id")
 
 
@@ -112,18 +109,17 @@ class ReadingFeedIngest:
         before = ledger.agg(
             F.coalesce(F.max("running_rows"), F.lit(0)).alias("rows"),
             F.coalesce(F.max("batch_seq"), F.lit(0)).alias("seq"),
-            F.unix_micros(F.max("newest_reading_ts")).alias("newest"),
         ).first()
         done = ledger.select("batch_no")
         incoming = msg.distinct_messages(batch).join(done, "batch_no", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if incoming.isEmpty():
                 return
-            self._load(incoming, epoch_id, int(before["rows"]), int(before["seq"]), before["newest"])
+            self._load(incoming, epoch_id, int(before["rows"]), int(before["seq"]))
         finally:
             incoming.unpersist()
 
-    def _load(self, incoming: DataFrame, epoch_id: int, rows_before: int, seq_before: int, newest_before: int | None) -> None:
+    def _load(self, incoming: DataFrame, epoch_id: int, rows_before: int, seq_before: int) -> None:
         store = self.store
         attempt = f"{epoch_id:012d}-{uuid.uuid4().hex[:12]}"
         tag = F.lit(attempt).alias("attempt")
@@ -143,15 +139,10 @@ class ReadingFeedIngest:
             vw.zone_partials(rows, self.regions).select("*", tag).write.mode("append").partitionBy("attempt").parquet(
                 store.path("zone")
             )
-            if newest_before is None:
-                on_time = rows
-            else:
-                cutoff = newest_before - int(LATENESS.total_seconds()) * 1_000_000
-                on_time = rows.where(F.col("reading_ts") >= F.timestamp_micros(F.lit(cutoff)))
-            self._window_delta(on_time).select("*", tag).write.mode("append").partitionBy("attempt").parquet(
+            self._window_delta(rows).select("*", tag).write.mode("append").partitionBy("attempt").parquet(
                 store.path("windows")
             )
-            self._ledger_rows(rows, on_time, budget, epoch_id, attempt, rows_before, seq_before).write.mode("append").parquet(
+            self._ledger_rows(rows, budget, epoch_id, attempt, rows_before, seq_before).write.mode("append").parquet(
                 store.path("ledger")
             )
         finally:
@@ -165,20 +156,17 @@ class ReadingFeedIngest:
             F.count_if(is_critical("soil_moisture_pct", "temperature_C", DEFAULT_SEVERITY) & (F.col("anomaly_flag") == 1)).alias("critical"),
         ).select("region_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings", "anomalies", "critical")
 
-    def _ledger_rows(self, rows, on_time, budget, epoch_id, attempt, rows_before, seq_before) -> DataFrame:
+    def _ledger_rows(self, rows, budget, epoch_id, attempt, rows_before, seq_before) -> DataFrame:
         per_batch = rows.groupBy("batch_no").agg(
             F.count(F.lit(1)).alias("loaded"),
             F.sum("anomaly_flag").cast("long").alias("anomalies"),
             F.min("reading_id").alias("first_reading_id"),
             F.max("reading_ts").alias("newest_reading_ts"),
         )
-        late = rows.join(on_time.select("message_id"), "message_id", "left_anti").groupBy("batch_no").agg(
-            F.count(F.lit(1)).alias("late_rows")
-        )
         # One row per delivery of this micro-batch: a small table, ordered in one window.
         order = Window.orderBy("batch_no")
         upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        joined = budget.join(per_batch, "batch_no", "left").join(late, "batch_no", "left")
+        joined = budget.join(per_batch, "batch_no", "left")
         loaded = F.coalesce(F.col("loaded"), F.lit(0))
         return joined.select(
             "batch_no",
@@ -190,7 +178,6 @@ class ReadingFeedIngest:
             "first_reading_id",
             (F.lit(rows_before) + F.sum(loaded).over(upto)).cast("long").alias("running_rows"),
             F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-            F.coalesce(F.col("late_rows"), F.lit(0)).cast("long").alias("late_rows"),
             "newest_reading_ts",
             F.lit(epoch_id).cast("long").alias("epoch_id"),
             F.lit(attempt).alias("attempt"),
