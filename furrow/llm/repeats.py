@@ -1,15 +1,22 @@
 """Remove passages that occur more than once anywhere, found by merging Burrows-Wheeler transforms.
 
 A repeated passage has the same anchor wherever it stands: the 32-byte run with the lowest hash.
-Only surroundings of anchors that occur again can hold repeats, and those with the same anchor
-are dealt to the same task. There they form shards; each shard's Burrows-Wheeler transform is
-built on its own, and the transforms are merged by refining their interleaving one byte at a
-time. Each step splits the places that no longer agree, so after as many steps as a passage
-has bytes, what still lies together is repeated. No merged text is sorted again.
+So only anchors that occur again matter. Where all their surroundings are equal too, every
+passage there is repeated, and equal surroundings count once from then on.
+
+What is left are the edges of repeats. The passages around an anchor fall into a few ranges, and
+those of a range share a long core, so only places with an equal core can repeat each other. The
+core becomes one symbol between the few bytes on its sides. These short strings form shards. Each
+shard's Burrows-Wheeler transform is built on its own, and the transforms are merged by refining
+their interleaving one symbol at a time. Each step splits the places that no longer agree, so
+after as many steps as a passage has symbols, what still lies together is repeated. No merged
+text is sorted again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,43 +30,53 @@ from furrow.sources.tables import SourceTables
 
 LENGTH = 200
 GRAM = 32
-SHARD_BYTES = 1_000_000
-# Anchor surroundings dealt to one group.
-GROUP_ROWS = 8_000
+# Passages around an anchor that are compared together; their core lacks this many bytes less one.
+RANGE = 13
+SHARD_ROWS = 4_000
+# Distinct strings dealt to one group.
+GROUP_ROWS = 20_000
 ADDED = ("n_bytes", "n_removed", "n_spans")
-# UTF-8 never uses this byte; it ends each stretch of text in a shard.
-_END = b"\xff"
+# UTF-8 never uses this byte; it stands before and after each text.
+_END = 0xFF
 _PLACE = np.uint64((1 << 24) - 1)
+_PIECE = 1 << 20
+
 
+def run_hashes(text: bytes, starts: np.ndarray | None, length: int) -> np.ndarray:
+    """64-bit hashes of the runs of ``length`` bytes that begin at ``starts``, or everywhere."""
+    words = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
+    count = len(text) - length + 1 if starts is None else len(starts)
+    found = np.zeros(count, np.uint64)
+    for at in [*range(0, length - 8, 8), length - 8]:
+        found = mix(found + (words[at : at + count] if starts is None else words[starts + at]))
+    return found
 
-def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the runs that are lowest in some stretch of ``length`` bytes."""
-    count = len(text) - GRAM + 1
+
+def anchors(text: bytes, length: int) -> np.ndarray:
+    """Places of the runs that are lowest in some stretch of ``length`` bytes."""
     width = length - GRAM + 1
-    if count < width:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = np.zeros(count, np.uint64)
-    for at in range(0, GRAM, 8):
-        hashes = mix(hashes + np.ndarray((count,), "<u8", text, at, (1,)))
-    # The place in the low bits makes the leftmost of equal hashes the lowest.
-    keys = (hashes & ~_PLACE) | (np.arange(count, dtype=np.uint64) & _PLACE)
-    padded = np.full(-(-count // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[:count] = keys
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, 1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    starts = np.arange(count - width + 1)
-    lowest = np.minimum(behind[starts], ahead[starts + width - 1])
-    places = np.unique(starts + ((lowest & _PLACE).astype(np.int64) - starts) % (1 << 24))
-    return places, hashes[places]
+    found = [np.empty(0, np.int64)]
+    for begin in range(0, len(text) - length + 1, _PIECE):
+        hashes = run_hashes(text[begin : begin + _PIECE + length - 1], None, GRAM)
+        # The place in the low bits makes the leftmost of equal hashes the lowest.
+        keys = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
+        padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+        padded[: len(keys)] = keys
+        blocks = padded.reshape(-1, width)
+        ahead = np.minimum.accumulate(blocks, 1).ravel()
+        behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+        count = len(keys) - width + 1
+        lowest = np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
+        found.append(begin + (lowest[np.diff(lowest, prepend=~lowest[:1]) != 0] & _PLACE).astype(np.int64))
+    return np.unique(np.concatenate(found))
 
 
 def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """A text's places in the order of the ``depth`` bytes that follow them, and the byte before each."""
-    rank = text.astype(np.int64)
+    """A text's places in the order of the ``depth`` symbols that follow them, and the symbol before each."""
+    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
     done = 1
     while done < depth:
-        _, rank = np.unique(rank * (len(text) + 256) + np.roll(rank, -done), return_inverse=True)
+        _, rank = np.unique(rank * len(text) + np.roll(rank, -done), return_inverse=True)
         done *= 2
     order = np.argsort(rank, kind="stable")
     return order, text[order - 1]
@@ -67,92 +84,151 @@ def transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the transforms of shards. Returns the shard of each merged place, and the
-    number of its group, in which all places agree in the next ``depth`` bytes."""
+    number of its group, in which all places agree in the next ``depth`` symbols."""
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
     before = np.concatenate(transforms)
     group = np.zeros(len(shard), np.int64)
-    symbols = np.empty(len(shard), np.uint8)
+    symbols = np.empty_like(before)
     for _ in range(depth):
         symbols[np.argsort(shard, kind="stable")] = before
         order = np.argsort(symbols, kind="stable")
         shard, group, ordered = shard[order], group[order], symbols[order]
-        split = (np.diff(group) != 0) | (np.diff(ordered) != 0)
+        split = (group[1:] != group[:-1]) | (ordered[1:] != ordered[:-1])
         group = np.concatenate(([0], np.cumsum(split)))
     return shard, group
 
 
-def repeated_starts(texts: list[bytes], sources: np.ndarray, length: int) -> np.ndarray:
-    """Which places of the joined, ended texts begin ``length`` bytes that another place begins
-    too. ``sources`` names the origin of each byte; the same origin twice is no repeat."""
-    shards, held, size = [], [], 0
-    for text in texts:
-        held.append(text + _END)
-        size += len(text) + 1
-        if size >= SHARD_BYTES:
-            shards.append(np.frombuffer(b"".join(held), np.uint8))
-            held, size = [], 0
-    if held:
-        shards.append(np.frombuffer(b"".join(held), np.uint8))
-    built = [transform(s, length) for s in shards]
-    shard, group = merge([b for _, b in built], length)
+def repeated_starts(strings: np.ndarray, depth: int, origin: np.ndarray, several: np.ndarray) -> np.ndarray:
+    """Which places of these strings, one per row, begin ``depth`` symbols that another place
+    begins too. ``origin`` names where each place comes from; the same origin twice is no repeat,
+    unless its row stands for ``several`` places."""
+    shards = [strings[i : i + SHARD_ROWS].ravel() for i in range(0, len(strings), SHARD_ROWS)]
+    built = [transform(s, depth) for s in shards]
+    shard, group = merge([b for _, b in built], depth)
     offsets = np.cumsum([0, *(len(s) for s in shards)])
     place = np.empty(len(shard), np.int64)
     place[np.argsort(shard, kind="stable")] = np.concatenate([o + at for (o, _), at in zip(built, offsets)])
     first = np.flatnonzero(np.diff(group, prepend=-1))
-    origin = sources[place]
-    several = np.minimum.reduceat(origin, first) != np.maximum.reduceat(origin, first)
-    found = np.zeros(len(place), bool)
-    found[place] = several[group]
-    # A stretch that runs into the end of its text is no stretch.
-    ends = np.flatnonzero(np.concatenate(shards) == 0xFF)
-    room = ends[np.searchsorted(ends, np.arange(len(place)))] - np.arange(len(place))
-    return found & (room >= length)
+    source = origin.ravel()[place]
+    again = np.minimum.reduceat(source, first) != np.maximum.reduceat(source, first)
+    again |= np.logical_or.reduceat(np.repeat(several, strings.shape[1])[place], first)
+    found = np.empty(len(place), bool)
+    found[place] = again[group]
+    return found.reshape(strings.shape)
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Per document with repeats: its key ``a``, ``b`` and ``spans``, the sorted (start, stop) of
-    stretches in which each run of ``length`` bytes occurs elsewhere too. Spans may touch."""
-    spark = docs.sparkSession
-    small_batches(spark)
+def _anchored(length: int):
+    """Each text's anchors, their hashes and those of all that one passage with them can hold."""
+    margin = length - GRAM
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, hashes, around = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
+            for text in batch.column("t").to_pylist():
+                at = anchors(text, length)
+                places.append(at)
+                if len(at):
+                    hashes.append(run_hashes(text, at, GRAM))
+                    around.append(run_hashes(b"\xff" * margin + text + b"\xff" * length, at, margin + length))
+            sizes = [len(p) for p in places[1:]]
+            a, b = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("a", "b"))
+            found = [np.concatenate(places), np.concatenate(hashes).view(np.int64), np.concatenate(around).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, *found)], ["a", "b", "at", "hash", "around"])
+
+    return run
+
+
+def _ranged(length: int):
+    """For each range of passages around given anchors: the first passage's start, a hash of
+    the anchor, range and core, and the bytes on both sides of the core."""
+    margin, side = length - GRAM, RANGE - 1
+    firsts = np.arange(0, margin + 1, RANGE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, text, places in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "t", "places"))):
+                padded = b"\xff" * margin + text + b"\xff" * (length + RANGE)
+                at = np.array([p["at"] for p in places], np.int64)
+                anchor = np.array([p["hash"] for p in places], np.int64).view(np.uint64)
+                starts = (at[:, None] + firsts).ravel()
+                key = mix(np.repeat(anchor, len(firsts)) + np.tile(firsts.astype(np.uint64), len(at)))
+                whole = (starts + side >= margin) & (starts + length <= margin + len(text))
+                starts, key = starts[whole], key[whole]
+                core = mix(key + run_hashes(padded, starts + side, length - side))
+                raw = np.frombuffer(padded, np.uint8)
+                sides = np.concatenate((np.arange(side), np.arange(length, length + side)))
+                flanks = raw[starts[:, None] + sides]
+                offsets = pa.py_buffer((np.arange(len(starts) + 1) * 2 * side).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(starts), a)), pa.array(np.full(len(starts), b)), pa.array(starts - margin),
+                        pa.array(core.view(np.int64)),
+                        pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(flanks.tobytes())]),
+                    ],
+                    ["a", "b", "start", "core", "sides"],
+                )
 
-    @pandas_udf("array<struct<at int, hash long>>")
-    def anchored(texts: pd.Series) -> pd.Series:
-        def of(text: bytes) -> list[dict]:
-            places, hashes = anchors(text, length)
-            return [{"at": p, "hash": h} for p, h in zip(places.tolist(), hashes.view(np.int64).tolist())]
+    return run
 
-        return texts.map(of)
 
+def _merged(length: int):
+    """The repeated passages of one group of distinct strings, for those that stand for one place."""
+    side = RANGE - 1
+
+    def run(table: pa.Table) -> pa.Table:
+        a, b, starts, several = (table.column(c).to_numpy() for c in ("a", "b", "start", "several"))
+        _, document = np.unique(np.stack((a, b), 1), axis=0, return_inverse=True)
+        cores, core = np.unique(table.column("core").to_numpy(), return_inverse=True)
+        flanks = np.frombuffer(b"".join(table.column("sides").to_pylist()), np.uint8).reshape(-1, 2 * side)
+        strings = np.full((len(a), 2 * side + 2), _END, np.min_scalar_type(len(cores) + _END))
+        strings[:, :side], strings[:, side], strings[:, side + 1 : -1] = flanks[:, :side], core + _END + 1, flanks[:, side:]
+        origin = (document.ravel()[:, None] << 40) + starts[:, None] + np.arange(strings.shape[1])
+        found = repeated_starts(strings, RANGE, origin, several)[:, :RANGE]
+        # A passage that runs over an end of its text is none.
+        inside = np.lib.stride_tricks.sliding_window_view(strings != _END, RANGE, axis=1).all(2)[:, :RANGE]
+        found = found & inside & ~several[:, None]
+        edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        row, first = np.nonzero(edges == 1)
+        _, last = np.nonzero(edges == -1)
+        return pa.table({"a": a[row], "b": b[row], "start": starts[row] + first, "stop": starts[row] + last - 1 + length})
+
+    return run
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Per document with repeats: its key ``a``, ``b`` and ``spans``, the sorted (start, stop) of
+    stretches in which each run of ``length`` bytes occurs elsewhere too. Spans may touch, and
+    reach beyond the ends of the text."""
+    small_batches(docs.sparkSession)
     keyed = docs.select(*document_key(), as_bytes("text").alias("t"))
-    found = stored(keyed.select("a", "b", F.explode(anchored("t")).alias("p")).select("a", "b", "p.at", "p.hash").distinct(), "anchors")
-    again = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    again = stored(found.join(again, "hash", "left_semi"), "repeated-anchors")
-    groups = 1 + again.count() // GROUP_ROWS
-    places = again.groupBy("a", "b").agg(F.collect_list(F.struct("at", "hash")).alias("places"))
-    around = keyed.join(places, ["a", "b"]).dropDuplicates(["a", "b"]).select("a", "b", "t", F.explode("places").alias("p"))
-    start = F.greatest(F.lit(0), F.col("p.at") - (length - GRAM))
-    around = around.select(
-        "a", "b", start.alias("start"), F.substring("t", start + 1, F.col("p.at") + length - start).alias("part"),
-        F.pmod("p.hash", F.lit(groups)).alias("grp"),
+    found = keyed.where(F.octet_length("t") >= length).mapInArrow(
+        _anchored(length), "a long, b long, at long, hash long, around long"
     )
+    found = stored(found, "anchors")
+    place = F.struct("a", "b", "at")
+    kinds = found.groupBy("hash", "around").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
+    kinds = stored(kinds, "surroundings")
+    equal = found.join(kinds.where("several").select("hash", "around"), ["hash", "around"], "left_semi")
+    equal = equal.select("a", "b", (F.col("at") - (length - GRAM)).alias("start"), (F.col("at") + length).alias("stop"))
 
-    def spans(key: tuple, table: pa.Table) -> pa.Table:
-        texts = table.column("part").to_pylist()
-        a, b, starts = (table.column(c).to_numpy() for c in ("a", "b", "start"))
-        _, document = np.unique(np.stack((a, b), 1), axis=0, return_inverse=True)
-        sizes = np.array([len(t) + 1 for t in texts])
-        begin = np.cumsum(sizes) - sizes
-        row = np.repeat(np.arange(len(texts)), sizes)
-        inside = np.arange(len(row)) - begin[row]
-        hit = repeated_starts(texts, (document.ravel()[row] << 32) + starts[row] + inside, length)
-        edges = np.flatnonzero(np.diff(hit, prepend=False, append=False))
-        first, last = edges[::2], edges[1::2] - 1
-        return pa.table({
-            "a": a[row[first]], "b": b[row[first]], "start": starts[row[first]] + inside[first],
-            "stop": starts[row[last]] + inside[last] + length,
-        })
-
-    each = around.groupBy("grp").applyInArrow(spans, "a long, b long, start long, stop long")
+    mixed = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("hash")
+    edges = kinds.join(mixed, "hash", "left_semi").groupBy("one.a", "one.b").agg(
+        F.collect_list(F.struct("one.at", "hash")).alias("places")
+    )
+    texts = keyed.join(edges, ["a", "b"]).dropDuplicates(["a", "b"])
+    ranges = stored(texts.mapInArrow(_ranged(length), "a long, b long, start long, core long, sides binary"), "ranges")
+    place = F.struct("a", "b", "start")
+    strings = ranges.groupBy("core", "sides").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
+    strings = stored(strings, "strings")
+    shared = ranges.join(strings.where("several").select("core", "sides"), ["core", "sides"], "left_semi")
+    # The bytes beyond an end are cut off with the span.
+    shared = shared.select("a", "b", "start", (F.col("start") + length + RANGE - 1).alias("stop"))
+
+    open_cores = strings.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    unsure = stored(strings.join(open_cores, "core", "left_semi").select("core", "sides", "several", "one.*"), "edges")
+    groups = 1 + unsure.count() // GROUP_ROWS
+    merged = unsure.groupBy(F.pmod("core", F.lit(groups))).applyInArrow(_merged(length), "a long, b long, start long, stop long")
+    each = equal.union(shared).union(merged)
     return each.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
 
 
@@ -173,7 +249,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for text, spans in zip(texts, found):
             kept, done, removed, runs = [], 0, 0, 0
             for span in [] if spans is None else spans:
-                start, stop = span["start"], span["stop"]
+                start, stop = max(0, span["start"]), min(len(text), span["stop"])
                 if start > done or not runs:
                     kept.append(text[done:start])
                     runs += 1
