@@ -1,6 +1,6 @@
 """Remove passages that occur more than once anywhere, found by merging Burrows-Wheeler transforms.
 
-A repeated passage has the same anchor wherever it stands: the 32-byte run with the lowest hash.
+A repeated passage has the same anchor wherever it stands: of the runs a third as long, the one with the lowest hash.
 So only anchors that occur again matter. Where all their surroundings are equal too, every
 passage there is repeated, and equal surroundings count once from then on.
 
@@ -29,9 +29,8 @@ from furrow.llm.text import as_bytes, document_key, mix, small_batches, without
 from furrow.sources.tables import SourceTables
 
 LENGTH = 200
-GRAM = 32
 # Passages around an anchor that are compared together; their core lacks this many bytes less one.
-RANGE = 13
+RANGE = 23
 SHARD_ROWS = 4_000
 # Distinct strings dealt to one group.
 GROUP_ROWS = 20_000
@@ -42,6 +41,11 @@ _PLACE = np.uint64((1 << 24) - 1)
 _PIECE = 1 << 20
 
 
+def anchor_length(length: int) -> int:
+    """Longer anchors recur less by chance, shorter ones are fewer."""
+    return length // 3
+
+
 def run_hashes(text: bytes, starts: np.ndarray | None, length: int) -> np.ndarray:
     """64-bit hashes of the runs of ``length`` bytes that begin at ``starts``, or everywhere."""
     words = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
@@ -54,10 +58,11 @@ def run_hashes(text: bytes, starts: np.ndarray | None, length: int) -> np.ndarra
 
 def anchors(text: bytes, length: int) -> np.ndarray:
     """Places of the runs that are lowest in some stretch of ``length`` bytes."""
-    width = length - GRAM + 1
+    gram = anchor_length(length)
+    width = length - gram + 1
     found = [np.empty(0, np.int64)]
     for begin in range(0, len(text) - length + 1, _PIECE):
-        hashes = run_hashes(text[begin : begin + _PIECE + length - 1], None, GRAM)
+        hashes = run_hashes(text[begin : begin + _PIECE + length - 1], None, gram)
         # The place in the low bits makes the leftmost of equal hashes the lowest.
         keys = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)
         padded = np.full(-(-len(keys) // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -119,7 +124,8 @@ def repeated_starts(strings: np.ndarray, depth: int, origin: np.ndarray, several
 
 def _anchored(length: int):
     """Each text's anchors, their hashes and those of all that one passage with them can hold."""
-    margin = length - GRAM
+    gram = anchor_length(length)
+    margin = length - gram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +134,7 @@ def _anchored(length: int):
                 at = anchors(text, length)
                 places.append(at)
                 if len(at):
-                    hashes.append(run_hashes(text, at, GRAM))
+                    hashes.append(run_hashes(text, at, gram))
                     around.append(run_hashes(b"\xff" * margin + text + b"\xff" * length, at, margin + length))
             sizes = [len(p) for p in places[1:]]
             a, b = (np.repeat(batch.column(c).to_numpy(), sizes) for c in ("a", "b"))
@@ -141,15 +147,17 @@ def _anchored(length: int):
 def _ranged(length: int):
     """For each range of passages around given anchors: the first passage's start, a hash of
     the anchor, range and core, and the bytes on both sides of the core."""
-    margin, side = length - GRAM, RANGE - 1
+    gram = anchor_length(length)
+    margin, side = length - gram, RANGE - 1
     firsts = np.arange(0, margin + 1, RANGE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, text, places in zip(*(batch.column(c).to_pylist() for c in ("a", "b", "t", "places"))):
                 padded = b"\xff" * margin + text + b"\xff" * (length + RANGE)
-                at = np.array([p["at"] for p in places], np.int64)
-                anchor = np.array([p["hash"] for p in places], np.int64).view(np.uint64)
+                at = np.array(places, np.int64)
+                at = at[at <= len(text) - gram]
+                anchor = run_hashes(padded, at + margin, gram)
                 starts = (at[:, None] + firsts).ravel()
                 key = mix(np.repeat(anchor, len(firsts)) + np.tile(firsts.astype(np.uint64), len(at)))
                 whole = (starts + side >= margin) & (starts + length <= margin + len(text))
@@ -205,18 +213,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _anchored(length), "a long, b long, at long, hash long, around long"
     )
     found = stored(found, "anchors")
-    place = F.struct("a", "b", "at")
+    # Should two documents ever agree in ``a``, both get looked at.
+    place = F.struct("a", "at")
     kinds = found.groupBy("hash", "around").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
     kinds = stored(kinds, "surroundings")
     equal = found.join(kinds.where("several").select("hash", "around"), ["hash", "around"], "left_semi")
-    equal = equal.select("a", "b", (F.col("at") - (length - GRAM)).alias("start"), (F.col("at") + length).alias("stop"))
+    equal = equal.select("a", "b", (F.col("at") - (length - anchor_length(length))).alias("start"), (F.col("at") + length).alias("stop"))
 
     mixed = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("hash")
-    edges = kinds.join(mixed, "hash", "left_semi").groupBy("one.a", "one.b").agg(
-        F.collect_list(F.struct("one.at", "hash")).alias("places")
-    )
-    texts = keyed.join(edges, ["a", "b"]).dropDuplicates(["a", "b"])
-    ranges = stored(texts.mapInArrow(_ranged(length), "a long, b long, start long, core long, sides binary"), "ranges")
+    edges = kinds.join(mixed, "hash", "left_semi").groupBy("one.a").agg(F.collect_set("one.at").alias("places"))
+    ranges = stored(keyed.join(edges, "a").mapInArrow(_ranged(length), "a long, b long, start long, core long, sides binary"), "ranges")
     place = F.struct("a", "b", "start")
     strings = ranges.groupBy("core", "sides").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
     strings = stored(strings, "strings")
