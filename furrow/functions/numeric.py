@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Fractional digits kept when a double is read as a decimal for exact sums.
 EXACT_SCALE = 12
-EXACT_TYPE = f"decimal(24,{EXACT_SCALE})"
+EXACT_TYPE = f"decimal(28,{EXACT_SCALE})"
 
 
 def col(c: Column | str) -> Column:

@@ -22,7 +22,7 @@ ZONE_MEASURES = (
     ("avg_ndvi", "NDVI_index", 3),
 )
 # Exact partial sums are narrowed to this type before being scaled by a row multiplicity.
-_PARTIAL = f"decimal(27,{EXACT_SCALE})"
+_SUM = f"decimal(38,{EXACT_SCALE})"
 
 
 def latest_readings(readings: DataFrame, farms: DataFrame, regions: DataFrame) -> DataFrame:
@@ -68,13 +68,14 @@ def zone_from_partials(per_farm: DataFrame, yields: DataFrame) -> DataFrame:
         )
     )
     joined = per_farm.join(harvests, "farm_id", "left")
-    times = F.coalesce(F.col("_harvests"), F.lit(1)).cast("decimal(10,0)")
-    rows = F.col("_rows").cast("decimal(10,0)")
+    # A sum times a count keeps six decimals, which leaves room for any count.
+    times = F.coalesce(F.col("_harvests"), F.lit(1)).cast("decimal(19,0)")
+    rows = F.col("_rows").cast("decimal(19,0)")
     scaled = {
-        **{f"_s_{c}": F.col(f"_s_{c}").cast(_PARTIAL) * times for _, c, _ in ZONE_MEASURES},
+        **{f"_s_{c}": F.col(f"_s_{c}").cast(_SUM) * times for _, c, _ in ZONE_MEASURES},
         **{f"_n_{c}": F.col(f"_n_{c}") * F.coalesce(F.col("_harvests"), F.lit(1)) for _, c, _ in ZONE_MEASURES},
         "_anomalies": F.col("_anomalies") * F.coalesce(F.col("_harvests"), F.lit(1)),
-        "_s_yield": F.coalesce(F.col("_s_yield").cast(_PARTIAL) * rows, F.lit(0).cast(_PARTIAL)),
+        "_s_yield": F.coalesce(F.col("_s_yield").cast(_SUM) * rows, F.lit(0).cast("decimal(38,6)")),
         "_n_yield": F.coalesce(F.col("_n_yield") * F.col("_rows"), F.lit(0)),
     }
     regional = joined.withColumns(scaled).groupBy("region_name").agg(

@@ -56,18 +56,25 @@ def classify(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_COLUMNS, bad.alias("bad"), ts.alias("event_ts"), *[v.alias(k) for k, v in {**text, **values}.items()])
 
 
-def delivery_budget(classified: DataFrame, max_bad: int = MAX_BAD_RECORDS) -> DataFrame:
-    """Per batch_no: messages, bad payloads and whether the delivery loads."""
-    return classified.groupBy("batch_no").agg(
+def delivery_budget(classified: DataFrame, max_bad: int = MAX_BAD_RECORDS, earlier: DataFrame | None = None) -> DataFrame:
+    """Per batch_no: messages, bad payloads and whether the delivery loads. ``earlier`` (batch_no,
+    earlier_bad) tells of bad payloads in parts of the delivery that came before."""
+    budget = classified.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if("bad").alias("bad_count"),
-    ).withColumn("accepted", F.col("bad_count") <= max_bad)
+    )
+    if earlier is None:
+        return budget.withColumn("accepted", F.col("bad_count") <= max_bad)
+    bad = F.col("bad_count") + F.coalesce("earlier_bad", F.lit(0))
+    return budget.join(earlier, "batch_no", "left").withColumn("accepted", bad <= max_bad).drop("earlier_bad")
 
 
-def split_deliveries(classified: DataFrame, max_bad: int = MAX_BAD_RECORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_deliveries(
+    classified: DataFrame, max_bad: int = MAX_BAD_RECORDS, earlier: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(loaded, quarantined, budget): good payloads of accepted deliveries; every other
     message with its reason; and the per-delivery budget table."""
-    budget = delivery_budget(classified, max_bad)
+    budget = delivery_budget(classified, max_bad, earlier)
     marked = classified.join(bounded_broadcast(budget.select("batch_no", "accepted")), "batch_no", "inner")
     loaded = marked.where(~F.col("bad") & F.col("accepted")).drop("accepted")
     reason = F.when(F.col("bad"), F.lit("bad_record")).otherwise(F.lit("batch_rejected"))

@@ -6,8 +6,10 @@ partition and then appends one ledger row per delivery; the ledger append is the
 Readers only see attempts named by the ledger, so:
 
 - a micro-batch that fails halfway leaves files nobody reads, and its retry writes anew;
-- a delivery already in the ledger (a repeated delivery, or a replay after a restart) is
+- messages loaded or quarantined before (a repeated delivery, or a replay after a restart) are
   skipped, so no row is added twice and no id changes;
+- a delivery may come in parts: later parts load too, as long as all parts so far stay within
+  the delivery's budget of bad records;
 - reading ids continue from the ledger's running total, dense across sessions.
 
 Derived state (newest reading per farm, zone partial sums, 15-minute anomaly windows) is
@@ -70,7 +72,9 @@ class FeedStore:
 
     def committed(self, name: str, ddl: str) -> DataFrame:
         """Rows of ``name`` written by committed attempts only."""
-        attempts = self.ledger().select("attempt").distinct()
+        return self.written_by(self.ledger().select("attempt").distinct(), name, ddl)
+
+    def written_by(self, attempts: DataFrame, name: str, ddl: str) -> DataFrame:
         return self._read(name, ddl + ", attempt string").join(F.broadcast(attempts), "attempt", "left_semi").drop("attempt")
 
 
@@ -84,7 +88,7 @@ ALERT_DDL = (
 LATEST_DDL = MESSAGE_READINGS
 ZONE_DDL = (
     "region_name string, farm_id string, _rows bigint, _anomalies bigint, "
-    + ", ".join(f"_s_{c} decimal(34,12), _n_{c} bigint" for _, c, _ in vw.ZONE_MEASURES)
+    + ", ".join(f"_s_{c} decimal(38,12), _n_{c} bigint" for _, c, _ in vw.ZONE_MEASURES)
 )
 WINDOW_DDL = "region_name string, window_start timestamp, window_end timestamp, readings bigint, anomalies bigint, critical bigint"
 
@@ -110,8 +114,16 @@ class ReadingFeedIngest:
             F.coalesce(F.max("running_rows"), F.lit(0)).alias("rows"),
             F.coalesce(F.max("batch_seq"), F.lit(0)).alias("seq"),
         ).first()
-        done = ledger.select("batch_no")
-        incoming = msg.distinct_messages(batch).join(done, "batch_no", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        incoming = msg.distinct_messages(batch)
+        parts = ledger.join(incoming.select("batch_no").distinct(), "batch_no", "left_semi")
+        if not parts.isEmpty():
+            attempts = parts.select("attempt").distinct()
+            seen = store.written_by(attempts, "fact", FACT_DDL).select("message_id").union(
+                store.written_by(attempts, "quarantine", QUARANTINE_DDL).select("message_id")
+            )
+            seen = seen.select(F.col("message_id").alias("seen_id"))
+            incoming = incoming.join(seen, F.col("message_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if incoming.isEmpty():
                 return
@@ -124,7 +136,8 @@ class ReadingFeedIngest:
         attempt = f"{epoch_id:012d}-{uuid.uuid4().hex[:12]}"
         tag = F.lit(attempt).alias("attempt")
         classified = msg.classify(incoming)
-        loaded, quarantined, budget = msg.split_deliveries(classified)
+        earlier = store.ledger().groupBy("batch_no").agg(F.sum("bad").alias("earlier_bad"))
+        loaded, quarantined, budget = msg.split_deliveries(classified, earlier=earlier)
         rows = enrich_messages(loaded, self.regions, self.loaded_at, start_id=rows_before + 1).persist(
             StorageLevel.MEMORY_AND_DISK
         )
@@ -202,7 +215,12 @@ class ReadingFeedIngest:
         return self.store.committed("quarantine", QUARANTINE_DDL)
 
     def ledger(self) -> DataFrame:
-        return self.store.ledger().select(*LEDGER_COLUMNS)
+        """One row per delivery. Counts cover all its parts; the status is that of the last one."""
+        totals = {c: F.sum(c) for c in ("messages", "bad", "loaded", "anomalies")}
+        totals |= {"batch_seq": F.min("batch_seq"), "first_reading_id": F.min("first_reading_id")}
+        totals |= {"running_rows": F.max("running_rows"), "status": F.max_by("status", "batch_seq")}
+        per_delivery = self.store.ledger().groupBy("batch_no").agg(*[v.alias(c) for c, v in totals.items()])
+        return per_delivery.select(*LEDGER_COLUMNS)
 
     def alerts(self) -> DataFrame:
         return self.store.committed("alerts", ALERT_DDL)
