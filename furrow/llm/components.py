@@ -1,8 +1,8 @@
-"""Connected components of a large graph, by alternating star contraction."""
+"""Intermediate tables, and connected components of a large graph by alternating star contraction."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.session import run_folder
@@ -15,6 +15,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+class StepTables:
+    """The intermediate tables of one run, in a fresh part of the shared folder.
+
+    A table may be dropped once all that is computed from it has been stored too; until then a
+    lost executor's work can be done again from it.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = run_folder(spark, name)
+        self.names: set[str] = set()
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.root}/{name}")
+        self.names.add(name)
+        return self.spark.read.parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run stored."""
+        for name in self.names.intersection(names):
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.names.remove(name)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every node of ``edges``
     (``u``, ``v``, of any orderable type).

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from furrow.llm.components import stored
+from furrow.llm.components import StepTables
 from furrow.llm.text import as_bytes, document_key, mix, small_batches, without
 from furrow.sources.tables import SourceTables
 
@@ -39,6 +39,8 @@ ADDED = ("n_bytes", "n_removed", "n_spans")
 _END = 0xFF
 _PLACE = np.uint64((1 << 24) - 1)
 _PIECE = 1 << 20
+# Any large odd number; it makes the order of a run's words count.
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchor_length(length: int) -> int:
@@ -49,11 +51,14 @@ def anchor_length(length: int) -> int:
 def run_hashes(text: bytes, starts: np.ndarray | None, length: int) -> np.ndarray:
     """64-bit hashes of the runs of ``length`` bytes that begin at ``starts``, or everywhere."""
     words = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
+    if starts is None:
+        words = mix(words)
     count = len(text) - length + 1 if starts is None else len(starts)
     found = np.zeros(count, np.uint64)
     for at in [*range(0, length - 8, 8), length - 8]:
-        found = mix(found + (words[at : at + count] if starts is None else words[starts + at]))
-    return found
+        found *= _FACTOR
+        found += words[at : at + count] if starts is None else mix(words[starts + at])
+    return mix(found)
 
 
 def anchors(text: bytes, length: int) -> np.ndarray:
@@ -208,34 +213,54 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     stretches in which each run of ``length`` bytes occurs elsewhere too. Spans may touch, and
     reach beyond the ends of the text."""
     small_batches(docs.sparkSession)
+    tables = StepTables(docs.sparkSession, "repeats")
     keyed = docs.select(*document_key(), as_bytes("text").alias("t"))
     found = keyed.where(F.octet_length("t") >= length).mapInArrow(
         _anchored(length), "a long, b long, at long, hash long, around long"
     )
-    found = stored(found, "anchors")
+    found = tables.store(found, "anchors")
+    again = tables.store(found.join(_recurring(found, "hash", "at"), "hash", "left_semi"), "recurring-anchors")
+    tables.drop("anchors")
+
     # Should two documents ever agree in ``a``, both get looked at.
     place = F.struct("a", "at")
-    kinds = found.groupBy("hash", "around").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
-    kinds = stored(kinds, "surroundings")
-    equal = found.join(kinds.where("several").select("hash", "around"), ["hash", "around"], "left_semi")
+    kinds = again.groupBy("hash", "around").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
+    kinds = tables.store(kinds, "surroundings")
+    equal = again.join(kinds.where("several").select("hash", "around"), ["hash", "around"], "left_semi")
     equal = equal.select("a", "b", (F.col("at") - (length - anchor_length(length))).alias("start"), (F.col("at") + length).alias("stop"))
 
     mixed = kinds.groupBy("hash").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("hash")
     edges = kinds.join(mixed, "hash", "left_semi").groupBy("one.a").agg(F.collect_set("one.at").alias("places"))
-    ranges = stored(keyed.join(edges, "a").mapInArrow(_ranged(length), "a long, b long, start long, core long, sides binary"), "ranges")
+    ranges = keyed.join(edges, "a").mapInArrow(_ranged(length), "a long, b long, start long, core long, sides binary")
+    ranges = tables.store(ranges, "ranges")
+    shared_cores = tables.store(ranges.join(_recurring(ranges, "core", "start"), "core", "left_semi"), "shared-cores")
+    tables.drop("ranges")
+
     place = F.struct("a", "b", "start")
-    strings = ranges.groupBy("core", "sides").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
-    strings = stored(strings, "strings")
-    shared = ranges.join(strings.where("several").select("core", "sides"), ["core", "sides"], "left_semi")
+    strings = shared_cores.groupBy("core", "sides").agg(F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("several"))
+    strings = tables.store(strings, "strings")
+    shared = shared_cores.join(strings.where("several").select("core", "sides"), ["core", "sides"], "left_semi")
     # The bytes beyond an end are cut off with the span.
     shared = shared.select("a", "b", "start", (F.col("start") + length + RANGE - 1).alias("stop"))
 
     open_cores = strings.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
-    unsure = stored(strings.join(open_cores, "core", "left_semi").select("core", "sides", "several", "one.*"), "edges")
+    unsure = strings.join(open_cores, "core", "left_semi").select("core", "sides", "several", "one.*")
+    unsure = tables.store(unsure, "edges")
     groups = 1 + unsure.count() // GROUP_ROWS
     merged = unsure.groupBy(F.pmod("core", F.lit(groups))).applyInArrow(_merged(length), "a long, b long, start long, stop long")
     each = equal.union(shared).union(merged)
-    return each.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    spans = each.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    spans = tables.store(spans, "spans")
+    tables.drop("recurring-anchors", "surroundings", "shared-cores", "strings", "edges")
+    return spans
+
+
+def _recurring(rows: DataFrame, key: str, at: str) -> DataFrame:
+    """The values of ``key`` that stand at more than one place. A place met twice, in repeated
+    rows, counts once."""
+    place = F.xxhash64("a", at)
+    ends = rows.groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return ends.where("first != last").select(key)
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
