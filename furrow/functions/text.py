@@ -14,9 +14,15 @@ CROP_SYNONYMS = {"Corn": "Maize"}
 
 
 def capitalize(c: Column | str) -> Column:
-    """First character upper case, the rest lower case; a leading space is the first character."""
+    """First character upper case, the rest lower case; a leading space is the first character.
+
+    A letter whose upper case is several letters, like ``ß``, stays as it is, so that
+    capitalising again changes nothing.
+    """
     c = col(c)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 2147483647)))
+    first = F.substring(c, 1, 1)
+    upper = F.upper(first)
+    return F.concat(F.when(F.length(upper) > 1, first).otherwise(upper), F.lower(F.substring(c, 2, 2147483647)))
 
 
 def title_case(c: Column | str) -> Column:
@@ -30,9 +36,7 @@ def title_case(c: Column | str) -> Column:
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     fixed = F.transform(
         runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 2147483647)))
-        ).otherwise(r),
+        lambda r: F.when(r.rlike(r"^\p{L}"), capitalize(r)).otherwise(r),
     )
     return F.when(c.isNotNull(), F.array_join(fixed, ""))
 

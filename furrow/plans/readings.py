@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.flags import HUMIDITY_BAND, MOISTURE_BAND, TEMPERATURE_BAND, outside
 from furrow.functions.numeric import EXACT_TYPE, clamp, et0, exact_count, exact_sum, nan_to_null, ratio
+from furrow.functions.text import canonical_crop
 from furrow.operators.ids import dense_ids
 from furrow.operators.lookup import resolve_region
 from furrow.plans.clock import Clock, load_time
@@ -169,7 +170,8 @@ def crop_band_fit(readings: DataFrame, crops: DataFrame, regions: DataFrame) ->
     """Per region and crop: how many readings lie inside the ideal temperature, humidity and
     pH bands of the crop's profile for that region, each alone and all three together.
 
-    Readings join the profile on (crop_type, region_id); a value inside a band is non-NULL and
+    Readings join the profile on crop and region_id, with crop names trimmed and folded to their
+    canonical form on both sides; a value inside a band is non-NULL and
     between the band's ends, both included. When a crop has several profiles in one region
     the band runs from the least minimum to the greatest maximum. The bands table has one row
     per crop and region, a bounded table that is broadcast behind a size check.
@@ -177,12 +179,14 @@ def crop_band_fit(readings: DataFrame, crops: DataFrame, regions: DataFrame) ->
     from furrow.operators.broadcast import bounded_broadcast
     from furrow.operators.lookup import attach_region_name
 
+    crop = canonical_crop(F.trim("crop_type"))
     bands = (
-        crops.where(F.col("crop_type").isNotNull() & F.col("region_id").isNotNull())
+        crops.withColumn("crop_type", crop)
+        .where(F.col("crop_type").isNotNull() & F.col("region_id").isNotNull())
         .groupBy("crop_type", "region_id")
         .agg(*[x for m, _ in BAND_MEASURES for x in (F.min(f"ideal_{m}_min").alias(f"_lo_{m}"), F.max(f"ideal_{m}_max").alias(f"_hi_{m}"))])
     )
-    named = attach_region_name(readings.select("crop_type", "region_id", *[c for _, c in BAND_MEASURES]), regions)
+    named = attach_region_name(readings.select(crop.alias("crop_type"), "region_id", *[c for _, c in BAND_MEASURES]), regions)
     joined = named.join(bounded_broadcast(bands), ["crop_type", "region_id"], "inner")
     inside = {m: F.coalesce(F.col(c).between(F.col(f"_lo_{m}"), F.col(f"_hi_{m}")), F.lit(False)) for m, c in BAND_MEASURES}
     every = inside["temp"] & inside["humidity"] & inside["ph"]
@@ -271,18 +275,23 @@ IRRIGATION_DEFICIT_SQL = _irrigation_deficit_sql()
 
 
 def _crop_band_fit_sql() -> str:
+    from furrow.plans import sqltext as q
     from furrow.plans.survey import DIMENSIONS_CTE
 
+    title = q.title_case("trim(crop_type)")
+    crop = f"CASE {title} WHEN 'Corn' THEN 'Maize' ELSE {title} END AS crop_type"
     bands = ", ".join(f"min(ideal_{m}_min) AS lo_{m}, max(ideal_{m}_max) AS hi_{m}" for m, _ in BAND_MEASURES)
     inside = {m: f"coalesce(e.{c} BETWEEN b.lo_{m} AND b.hi_{m}, false)" for m, c in BAND_MEASURES}
     counts = ", ".join(f"count_if({v}) AS in_{m}_band" for m, v in inside.items())
     every = " AND ".join(inside.values())
     return f"""WITH {ENRICHED_CTE}, {DIMENSIONS_CTE},
-bands AS (SELECT crop_type, region_id, {bands} FROM dim_crops
+named_readings AS (SELECT * REPLACE ({crop}) FROM enriched),
+named_crops AS (SELECT * REPLACE ({crop}) FROM dim_crops),
+bands AS (SELECT crop_type, region_id, {bands} FROM named_crops
           WHERE crop_type IS NOT NULL AND region_id IS NOT NULL GROUP BY 1, 2),
 counted AS (
   SELECT g.region_name, e.crop_type, count(*) AS readings, {counts}, count_if({every}) AS in_all_bands
-  FROM enriched e JOIN farm_regions g ON e.region_id = g.region_id
+  FROM named_readings e JOIN farm_regions g ON e.region_id = g.region_id
   JOIN bands b ON e.crop_type = b.crop_type AND e.region_id = b.region_id
   GROUP BY 1, 2
 )

@@ -151,10 +151,12 @@ BUILD_FACT_YIELD_SQL = f"WITH {FACT_YIELD_CTE}\nSELECT * FROM fact_yield"
 def load_dim_regions(warehouse, seed: DataFrame) -> DataFrame:
     """Create dim_regions if absent and append the seed rows whose region_id is new.
 
-    A second run with the same seed adds nothing. NULL in a NOT NULL column fails the load.
+    A second run with the same seed adds nothing. NULL in a NOT NULL column fails the load,
+    also in a row whose region_id is known.
     """
     warehouse.create_if_absent("dim_regions")
     rows = seed_dim_regions(seed)
+    warehouse.check_not_null("dim_regions", rows)
     present = warehouse.read("dim_regions").select("region_id")
     fresh = rows.join(present, "region_id", "left_anti")
     warehouse.append("dim_regions", fresh)

@@ -79,7 +79,7 @@ class Warehouse:
         day = PARTITIONS[name][0]
         return self.read(name).where(F.col(day).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
 
-    def _check_not_null(self, name: str, df: DataFrame) -> None:
+    def check_not_null(self, name: str, df: DataFrame) -> None:
         cols = NOT_NULL.get(name, ())
         if not cols:
             return
@@ -107,14 +107,14 @@ class Warehouse:
         """Append rows conformed to the table schema; NOT NULL columns are checked first."""
         self.create_if_absent(name)
         shaped = self._shape(name, df)
-        self._check_not_null(name, shaped)
+        self.check_not_null(name, shaped)
         version = self._current_version(name)
         self._writer(name, shaped).mode("append").parquet(f"{self.location(name)}/{version}")
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         """Replace the table's rows: write a new version, then make it current."""
         shaped = self._shape(name, df)
-        self._check_not_null(name, shaped)
+        self.check_not_null(name, shaped)
         version = self._new_version(name)
         self._writer(name, shaped).mode("append").parquet(f"{self.location(name)}/{version}")
         self._publish(name, version)
