@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.flags import HUMIDITY_BAND, MOISTURE_BAND, TEMPERATURE_BAND, outside
-from furrow.functions.numeric import EXACT_TYPE, clamp, et0, exact_count, exact_sum, nan_to_null, ratio
+from furrow.functions.numeric import clamp, et0, exact_count, exact_mean_rounded, exact_sum, nan_to_null, ratio
 from furrow.functions.text import canonical_crop
 from furrow.operators.ids import dense_ids
 from furrow.operators.lookup import resolve_region
@@ -133,20 +133,28 @@ def irrigation_deficit(readings: DataFrame, days: int = 7) -> DataFrame:
     used beyond what fell; negative when rain exceeded it) and the running difference over
     the last ``days`` calendar days, the figure an irrigation plan works from.
 
-    Sums are exact decimals, so totals do not depend on partitioning. The daily aggregate is
+    ET0 is a daily rate, and each rainfall value is taken as a measurement of the whole day's
+    rain. A day's total is therefore the mean of its readings, to two decimals, and 0 without
+    values. It does not grow with the number of readings, and a message sent again counts once.
+
+    Means are exact, so they do not depend on partitioning. The daily aggregate is
     combined map-side and has one row per farm and day, so the window partitioned by farm
     holds at most one row per day of the farm's span, however busy the farm is.
     """
     from pyspark.sql import Window
 
-    zero = F.lit(0).cast(EXACT_TYPE)
+    def of_day(measure: str) -> Column:
+        return F.coalesce(exact_mean_rounded(measure, 2), F.lit(0.0)).cast("decimal(20,2)")
+
     daily = (
         readings.where(F.col("farm_id").isNotNull() & F.col("reading_ts").isNotNull())
+        .select("source_id", "farm_id", "reading_ts", "ET0_computed", "rainfall_mm")
+        .distinct()
         .groupBy("farm_id", F.to_date("reading_ts").alias("reading_date"))
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            F.coalesce(exact_sum("ET0_computed"), zero).alias("_et0"),
-            F.coalesce(exact_sum("rainfall_mm"), zero).alias("_rain"),
+            of_day("ET0_computed").alias("_et0"),
+            of_day("rainfall_mm").alias("_rain"),
         )
     )
     deficit = F.col("_et0") - F.col("_rain")
@@ -260,8 +268,10 @@ def _irrigation_deficit_sql() -> str:
     return f"""WITH {ENRICHED_CTE},
 daily AS (
   SELECT farm_id, CAST(reading_ts AS DATE) AS reading_date, count(*) AS readings,
-    coalesce(sum({q.exact(q.nan('ET0_computed'))}), 0) AS et0, coalesce(sum({q.exact(q.nan('rainfall_mm'))}), 0) AS rain
-  FROM enriched WHERE farm_id IS NOT NULL AND reading_ts IS NOT NULL GROUP BY 1, 2
+    CAST(coalesce({q.mean_rounded('ET0_computed', 2)}, 0) AS DECIMAL(20,2)) AS et0,
+    CAST(coalesce({q.mean_rounded('rainfall_mm', 2)}, 0) AS DECIMAL(20,2)) AS rain
+  FROM (SELECT DISTINCT source_id, farm_id, reading_ts, ET0_computed, rainfall_mm FROM enriched)
+  WHERE farm_id IS NOT NULL AND reading_ts IS NOT NULL GROUP BY 1, 2
 )
 SELECT farm_id, reading_date, readings, CAST(et0 AS DOUBLE) AS et0_total, CAST(rain AS DOUBLE) AS rainfall_total,
   CAST(et0 - rain AS DOUBLE) AS deficit,
