@@ -36,8 +36,9 @@ SCHEMA = "doc_id {id}, item_id {item}, start long, length long, edits long"
 
 
 def normalised(text: bytes) -> bytes:
-    """A-Z lower-cased and each run of white space as one space."""
-    return b" ".join(text.lower().split())
+    """Letters of all scripts case-folded and each run of white space as one space."""
+    folded = text.decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+    return b" ".join(folded.split())
 
 
 def _grams(text: bytes) -> np.ndarray:
@@ -161,7 +162,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where documents (doc_id, text) hold passages of benchmark items (item_id, text).
 
     One row per doc_id, item_id and separate place: ``start`` and ``length`` of the matched
-    stretch in the document's normalised text (A-Z lower-cased, white space as single spaces,
+    stretch in the document's normalised text (case-folded, white space as single spaces,
     UTF-8 bytes) and ``edits``, the most edits in one of its segments. Every copied passage of
     SEGMENT + STEP bytes is found if at most EDITS of each stretch differs, and shorter items
     as a whole. Documents without such passages have no row. Null texts match nothing, null ids

@@ -215,6 +215,19 @@ def test_benchmark_passages_are_found(spark, odd, none):
     assert decontaminate.find_leaks(none, items).count() == decontaminate.find_leaks(docs, items.where("false")).count() == 0
 
 
+@pytest.mark.parametrize(
+    "item",
+    [
+        "À l'été, où les blés étaient déjà mûrs, l'aîné a fauché le pré près de la forêt, et le cadet a réparé la clôture.",
+        "Летом, когда пшеница уже созрела, старший брат косил луг у леса, а младший чинил старую ограду.",
+    ],
+)
+def test_benchmark_passages_in_capitals_are_found(spark, item):
+    docs = spark.createDataFrame([(1, prose(2, 50) + " " + item.upper()), (2, prose(3, 50))], "doc_id long, text string")
+    got = decontaminate.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in got.collect()] == [(1, 7, 0)]
+
+
 def test_page_text_keeps_the_article(spark):
     page = """<!doctype html><title>T</title><body class="with-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class=post><h2>Oats &amp; barley</h2><p>Sow   early, if the <b>soil</b> is dry.<p>Reap late.<script>x("</p>")</script></div>
