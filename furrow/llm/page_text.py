@@ -2,8 +2,10 @@
 
 Text on a page is grouped by its path of tags from the root. Running text sits on paths with
 much text and punctuation per node, menus and notices on paths with little. Both features are
-taken per path, fused, smoothed over the order of the page, and paths under a threshold drop
-out. Elements that HTML or their own names declare to be no article never take part.
+taken per path, fused and smoothed over the order of the page. What HTML or an element's own
+names say about it is a weight in that ratio. The element that holds most of the running text is
+the article, and all of it is kept, tables, lists and code too. Only navigation, adverts, forms
+and comments in it drop out, and none of these that holds most of the running text itself.
 """
 
 from __future__ import annotations
@@ -33,7 +35,19 @@ BESIDE = frozenset(
     notice notification pager pagination popup promo promoted promotion recommended related search share sharing
     sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split()
 )
+# Of these, the names that say nothing within an article.
+OWN = frozenset("banner copyright disclaimer footer header masthead notice notification search widget".split())
+# Before a name, these tell how a page is laid out, as in has-sidebar.
+STATES = frozenset("has with no without".split())
+# Elements that hold no article, however little else a page has.
+NEVER = frozenset("footer button select textarea input".split())
 ARTICLE = frozenset("article main".split())
+PAGE = frozenset(["", "html", "body"])
+# Elements that can hold a whole article.
+HOLDERS = PAGE | ARTICLE | frozenset("section div td form center".split())
+LISTS = frozenset("ul ol dl div section table p".split())
+# Weights of text in an article element and of text in an element beside the article.
+DECLARED, ASIDE = 2.0, 0.1
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that flow within a line; all others start and end a block.
 INLINE = frozenset(
@@ -51,7 +65,7 @@ CLOSES_P = frozenset(
     """address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
     header hr main menu nav ol p pre section table ul""".split()
 )
-# A path stays when its fused ratio reaches this share of the page's mean ratio by character.
+# A path holds running text when its fused ratio reaches this share of the page's mean ratio by character.
 THRESHOLD = 0.05
 _SMOOTHING = (0.1, 0.2, 0.4, 0.2, 0.1)
 
@@ -69,10 +83,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?…、。，？！،।]")
 
 
 @dataclass
-class _Open:
+class _Element:
+    parent: int
     tag: str
-    path: str
-    apart: bool
+    path: int
+    silent: bool
+    beside: bool
+    weight: float
     article: bool
     linked: bool
 
@@ -80,50 +97,50 @@ class _Open:
 @dataclass
 class _Node:
     block: int
-    path: str
+    element: int
     text: str
-    apart: bool
-    article: bool
-    linked: bool
 
 
-def _beside(tag: str, attributes: str, parent: _Open) -> bool:
+def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element declares itself no part of the article. The header of an article
     holds its headline, so there the word header says nothing."""
-    if tag in SILENT or tag in APART or (tag == "header" and not parent.article):
+    if tag in APART or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in PAGE or tag in ARTICLE or not attributes:
         return False
-    named = " ".join(map("".join, _NAMES.findall(attributes)))
-    names = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())) & BESIDE
-    return bool(names - {"header"} if parent.article else names) or bool(_UNSEEN.search(attributes))
+    names = set()
+    for name in " ".join(map("".join, _NAMES.findall(attributes))).split():
+        words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        names.update(w for w, before in zip(words, ["", *words]) if before not in STATES)
+    return bool(names & (BESIDE - OWN if in_article else BESIDE)) or bool(_UNSEEN.search(attributes))
 
 
-def text_nodes(page: str) -> list[_Node]:
-    """The text nodes of a page in order, each with its tag path and the block it stands in."""
-    stack = [_Open("", "", False, False, False)]
+def parsed(page: str) -> tuple[list[_Element], list[_Node]]:
+    """The elements of a page, parents first, and its text nodes in order, each with the block it stands in."""
+    elements = [_Element(0, "", 0, False, False, 1.0, False, False)]
+    stack = [0]
+    paths: dict[tuple[int, str], int] = {}
     nodes: list[_Node] = []
     block = 0
 
     def close(kinds: set[str] | frozenset[str], within: frozenset[str]) -> None:
         for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in kinds:
+            if elements[stack[i]].tag in kinds:
                 del stack[i:]
                 return
-            if stack[i].tag in within:
+            if elements[stack[i]].tag in within:
                 return
 
     for found in _TOKEN.finditer(page):
         if (text := found["text"]) is not None:
-            top = stack[-1]
-            nodes.append(_Node(block, top.path, html.unescape(text), top.apart, top.article, top.linked))
+            nodes.append(_Node(block, stack[-1], html.unescape(text)))
             continue
         tag = (found["tag"] or found["tag2"] or "").lower()
         if not tag:
             continue
         if tag == "br" or tag == "wbr":
             if tag == "br":
-                nodes.append(_Node(block, stack[-1].path, " ", stack[-1].apart, stack[-1].article, False))
+                nodes.append(_Node(block, stack[-1], " "))
             continue
         block += tag not in INLINE
         if found["end"] or found["end2"]:
@@ -137,48 +154,113 @@ def text_nodes(page: str) -> list[_Node]:
         rest = found["rest"] if found["rest"] is not None else found["rest2"] or ""
         if tag in VOID or rest.endswith("/") and tag in SILENT:
             continue
-        top = stack[-1]
-        article = top.article or tag in ARTICLE
-        apart = top.apart or _beside(tag, rest, top)
-        stack.append(_Open(tag, f"{top.path}/{tag}" if tag not in INLINE else top.path, apart, article, top.linked or tag == "a"))
-    return nodes
+        top = elements[stack[-1]]
+        beside = _beside(tag, rest, top.article)
+        weight = ASIDE if beside else top.weight
+        if tag in ARTICLE and not top.article:
+            weight *= DECLARED
+        path = top.path if tag in INLINE else paths.setdefault((top.path, tag), len(paths) + 1)
+        silent, article = top.silent or tag in SILENT, top.article or tag in ARTICLE
+        elements.append(_Element(stack[-1], tag, path, silent, beside, weight, article, top.linked or tag == "a"))
+        stack.append(len(elements) - 1)
+    return elements, nodes
 
 
-def _content_paths(nodes: list[_Node]) -> set[str]:
-    """The tag paths whose smoothed, fused text and punctuation ratio marks running text."""
+def _running(texts: list[tuple[_Element, str]]) -> list[bool]:
+    """Which text nodes are on tag paths whose smoothed, fused text and punctuation ratio marks running text."""
     chars, marks, linked, count = (defaultdict(float) for _ in range(4))
-    for node in nodes:
-        size = len(node.text.strip())
-        chars[node.path] += size
-        marks[node.path] += len(_PUNCTUATION.findall(node.text))
-        linked[node.path] += size if node.linked else 0
-        count[node.path] += 1
-    ratio = {p: (chars[p] - linked[p]) / count[p] * (1 + marks[p] / count[p]) for p in chars}
-    padded = [0.0, 0.0, *(ratio[n.path] for n in nodes), 0.0, 0.0]
-    smooth = [sum(w * v for w, v in zip(_SMOOTHING, padded[i : i + 5])) for i in range(len(nodes))]
+    keys = [(element.path, element.weight) for element, _ in texts]
+    for key, (element, text) in zip(keys, texts):
+        chars[key] += len(text)
+        marks[key] += len(_PUNCTUATION.findall(text))
+        linked[key] += len(text) if element.linked else 0
+        count[key] += 1
+    ratio = {k: k[1] * (chars[k] - linked[k]) / count[k] * (1 + marks[k] / count[k]) for k in chars}
+    padded = [0.0, 0.0, *(ratio[k] for k in keys), 0.0, 0.0]
     total = defaultdict(float)
-    for node, value in zip(nodes, smooth):
-        total[node.path] += value
+    for i, key in enumerate(keys):
+        total[key] += sum(w * v for w, v in zip(_SMOOTHING, padded[i : i + 5]))
     size = sum(chars.values())
-    limit = THRESHOLD * sum(ratio[p] * chars[p] for p in chars) / size if size else 0.0
-    return {p for p in chars if total[p] / count[p] >= limit and linked[p] <= 0.8 * chars[p]}
+    limit = THRESHOLD * sum(ratio[k] * chars[k] for k in chars) / size if size else 0.0
+    kept = {k for k in chars if total[k] / count[k] >= limit and linked[k] <= 0.8 * chars[k]}
+    return [k in kept for k in keys]
+
+
+def _summed(elements: list[_Element], values: list[float]) -> list[float]:
+    """Per element the sum over all that it holds."""
+    for i in range(len(elements) - 1, 0, -1):
+        values[elements[i].parent] += values[i]
+    return values
+
+
+def _kept(elements: list[_Element], nodes: list[_Node]) -> list[bool]:
+    """Which elements' own text belongs to the article."""
+    none = [False] * len(elements)
+    filled = [(n.element, t) for n in nodes if not elements[n.element].silent and (t := n.text.strip())]
+    running = _running([(elements[at], text) for at, text in filled])
+    mass, prose = [0.0] * len(elements), [0.0] * len(elements)
+    for (at, text), runs in zip(filled, running):
+        if runs and not elements[at].linked:
+            mass[at] += len(text) * elements[at].weight
+            prose[at] += len(text)
+    most = _summed(elements, mass)[0] / 2
+    if not most:
+        return none
+    gone = list(none)
+    for i, e in enumerate(elements):
+        gone[i] = gone[e.parent] or e.silent or e.tag in NEVER or e.beside and mass[i] <= most
+    chars, linked, links = ([0.0] * len(elements) for _ in range(3))
+    for at, text in filled:
+        if not gone[at]:
+            chars[at] += len(text)
+            linked[at] += len(text) if elements[at].linked else 0
+    for i, e in enumerate(elements):
+        links[i] = float(e.tag == "a" and not gone[i])
+        prose[i] = 0.0 if gone[i] else prose[i]
+    for values in (chars, linked, links, prose):
+        _summed(elements, values)
+    if not chars[0]:
+        return none
+
+    # Parents stand before what they hold, so the last such element is the innermost.
+    inner = max(i for i, e in enumerate(elements) if i == 0 or mass[i] > most and e.tag in HOLDERS and not gone[i])
+    core = inner
+    while elements[core].tag not in PAGE:
+        parent = elements[core].parent
+        if elements[parent].tag in PAGE or linked[parent] - linked[core] > (chars[parent] - chars[core]) / 2:
+            break
+        core = parent
+    above, at = {0}, core
+    while at:
+        at = elements[at].parent
+        above.add(at)
+    above.discard(core)
+
+    kept, sure = list(none), list(none)
+    for i, e in enumerate(elements):
+        sure[i] = i and sure[e.parent] or e.article or i == inner and e.tag not in PAGE
+        if i == core:
+            kept[i] = True
+        elif i in above or e.parent in above:
+            # Beside the article's element, only what is running text itself.
+            kept[i] = i not in above and prose[i] > chars[i] / 2
+        else:
+            menu = e.tag in LISTS and links[i] > 2 and linked[i] > 0.8 * chars[i]
+            kept[i] = kept[e.parent] and (sure[i] or not menu or mass[i] > most)
+    return [k and not g for k, g in zip(kept, gone)]
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, one line per block; empty when the page has none.
 
-    If the page declares article or main elements with text, only these are considered. White
-    space inside a block becomes one space and empty blocks go. Broken markup is read as far as it goes.
+    White space inside a block becomes one space and empty blocks go. Broken markup is read as
+    far as it goes.
     """
-    nodes = [n for n in text_nodes(page or "") if not n.apart]
-    declared = [n for n in nodes if n.article]
-    if any(n.text.strip() for n in declared):
-        nodes = declared
-    filled = [n for n in nodes if n.text.strip()]
-    kept = _content_paths(filled)
+    elements, nodes = parsed(page or "")
+    kept = _kept(elements, nodes)
     blocks: dict[int, list[str]] = defaultdict(list)
     for node in nodes:
-        if node.path in kept:
+        if kept[node.element]:
             blocks[node.block].append(node.text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)

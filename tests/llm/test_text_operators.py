@@ -239,6 +239,24 @@ def test_page_text_keeps_the_article(spark):
     assert texts[1] == (want, len(want)) and texts[2] == texts[3] == ("", 0) and texts[5] == ("deep", 4)
 
 
+STORY = "".join(f"<p>{prose(i, 60)}, and so on. Then, at dusk, it rained.</p>" for i in range(1, 11))
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=story>{STORY}</div><article><p>Read more.</p></article>",
+        f'<div class="has-sidebar"><article>{STORY}</article><div class="sidebar"><p>Weather, today.</p></div></div>',
+        f'<div class="sidebar-layout"><div>{STORY}</div><div class="sidebar"><p>Weather, today.</p></div></div>',
+        f"<form id=page><nav><a href=/>Home</a></nav><div>{STORY}</div></form>",
+    ],
+)
+def test_page_text_follows_the_running_text(page):
+    text = page_text.main_text(f"<body><nav><a href=/>Home</a></nav>{page}<footer>Weather, today.</footer></body>")
+    assert set(page_text.main_text(STORY).split("\n")) <= set(text.split("\n"))
+    assert page_text.main_text(STORY).count("\n") == 9 and "Weather" not in text and "Home" not in text
+
+
 def test_pipeline_stages_are_in_order():
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["toxicity", "line_dedup", "near_copies", "decontamination", "source_mixing"]
