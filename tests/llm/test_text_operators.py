@@ -257,6 +257,19 @@ def test_page_text_follows_the_running_text(page):
     assert page_text.main_text(STORY).count("\n") == 9 and "Weather" not in text and "Home" not in text
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div>{}</div>", "<div><div>{}</div></div>", "{}"])
+def test_page_text_keeps_tables_lists_and_code(around):
+    table = "<table>" + "".join(f"<tr><td>cell {i:03}<td>unit {i:03}</tr>" for i in range(20)) + "</table>"
+    items = "<ul>" + "".join(f"<li>item {i}</li>" for i in range(60)) + "</ul>"
+    code = "<pre>" + "".join(f"<span>x{i}</span> <span>=</span> <span>{i}</span>\n" for i in range(30)) + "</pre>"
+    story = around.format(STORY + table + items + code + '<div class="comments"><p>Nice, thanks.</p></div>')
+    text = page_text.main_text(f"<body><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul>{story}</body>")
+    lines = text.split("\n")
+    assert [x for x in lines if x[:4] in ("cell", "unit")] == [f"{k} {i:03}" for i in range(20) for k in ("cell", "unit")]
+    assert [x for x in lines if x[:4] == "item"] == [f"item {i}" for i in range(60)]
+    assert lines[-1] == " ".join(f"x{i} = {i}" for i in range(30)) and len(lines) == 10 + 40 + 60 + 1
+
+
 def test_pipeline_stages_are_in_order():
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["toxicity", "line_dedup", "near_copies", "decontamination", "source_mixing"]
