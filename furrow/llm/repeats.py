@@ -10,12 +10,14 @@ core becomes one symbol between the few bytes on its sides. These short strings
 shard's Burrows-Wheeler transform is built on its own, and the transforms are merged by refining
 their interleaving one symbol at a time. Each step splits the places that no longer agree, so
 after as many steps as a passage has symbols, what still lies together is repeated. No merged
-text is sorted again.
+text is sorted again. Where very many places share a core, they are first dealt to smaller groups
+by more of the bytes beside it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,7 @@ LENGTH = 200
 # Passages around an anchor that are compared together; their core lacks this many bytes less one.
 RANGE = 23
 SHARD_ROWS = 4_000
-# Distinct strings dealt to one group.
+# Distinct strings dealt to one group, and the most that may share a core there.
 GROUP_ROWS = 20_000
 ADDED = ("n_bytes", "n_removed", "n_spans")
 # UTF-8 never uses this byte; it stands before and after each text.
@@ -246,15 +248,49 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     open_cores = strings.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     unsure = strings.join(open_cores, "core", "left_semi").select("core", "sides", "several", "one.*")
     unsure = tables.store(unsure, "edges")
+    unsure, certain = _split(unsure, tables, length)
     groups = 1 + unsure.count() // GROUP_ROWS
     merged = unsure.groupBy(F.pmod("core", F.lit(groups))).applyInArrow(_merged(length), "a long, b long, start long, stop long")
-    each = equal.union(shared).union(merged)
+    each = equal.union(shared).union(certain).union(merged)
     spans = each.groupBy("a", "b").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
     spans = tables.store(spans, "spans")
-    tables.drop("recurring-anchors", "surroundings", "shared-cores", "strings", "edges")
+    tables.drop(*tables.names - {"spans"})
     return spans
 
 
+def _split(edges: DataFrame, tables: StepTables, length: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the strings of a core that more than GROUP_ROWS of them share to smaller groups.
+
+    The passages of a string from its ``low``-th to its ``high``-th all hold the bytes between the
+    start of the last and the end of the first. So strings that repeat one of them agree in these
+    bytes, which become part of the core. Halving the passages makes them more, until a group is
+    small enough or a single passage is left, which all strings of the group then repeat. Returns
+    the strings still to be merged, and the spans of those single passages.
+    """
+    side = RANGE - 1
+    columns, small = edges.columns, []
+    rows = edges.withColumns({"low": F.lit(0), "high": F.lit(side)})
+    for level in range(side.bit_length() + 1):
+        sizes = rows.groupBy("core").agg(F.count(F.lit(1)).alias("n"))
+        # At most one core in GROUP_ROWS strings, so these are few.
+        large = F.broadcast(tables.store(sizes.where(F.col("n") > GROUP_ROWS).select("core"), f"large-cores-{level}"))
+        small.append(rows.join(large, "core", "left_anti").select(*columns))
+        rows = rows.join(large, "core", "left_semi")
+        if level == side.bit_length() or large.isEmpty():
+            break
+        middle = F.expr("(low + high) div 2").cast("int")
+        halves = F.array(F.struct(F.col("low").alias("l"), middle.alias("h")), F.struct((middle + 1).alias("l"), F.col("high").alias("h")))
+        rows = rows.withColumn("half", F.explode(halves)).where("half.l <= half.h")
+        rows = rows.select(*columns, F.col("half.l").alias("low"), F.col("half.h").alias("high"))
+        common = F.expr(f"substring(sides, high + 1, {side} - high + low)")
+        # No passage runs over an end of its text.
+        rows = rows.where(~F.contains(common, F.lit(bytes([_END])))).withColumn("core", F.xxhash64("core", "low", common))
+        rows = tables.store(rows, f"halves-{level}")
+    start = F.col("start") + F.col("low")
+    certain = rows.where("not several").select("a", "b", start.alias("start"), (start + length).alias("stop"))
+    return reduce(DataFrame.union, small), certain
+
+
 def _recurring(rows: DataFrame, key: str, at: str) -> DataFrame:
     """The values of ``key`` that stand at more than one place. A place met twice, in repeated
     rows, counts once."""
