@@ -72,6 +72,17 @@ def band_distance(a: bytes, b: bytes, most: int) -> int:
     return min(above)
 
 
+def _whole_words(text: bytes, start: int, length: int) -> bool:
+    """Whether a stretch neither begins nor ends within a word. Scripts from Thai on, such as
+    Chinese and Japanese, mostly put no spaces between words, so there a word may end anywhere."""
+    before, found, after = (
+        part.decode("utf-8", "ignore")
+        for part in (text[max(0, start - 4) : start], text[start : start + length], text[start + length : start + length + 4])
+    )
+    pairs = (before[-1:], found[:1]), (found[-1:], after[:1])
+    return not any(a.isalnum() and b.isalnum() and max(a, b) < "\u0e00" for a, b in pairs)
+
+
 @dataclass
 class Passages:
     """The segments of a block of benchmark items, with an index of their q-grams."""
@@ -126,6 +137,8 @@ class Passages:
             first = max(0, at * (most + 1))
             part = text[first : first + len(wanted) + 3 * most + 2]
             exact = part.find(wanted)
+            if len(wanted) < 2 * Q and not (exact >= 0 and _whole_words(text, first + exact, len(wanted))):
+                continue
             edits = 0 if exact >= 0 else band_distance(wanted, part, most + 1)
             if edits <= most:
                 key, value = (segment, first // len(wanted)), (edits, first + max(exact, 0))
@@ -136,10 +149,10 @@ class Passages:
 
 
 def segments_of(item: object, text: bytes) -> list[tuple[object, bytes]]:
-    """An item's segments; a shorter item is one segment. Fewer than two q-grams match nothing."""
+    """An item's segments; a shorter item is one segment. Less than Q bytes match nothing."""
     text = normalised(text)
     if len(text) <= SEGMENT:
-        return [(item, text)] if len(text) >= 2 * Q else []
+        return [(item, text)] if len(text) >= Q else []
     starts = [*range(0, len(text) - SEGMENT, STEP), len(text) - SEGMENT]
     return [(item, text[s : s + SEGMENT]) for s in starts]
 
@@ -165,7 +178,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch in the document's normalised text (case-folded, white space as single spaces,
     UTF-8 bytes) and ``edits``, the most edits in one of its segments. Every copied passage of
     SEGMENT + STEP bytes is found if at most EDITS of each stretch differs, and shorter items
-    as a whole. Documents without such passages have no row. Null texts match nothing, null ids
+    as a whole. Items under 2 * Q bytes are found only without edits and as whole words, items
+    under Q bytes never. Documents without such passages have no row. Null texts match nothing, null ids
     are kept, repeated rows of either table add no rows.
     """
     spark = docs.sparkSession

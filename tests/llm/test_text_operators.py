@@ -228,6 +228,14 @@ def test_benchmark_passages_in_capitals_are_found(spark, item):
     assert [(r["doc_id"], r["item_id"], r["edits"]) for r in got.collect()] == [(1, 7, 0)]
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Red barns"), (2, "白い馬"), (3, "été doré")], "item_id long, text string")
+    texts = ["Two red barns.", "A hatred barns know", "red barnsley", "red barn", "昨日白い馬を見た。", "L'ÉTÉ DORÉ", "été dorée", "red barnsley, red barns"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = decontaminate.find_leaks(docs, items).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in got} == {(0, 1, 0), (4, 2, 0), (5, 3, 0), (7, 1, 0)}
+
+
 def test_page_text_keeps_the_article(spark):
     page = """<!doctype html><title>T</title><body class="with-sidebar"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class=post><h2>Oats &amp; barley</h2><p>Sow   early, if the <b>soil</b> is dry.<p>Reap late.<script>x("</p>")</script></div>
