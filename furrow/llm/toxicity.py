@@ -9,25 +9,31 @@ teaches the sentence scores without any sentence label.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from furrow.llm.text import REMEMBERED_WORDS, as_bytes, small_batches, without
+from furrow.llm.components import stored
+from furrow.llm.text import REMEMBERED_WORDS, as_bytes, columns, small_batches, without
 from furrow.sources.tables import SourceTables
 
-# The most labelled documents a model is fitted on, and the most words it weighs.
+# The most labelled documents a model is fitted on, the most known word parts these may hold in
+# all, and the most words it weighs.
 TRAINING_DOCUMENTS = 20_000
+TRAINING_PARTS = 32_000_000
 VOCABULARY = 4096
 # Lengths in bytes of the word beginnings that a model can weigh.
 PREFIXES = (3, 4, 5, 6, 7)
 ADDED = ("score", "predicted", "toxic_sentences")
 SENTENCE_ENDS = b".!?\n"
+_BLOCK_BYTES = 4 << 20
 _STEPS = 400
 _PENALTY = 0.02
 
@@ -98,49 +104,84 @@ class SentenceModel:
         return min(1.0, max(0.0, 1 - clean)), found
 
 
-def _fit(labels: list[int], found: list[bytes], words: list[bytes]) -> SentenceModel:
-    """Gradient ascent (Adam) on the noisy-or likelihood of the document labels. ``found`` has a
-    document's word parts as 32-bit numbers, each sentence ended by -1."""
-    toxic = np.array(labels, float)
-    parts = np.frombuffer(b"".join(found), np.int32)
-    ends = np.flatnonzero(parts < 0)
-    lengths = np.diff(ends, prepend=-1) - 1
-    starts = np.cumsum(lengths) - lengths
-    of_document = np.searchsorted(np.cumsum([len(f) // 4 for f in found]), ends, "right")
-    word = parts[parts >= 0]
-    rate = toxic.mean() if len(toxic) else 0.0
-    # The last two values are the bias and the leak, as log-odds.
-    theta = np.zeros(len(words) + 2)
+class _Block:
+    """Some documents of the sample: their labels, and the word parts of each sentence."""
+
+    def __init__(self, labels: list[int], found: list[bytes]):
+        parts = np.frombuffer(b"".join(found), np.int32)
+        ends = np.flatnonzero(parts < 0)
+        self.toxic = np.array(labels, float)
+        self.lengths = np.diff(ends, prepend=-1) - 1
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.of_document = np.searchsorted(np.cumsum([len(f) // 4 for f in found]), ends, "right")
+        self.word = parts[parts >= 0]
+
+    def slope(self, theta: np.ndarray) -> np.ndarray:
+        """The gradient of the noisy-or log-likelihood of this block's labels."""
+        p = np.empty(0)
+        if len(self.starts):
+            p = 1 / (1 + np.exp(-np.clip(theta[-2] + np.add.reduceat(theta[self.word], self.starts), -30, 30)))
+        leak = 1 / (1 + np.exp(-theta[-1]))
+        clean = np.exp(np.bincount(self.of_document, np.log1p(-np.minimum(p, 1 - 1e-9)), len(self.toxic))) * (1 - leak)
+        # d log-likelihood / d log(1 - p), the same for every part of a document.
+        pull = np.where(self.toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
+        at_sentence = pull[self.of_document] * p
+        words = np.bincount(self.word, np.repeat(at_sentence, self.lengths), len(theta) - 2)
+        return np.append(words, [at_sentence.sum(), (pull * leak).sum()])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], most_parts: int) -> list[_Block]:
+    """Pack documents (label, word parts as 32-bit numbers, each sentence ended by -1) into
+    blocks. Documents beyond ``most_parts`` word parts in all are left out of the sample."""
+    blocks, labels, found, size, total = [], [], [], 0, 0
+    for label, parts in columns(batches, "_toxic", "s"):
+        total += len(parts) // 4
+        if total > most_parts and (blocks or labels):
+            break
+        labels.append(label)
+        found.append(parts)
+        size += len(parts)
+        if size >= _BLOCK_BYTES:
+            blocks.append(_Block(labels, found))
+            labels, found, size = [], [], 0
+    return [*blocks, _Block(labels, found)] if labels else blocks
+
+
+def _fit(blocks: list[_Block], words: int) -> np.ndarray:
+    """Gradient ascent (Adam) on the likelihood of the document labels. Returns the weights of
+    the word parts, then the bias and the leak, both as log-odds."""
+    theta = np.zeros(words + 2)
     theta[-2], theta[-1] = -2.0, -4.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
-    if not 0 < rate < 1 or not len(word):
-        return SentenceModel({}, 0.0, float(rate))
+    documents = sum(len(b.toxic) for b in blocks)
     for step in range(1, _STEPS + 1):
-        logit = theta[-2] + np.add.reduceat(theta[word], starts)
-        p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-        leak = 1 / (1 + np.exp(-theta[-1]))
-        clean = np.exp(np.bincount(of_document, np.log1p(-np.minimum(p, 1 - 1e-9)), len(toxic))) * (1 - leak)
-        # d log-likelihood / d log(1 - p), the same for every part of a document.
-        pull = np.where(toxic == 1, clean / np.maximum(1 - clean, 1e-9), -1.0)
-        at_sentence = pull[of_document] * p
-        slope = np.append(np.bincount(word, np.repeat(at_sentence, lengths), len(words)), [at_sentence.sum(), (pull * leak).sum()])
-        slope[:-2] -= _PENALTY * len(toxic) ** 0.5 * theta[:-2]
-        slope /= len(toxic)
+        slope = sum(b.slope(theta) for b in blocks)
+        slope[:-2] -= _PENALTY * documents**0.5 * theta[:-2]
+        slope /= documents
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
         theta += 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = {w: float(v) for w, v in zip(words, theta)}
-    return SentenceModel(weights, float(theta[-2]), float(1 / (1 + np.exp(-theta[-1]))))
+    return theta
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, vocabulary: int = VOCABULARY) -> SentenceModel:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    most: int = TRAINING_DOCUMENTS,
+    vocabulary: int = VOCABULARY,
+    most_parts: int = TRAINING_PARTS,
+) -> SentenceModel:
     """Fit a sentence model from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
-    At most ``most`` labelled documents are used, picked by a hash of their id. A document
-    with several labels is toxic if one of them says so. Null or other labels are ignored, and so
-    are labels of unknown documents. Without labels of both kinds every text gets their rate.
-    The ``vocabulary`` words and word beginnings weighed are those whose presence differs most
-    between the two labels.
+    The sample holds at most ``most`` labelled documents, picked by a hash of their id, and at
+    most ``most_parts`` of their word parts, so that its size is bounded however long the texts
+    are. A document with several labels is toxic if one of them says so. Null or other labels are
+    ignored, and so are labels of unknown documents. Without labels of both kinds every text gets
+    their rate. The ``vocabulary`` words and word beginnings weighed are those whose presence
+    differs most between the two labels.
+
+    The sample is stored once in the shared folder. The fit runs in one task, which packs the
+    sample into blocks; the driver only receives the weights.
     """
     small_batches(docs.sparkSession)
     marks = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -148,6 +189,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, vo
     # Bounded by ``most`` rows of two numbers.
     chosen = F.broadcast(marks.orderBy(F.xxhash64("_id"), "_id").limit(most))
     sample = docs.join(chosen, docs["doc_id"] == chosen["_id"]).select("_toxic", as_bytes("text").alias("_text"))
+    sample = stored(sample, "toxicity-sample")
 
     @pandas_udf("array<binary>")
     def distinct_words(texts: pd.Series) -> pd.Series:
@@ -157,6 +199,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, vo
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
         return SentenceModel({}, 0.0, 1.0 if bad else 0.0)
+    rate = bad / (bad + good)
+
     @pandas_udf("array<binary>")
     def parts(words: pd.Series) -> pd.Series:
         return words.map(word_parts)
@@ -164,10 +208,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, vo
     words = sample.select("_toxic", F.explode(distinct_words("_text")).alias("word"))
     counts = words.groupBy("word").agg(F.sum("_toxic").alias("t"), F.count(F.lit(1)).alias("n"))
     counts = counts.select(F.explode(parts("word")).alias("part"), "t", "n").groupBy("part").agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
-    rate = bad / (bad + good)
     telling = (F.col("t") - F.col("n") * rate) / F.sqrt(F.col("n") * (rate * (1 - rate)) + 1.0)
     best = counts.where(F.col("n") >= 3).orderBy(F.abs(telling).desc(), "part").limit(vocabulary)
     known = [bytes(r["part"]) for r in best.select("part").collect()]
+    if not known:
+        return SentenceModel({}, 0.0, rate)
     index = {w: i for i, w in enumerate(known)}
 
     @pandas_udf("binary")
@@ -179,9 +224,14 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, vo
 
         return texts.map(of)
 
-    rows = sample.select("_toxic", known_parts("_text").alias("s"), F.xxhash64("_text").alias("h")).orderBy("h", "_toxic")
-    rows = rows.select("_toxic", "s").collect()
-    return _fit([r[0] for r in rows], [bytes(r[1]) for r in rows], known)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if blocks := _blocks(batches, most_parts):
+            yield pa.RecordBatch.from_arrays([pa.array([_fit(blocks, len(known))])], ["theta"])
+
+    rows = sample.select("_toxic", known_parts("_text").alias("s"), F.xxhash64("_text").alias("h"))
+    rows = rows.repartition(1).sortWithinPartitions("h", "_toxic").select("_toxic", "s")
+    theta = rows.mapInArrow(fit, "theta array<double>").first()[0]
+    return SentenceModel(dict(zip(known, theta)), theta[-2], 1 / (1 + math.exp(-theta[-1])))
 
 
 def _scored(model: SentenceModel, text: Column) -> Column:
@@ -202,12 +252,12 @@ def score_toxicity(docs: DataFrame, model: SentenceModel) -> DataFrame:
     small_batches(docs.sparkSession)
     own = without(docs, *ADDED)
     # The text is scored once; both fields come from that one struct.
-    scored = own.withColumn("_scored", _scored(model, F.col("text")))
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row"), _scored(model, F.col("text")).alias("found"))
     return scored.select(
-        *[F.col(f"`{c}`") for c in own.columns],
-        F.col("_scored.score").alias("score"),
-        (F.col("_scored.score") >= 0.5).cast("int").alias("predicted"),
-        F.col("_scored.sentences").alias("toxic_sentences"),
+        "row.*",
+        F.col("found.score").alias("score"),
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+        F.col("found.sentences").alias("toxic_sentences"),
     )
 
 
