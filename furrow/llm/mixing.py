@@ -25,6 +25,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 # A source's keys are cut into 2 to this power ranges for the first level of prefix sums.
 RANGE_BITS = 14
+# Copies of each source's cut, over which its documents are spread.
+COPIES = 64
 ADDED = ("size", "source_size", "target", "taken")
 
 
@@ -108,14 +110,14 @@ def mix_sources(
         .when(F.col("_key") == F.col("_cut"), F.round(F.col("size") * F.col("_share")).cast("long"))
         .otherwise(F.lit(0))
     )
-    measured = own.withColumns({"_key": key, "size": word_count(F.col("text"))})
-    joined = measured.join(cuts, measured["source"].eqNullSafe(cuts["_source"]), "left")
-    return joined.select(
-        *[measured[f"`{c}`"] for c in own.columns],
-        "size",
-        "source_size",
-        "target",
-        (F.col("size") * F.col("_passes") + last).alias("taken"),
+    row = F.struct(*[F.col(f"`{c}`") for c in own.columns]).alias("row")
+    # A source's one cut row is copied, so that a large source is joined by several tasks.
+    measured = docs.select(row, F.col("source").alias("_source"), key.alias("_key"), word_count(F.col("text")).alias("size"))
+    measured = measured.withColumn("_copy", F.pmod("_key", F.lit(COPIES)))
+    cuts = cuts.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))))
+    same = measured["_source"].eqNullSafe(cuts["_source"]) & (measured["_copy"] == cuts["_copy"])
+    return measured.join(cuts, same, "left").select(
+        "row.*", "size", "source_size", "target", (F.col("size") * F.col("_passes") + last).alias("taken")
     )
 
 

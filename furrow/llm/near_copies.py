@@ -2,7 +2,8 @@
 
 Two sets that are similar enough share a word run among their first few in any common order.
 The order puts rare runs first, so a common passage brings nobody together. For long texts
-the order covers a fixed share of all runs, chosen by hash, which is enough for the first few.
+the order covers a fixed share of all runs, chosen by hash, which is enough for the first few;
+a text with too few runs in that share uses all of them as well, so that no link is lost.
 Documents with equal sets count once, and those with equal sizes, sketches and runs in the
 order form one group that is matched as a whole. First each group is compared with the best placed one it
 meets; what that links needs no further comparison. Then all group pairs across components
@@ -34,8 +35,8 @@ _SKETCH = 8
 
 def _share(size: int, percent: int) -> float:
     """The share of runs that the order needs for sets of at least this size: the most that may
-    differ, four standard deviations, and a margin for runs that are not rare. A link is missed
-    only if all its runs in that share differ, whose chance is below one in 10^9."""
+    differ, four standard deviations, and a margin for runs that are not rare. Hardly any set
+    has fewer runs in that share than may differ; one that has also uses the order of all runs."""
     differ = 1 - percent / 100
     return min(1.0, (differ + 4 * (differ / size) ** 0.5) / 0.85) if size else 1.0
 
@@ -55,7 +56,11 @@ def _profiles(words: int, percent: int):
             sketch = np.packbits(bits.astype(np.uint8)).view(np.int64)
             own = {int(np.searchsorted(_TIERS, s, "right")) - 1 for s in (size, -(-percent * size // 100))}
             # Low hashes come first in the sorted set.
-            tiers = [{"tier": t, "runs": runs[: np.searchsorted(runs, limits[t], "right")].view(np.int64)} for t in sorted(own)]
+            covered = {t: runs[: np.searchsorted(runs, limits[t], "right")].view(np.int64) for t in own}
+            # More runs than may differ are sure to hold a common one; with fewer, all runs count.
+            if size and min(map(len, covered.values())) <= size - -(-percent * size // 100):
+                covered[0] = runs.view(np.int64)
+            tiers = [{"tier": t, "runs": covered[t]} for t in sorted(covered)]
             rows.append((size, set_hash(runs), sketch, tiers if size else []))
         return pd.DataFrame(rows, columns=["n", "node", "sketch", "tiers"])
 
