@@ -37,6 +37,8 @@ BESIDE = frozenset(
 )
 # Of these, the names that say nothing within an article.
 OWN = frozenset("banner copyright disclaimer footer header masthead notice notification search widget".split())
+# Of these, the names of readers' comments, which are never the article, however long they are.
+READERS = frozenset("comment comments disqus".split())
 # Before a name, these tell how a page is laid out, as in has-sidebar.
 STATES = frozenset("has with no without".split())
 # Elements that hold no article, however little else a page has.
@@ -82,13 +84,18 @@ _UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，？！،।]")
 
 
+# How sure it is that an element stands beside the article: part of a name says so, its tag or a
+# whole name does, or it holds readers' comments.
+MAYBE, SURELY, COMMENTS = 1, 2, 3
+
+
 @dataclass
 class _Element:
     parent: int
     tag: str
     path: int
     silent: bool
-    beside: bool
+    beside: int
     weight: float
     article: bool
     linked: bool
@@ -101,23 +108,28 @@ class _Node:
     text: str
 
 
-def _beside(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element declares itself no part of the article. The header of an article
-    holds its headline, so there the word header says nothing."""
+def _beside(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element declares itself no part of the article, 0 if it does not. The header of an
+    article holds its headline, so there the word header says nothing. Within an article a name
+    such as market-share is doubtful, since one of its words is no such name."""
     if tag in APART or (tag == "header" and not in_article):
-        return True
+        return SURELY
     if tag in PAGE or tag in ARTICLE or not attributes:
-        return False
-    names = set()
+        return 0
+    known, found = BESIDE - OWN if in_article else BESIDE, 0
     for name in " ".join(map("".join, _NAMES.findall(attributes))).split():
         words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
-        names.update(w for w, before in zip(words, ["", *words]) if before not in STATES)
-    return bool(names & (BESIDE - OWN if in_article else BESIDE)) or bool(_UNSEEN.search(attributes))
+        named = {w for w, before in zip(words, ["", *words]) if before not in STATES}
+        if named & READERS:
+            return COMMENTS
+        if named & known:
+            found = max(found, SURELY if not in_article or named <= BESIDE | {""} else MAYBE)
+    return SURELY if _UNSEEN.search(attributes) else found
 
 
 def parsed(page: str) -> tuple[list[_Element], list[_Node]]:
     """The elements of a page, parents first, and its text nodes in order, each with the block it stands in."""
-    elements = [_Element(0, "", 0, False, False, 1.0, False, False)]
+    elements = [_Element(0, "", 0, False, 0, 1.0, False, False)]
     stack = [0]
     paths: dict[tuple[int, str], int] = {}
     nodes: list[_Node] = []
@@ -156,7 +168,7 @@ def parsed(page: str) -> tuple[list[_Element], list[_Node]]:
             continue
         top = elements[stack[-1]]
         beside = _beside(tag, rest, top.article)
-        weight = ASIDE if beside else top.weight
+        weight = ASIDE if beside > MAYBE else top.weight
         if tag in ARTICLE and not top.article:
             weight *= DECLARED
         path = top.path if tag in INLINE else paths.setdefault((top.path, tag), len(paths) + 1)
@@ -198,17 +210,31 @@ def _kept(elements: list[_Element], nodes: list[_Node]) -> list[bool]:
     none = [False] * len(elements)
     filled = [(n.element, t) for n in nodes if not elements[n.element].silent and (t := n.text.strip())]
     running = _running([(elements[at], text) for at, text in filled])
-    mass, prose = [0.0] * len(elements), [0.0] * len(elements)
+    # An element around the whole article is not its comments, whatever its name says.
+    articles = _summed(elements, [float(e.tag in ARTICLE) for e in elements])
+    readers = list(none)
+    for i, e in enumerate(elements):
+        readers[i] = readers[e.parent] or e.beside == COMMENTS and not articles[i]
+    mass, prose, size = ([0.0] * len(elements) for _ in range(3))
     for (at, text), runs in zip(filled, running):
-        if runs and not elements[at].linked:
+        size[at] += len(text)
+        if runs and not elements[at].linked and not readers[at]:
             mass[at] += len(text) * elements[at].weight
             prose[at] += len(text)
     most = _summed(elements, mass)[0] / 2
     if not most:
-        return none
+        # Without running text, what the page declares as its article is all there is.
+        kept = list(none)
+        for i, e in enumerate(elements):
+            dropped = readers[i] or e.silent or e.beside or e.tag in NEVER
+            kept[i] = not dropped and (kept[e.parent] or e.tag in ARTICLE)
+        return kept
+    _summed(elements, size)
+    holds = _summed(elements, list(prose))
     gone = list(none)
     for i, e in enumerate(elements):
-        gone[i] = gone[e.parent] or e.silent or e.tag in NEVER or e.beside and mass[i] <= most
+        named = e.beside >= SURELY and mass[i] <= most or e.beside == MAYBE and holds[i] <= size[i] / 2
+        gone[i] = gone[e.parent] or e.silent or readers[i] or e.tag in NEVER or named
     chars, linked, links = ([0.0] * len(elements) for _ in range(3))
     for at, text in filled:
         if not gone[at]:

@@ -278,11 +278,41 @@ def test_page_text_keeps_tables_lists_and_code(around):
     assert lines[-1] == " ".join(f"x{i} = {i}" for i in range(30)) and len(lines) == 10 + 40 + 60 + 1
 
 
+def test_page_text_never_takes_comments_for_the_article():
+    comments = "".join(f"<p>{prose(i, 80)}, I think. So there, thanks.</p>" for i in range(20))
+    story = "<p>Sow early, if the soil is dry. Reap late.</p><p>Then, rest.</p>"
+    want = "Sow early, if the soil is dry. Reap late.\nThen, rest."
+    for page in (
+        f'<article>{story}</article><div class="comments">{comments}</div>',
+        f'<article>{story}<section id="comment-list">{comments}</section></article>',
+        f'<div>{story}</div><div id="disqus_thread">{comments}</div>',
+        f'<div class="open-comments"><article>{story}</article></div>',
+    ):
+        assert page_text.main_text(page) == want
+
+
+def test_page_text_keeps_paragraphs_with_telling_names():
+    names = ("market-share", "login-help", "related-work")
+    story = STORY + "".join(f'<p class="{n}">Here, {n} is part of the story, as it were.</p>' for n in names)
+    lines = page_text.main_text(f'<article>{story}<div class="social-share"><p>Share, now.</p></div></article>').split("\n")
+    assert lines[10:] == [f"Here, {n} is part of the story, as it were." for n in names]
+    assert page_text.main_text("<nav><a>Home</a></nav><article><p><a href=/x>Read the report</a></p></article>") == "Read the report"
+
+
 def test_pipeline_stages_are_in_order():
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["toxicity", "line_dedup", "near_copies", "decontamination", "source_mixing"]
 
 
+def test_near_copies_meet_when_the_order_covers_too_little(spark, monkeypatch):
+    # With hardly any runs in the order of long texts, links rest on the order of all runs.
+    monkeypatch.setattr(near_copies, "_share", lambda size, percent: 0.001 if size else 1.0)
+    texts = [prose(1, 300), prose(1, 300) + " end", prose(2, 300), prose(3, 90), prose(3, 88), prose(7, 1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_classes(docs).collect()}
+    assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 5}
+
+
 def test_one_of_each_near_copy_stays(odd):
     got = near_copies.keep_one_of_each(odd)
     assert got.columns == odd.columns
