@@ -99,7 +99,7 @@ def frequent_terms(counts: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Dat
         rows = counts.where(F.col("level") == level)
         if parents is not None:
             parent = F.substring("term", 1, FIRST_PREFIX << (level - 1))
-            rows = rows.withColumn("parent", parent).join(parents, ["lang", "parent"], "left_semi")
+            rows = rows.withColumn("parent", parent).join(parents.hint("shuffle_hash"), ["lang", "parent"], "left_semi")
         enough = rows.groupBy("lang", "term", "whole").agg(F.sum("documents").alias("n")).where(F.col("n") >= min_documents)
         enough = stored(enough.select("lang", "term", "whole"), "frequent-beginnings")
         terms = enough.where("whole").select("lang", "term")
@@ -190,7 +190,8 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     named = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]
     found = stored(count_beginnings(docs.select(as_bytes("text").alias("text"), *named)), "term-beginnings")
     kept = frequent_terms(found.where("level >= 0"), min_documents)
-    counts = found.where("whole AND level >= 0").join(kept, ["lang", "term"], "left_semi")
+    # Kept terms are distinct, so each task can hold its part of them and needs no sort of the counts.
+    counts = found.where("whole AND level >= 0").join(kept.hint("shuffle_hash"), ["lang", "term"], "left_semi")
     counts = stored(counts.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("n")), "term-counts")
 
     # One row per language and source.
