@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.plans import dashboard as db
+from furrow.plans import incidents as inc
+from furrow.plans import outcomes as oc
 from furrow.plans import quality as qc
 from furrow.plans import readings as rd
 from furrow.plans import survey as sv
@@ -76,6 +78,16 @@ class WarehouseInputs:
     def fact_yield(self) -> DataFrame:
         return sv.build_fact_yield(self.clean_survey, self.regions, loaded_at=self.loaded_at)
 
+    @cached_property
+    def yields_unnumbered(self) -> DataFrame:
+        """build_fact_yield without ids, for jobs that never show yield_id."""
+        return sv.build_fact_yield(self.clean_survey, self.regions, loaded_at=self.loaded_at, with_ids=False)
+
+    @cached_property
+    def slots_unnumbered(self) -> DataFrame:
+        """Forecast slots without ids, for jobs that never show weather_id."""
+        return wx.forecast_slots(self.src.weather_responses, self.regions, loaded_at=self.loaded_at, with_ids=False)
+
     @cached_property
     def weather_slots(self) -> DataFrame:
         return wx.forecast_slots(self.src.weather_responses, self.regions, loaded_at=self.loaded_at)
@@ -100,6 +112,10 @@ class WarehouseInputs:
     def yield_analysis(self) -> DataFrame:
         return vw.yield_analysis(self.fact_yield, self.dim_farms, self.dim_crops, self.regions)
 
+    @cached_property
+    def yield_analysis_unnumbered(self) -> DataFrame:
+        return vw.yield_analysis(self.yields_unnumbered, self.dim_farms, self.dim_crops, self.regions)
+
     def message_load(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         classified = msg.classify(msg.distinct_messages(self.src.reading_messages))
         return msg.split_deliveries(classified)
@@ -181,6 +197,20 @@ def run_recent_readings_top10(spark: SparkSession, source_dir: str) -> DataFrame
     return vw.newest(WarehouseInputs(spark, source_dir).readings, 10, position="position")
 
 
+def run_anomaly_incidents(spark: SparkSession, source_dir: str) -> DataFrame:
+    return inc.anomaly_incidents(WarehouseInputs(spark, source_dir).readings_unnumbered)
+
+
+def run_forecast_skill_by_lead(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = WarehouseInputs(spark, source_dir)
+    return oc.forecast_skill_by_lead(w.slots_unnumbered, w.readings_unnumbered)
+
+
+def run_yield_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = WarehouseInputs(spark, source_dir)
+    return oc.yield_drivers(w.fact_yield, w.readings_unnumbered)
+
+
 # Survey, samples and dimensions ---------------------------------------------------------
 
 
@@ -311,7 +341,7 @@ def run_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         "dim_farms": w.dim_farms,
         "dim_crops": w.dim_crops,
         "fact_sensor_readings": w.readings_unnumbered,
-        "fact_yield": w.fact_yield,
+        "fact_yield": w.yields_unnumbered,
     }
     return sv.table_counts(tables)
 
@@ -334,7 +364,7 @@ def run_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_zone_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    return vw.zone_summary(w.readings_unnumbered, w.fact_yield, w.regions)
+    return vw.zone_summary(w.readings_unnumbered, w.yields_unnumbered, w.regions)
 
 
 def run_latest_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -385,15 +415,15 @@ def run_sensor_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_yield_by_crop_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return db.yield_by_crop_region(WarehouseInputs(spark, source_dir).yield_analysis)
+    return db.yield_by_crop_region(WarehouseInputs(spark, source_dir).yield_analysis_unnumbered)
 
 
 def run_yield_by_crop(spark: SparkSession, source_dir: str) -> DataFrame:
-    return db.yield_by_crop(WarehouseInputs(spark, source_dir).yield_analysis)
+    return db.yield_by_crop(WarehouseInputs(spark, source_dir).yield_analysis_unnumbered)
 
 
 def run_yield_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return db.yield_by_region(WarehouseInputs(spark, source_dir).yield_analysis)
+    return db.yield_by_region(WarehouseInputs(spark, source_dir).yield_analysis_unnumbered)
 
 
 def run_moisture_grid(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -411,7 +441,7 @@ def run_zone_sensor_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_region_filtered_zone_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    return db.region_filtered_zone_summary(w.readings_unnumbered, w.fact_yield, w.regions)
+    return db.region_filtered_zone_summary(w.readings_unnumbered, w.yields_unnumbered, w.regions)
 
 
 def run_anomaly_severity_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -107,8 +107,11 @@ def build_dim_crops(clean_samples: DataFrame, regions: DataFrame, loaded_at: Clo
     return conform(shaped, table_schema("dim_crops"))
 
 
-def build_fact_yield(clean_survey: DataFrame, regions: DataFrame, start_id: int = 1, loaded_at: Clock = None) -> DataFrame:
-    """One harvest row per cleaned survey row, yield ids from ``start_id`` in source_row order."""
+def build_fact_yield(
+    clean_survey: DataFrame, regions: DataFrame, start_id: int = 1, loaded_at: Clock = None, with_ids: bool = True
+) -> DataFrame:
+    """One harvest row per cleaned survey row, yield ids from ``start_id`` in source_row order.
+    ``with_ids=False`` leaves them NULL for reports that do not show them."""
     days = F.datediff("harvest_date", "sowing_date")
     shaped = clean_survey.select(
         "source_row", "farm_id", "crop_type", "region", "sowing_date", "harvest_date", "total_days",
@@ -121,7 +124,7 @@ def build_fact_yield(clean_survey: DataFrame, regions: DataFrame, start_id: int
         }
     )
     resolved = resolve_region(shaped, "region", regions)
-    numbered = dense_ids(resolved, ["source_row"], "yield_id", start=start_id)
+    numbered = dense_ids(resolved, ["source_row"], "yield_id", start=start_id) if with_ids else resolved
     return conform(numbered, table_schema("fact_yield"))
 
 

@@ -51,12 +51,15 @@ def forecast_errors(responses: DataFrame) -> DataFrame:
     )
 
 
-def forecast_slots(responses: DataFrame, regions: DataFrame, start_id: int = 1, loaded_at: Clock = None) -> DataFrame:
+def forecast_slots(
+    responses: DataFrame, regions: DataFrame, start_id: int = 1, loaded_at: Clock = None, with_ids: bool = True
+) -> DataFrame:
     """One row per slot of each response that has a list, numbered in (region_id,
     requested_at, response_id, slot position) order; keeps requested_at for later steps.
 
     Ids are reserved per response (one per slot) before the slots are exploded, so the
-    numbering shuffles one row per response, not one per slot.
+    numbering shuffles one row per response, not one per slot. ``with_ids=False`` leaves weather_id
+    NULL for reports that do not show it.
     """
     place = bounded_broadcast(
         regions.select("region_id", "region_name", F.col("latitude").alias("api_lat"), F.col("longitude").alias("api_lon"))
@@ -66,7 +69,10 @@ def forecast_slots(responses: DataFrame, regions: DataFrame, start_id: int = 1,
         "response_id", "region_id", "requested_at", "region_name", "api_lat", "api_lon", "uv_index", "_slots",
         F.size("_slots").cast("long").alias("_n"),
     )
-    numbered = dense_ids(sized, ["region_id", "requested_at", "response_id"], "_first_id", start=start_id, weight="_n")
+    if with_ids:
+        numbered = dense_ids(sized, ["region_id", "requested_at", "response_id"], "_first_id", start=start_id, weight="_n")
+    else:
+        numbered = sized.withColumn("_first_id", F.lit(None).cast("long"))
     slots = numbered.select("*", F.posexplode("_slots").alias("_pos", "_slot"))
     s = F.col("_slot")
     return slots.select(
