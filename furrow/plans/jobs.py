@@ -23,6 +23,7 @@ from furrow.plans import readings as rd
 from furrow.plans import survey as sv
 from furrow.plans import views as vw
 from furrow.plans import weather as wx
+from furrow.plans.nightly import NightlyLoad
 from furrow.plans.sqltext import FIXED_LOAD_TIME
 from furrow.schemas import ENRICHED_READINGS, column_names
 from furrow.session import run_folder
@@ -388,16 +389,19 @@ def run_sensor_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     return vw.sensor_weather(w.readings_unnumbered, w.fact_weather, w.regions)
 
 
-def run_register_views(spark: SparkSession, source_dir: str) -> DataFrame:
+def loaded_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """A new warehouse with all six tables loaded from the raw tables."""
     w = WarehouseInputs(spark, source_dir)
-    views = {
-        "vw_latest_readings": w.latest_readings,
-        "vw_zone_summary": vw.zone_summary(w.readings_unnumbered, w.fact_yield, w.regions),
-        "vw_anomaly_log": vw.anomaly_log_recent(w.anomaly_log),
-        "vw_yield_analysis": w.yield_analysis,
-        "vw_sensor_weather": vw.sensor_weather(w.readings_unnumbered, w.fact_weather, w.regions),
-    }
-    return vw.register_views(spark, views)
+    root = run_folder(spark, "warehouse")
+    wh = Warehouse(spark, root)
+    sv.load_warehouse(wh, w.src.farm_survey, w.src.crop_samples, w.regions, f"{root}/files", w.loaded_at)
+    rd.load_fact_readings(wh, w.src.sensor_readings, w.regions, w.loaded_at)
+    wx.load_fact_weather(wh, w.src.weather_responses, w.regions, w.loaded_at)
+    return wh
+
+
+def run_register_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return vw.register_views(spark, loaded_warehouse(spark, source_dir))
 
 
 def run_kpi_strip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,6 +531,14 @@ def run_readings_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("fact_sensor_readings").select(*column_names(ENRICHED_READINGS))
 
 
+def run_nightly_readings_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load everything that arrived before the last night, then that night's arrivals."""
+    w = WarehouseInputs(spark, source_dir)
+    nightly = NightlyLoad(Warehouse(spark, run_folder(spark, "warehouse")), w.regions, w.loaded_at)
+    nightly.run(w.src.sensor_readings, until=dt.datetime(2024, 5, 29, tzinfo=dt.timezone.utc))
+    return nightly.run(w.src.sensor_readings)
+
+
 def run_json_load_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
     loaded, _, _ = w.message_load()

@@ -92,42 +92,44 @@ def in_dimension(readings: DataFrame, regions: DataFrame) -> DataFrame:
     return attach_region_name(readings, regions)
 
 
-def daily_farm_means(readings: DataFrame) -> DataFrame:
-    """Per farm and UTC day of reading_ts: counts, exact means, anomalies and ET0 total.
+# Measures averaged per farm and day: (output name, reading column).
+DAILY_MEASURES = (("moisture", "soil_moisture_pct"), ("temp", "temperature_C"), ("humidity", "humidity_pct"), ("ndvi", "NDVI_index"))
+
+
+def farm_day_totals(readings: DataFrame) -> DataFrame:
+    """Counts and exact sums per farm and UTC day of reading_ts. Totals of two sets of readings,
+    added per key, are the totals of their union.
 
     Grouping keys (farm, day) spread a hot farm over its days, and the aggregate is combined
     on the map side before the shuffle.
     """
-    day = F.to_date("reading_ts").alias("reading_date")
-    agg = (
-        readings.where(F.col("farm_id").isNotNull())
-        .groupBy("farm_id", day)
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            *[
-                x
-                for name, src in (
-                    ("moisture", "soil_moisture_pct"),
-                    ("temp", "temperature_C"),
-                    ("humidity", "humidity_pct"),
-                    ("ndvi", "NDVI_index"),
-                )
-                for x in (exact_sum(src).alias(f"_s_{name}"), exact_count(src).alias(f"_n_{name}"))
-            ],
-            F.sum("anomaly_flag").alias("anomalies"),
-            exact_sum("ET0_computed").alias("_et0"),
-        )
+    sums = {f"_s_{n}": exact_sum(c) for n, c in DAILY_MEASURES} | {f"_n_{n}": exact_count(c) for n, c in DAILY_MEASURES}
+    return readings.where(F.col("farm_id").isNotNull()).groupBy("farm_id", F.to_date("reading_ts").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        *[v.alias(k) for k, v in sums.items()],
+        F.sum("anomaly_flag").cast("long").alias("anomalies"),
+        exact_sum("ET0_computed").alias("_et0"),
     )
-    return agg.select(
+
+
+def farm_day_means(totals: DataFrame, *more: str) -> DataFrame:
+    """Means and totals per farm and day from ``farm_day_totals``, with ``more`` columns after the keys."""
+    return totals.select(
         "farm_id",
         "reading_date",
+        *more,
         "readings",
-        *[ratio(F.col(f"_s_{n}"), F.col(f"_n_{n}")).alias(f"avg_{n}") for n in ("moisture", "temp", "humidity", "ndvi")],
-        F.col("anomalies").cast("long").alias("anomalies"),
+        *[ratio(F.col(f"_s_{n}"), F.col(f"_n_{n}")).alias(f"avg_{n}") for n, _ in DAILY_MEASURES],
+        "anomalies",
         F.col("_et0").cast("double").alias("et0_total"),
     )
 
 
+def daily_farm_means(readings: DataFrame) -> DataFrame:
+    """Per farm and UTC day of reading_ts: counts, exact means, anomalies and ET0 total."""
+    return farm_day_means(farm_day_totals(readings))
+
+
 def irrigation_deficit(readings: DataFrame, days: int = 7) -> DataFrame:
     """Per farm and UTC day: ET0 total, rainfall total, their difference (water the crop
     used beyond what fell; negative when rain exceeded it) and the running difference over

@@ -9,6 +9,7 @@ from furrow.functions.flags import DEFAULT_SEVERITY, SeverityRule, severity
 from furrow.functions.numeric import EXACT_SCALE, exact_count, exact_sum, rounded_ratio
 from furrow.operators.latest import latest_rows
 from furrow.operators.lookup import attach_region_name, region_names
+from furrow.schemas import ENRICHED_READINGS, column_names
 
 ANOMALY_LOG_COLUMNS = (
     "reading_id", "reading_ts", "region_name", "crop_type", "sensor_id", "farm_id",
@@ -173,17 +174,76 @@ def sensor_weather(readings: DataFrame, weather: DataFrame, regions: DataFrame)
 VIEW_NAMES = ("vw_latest_readings", "vw_zone_summary", "vw_anomaly_log", "vw_yield_analysis", "vw_sensor_weather")
 
 
-def register_views(spark: SparkSession, views: dict[str, DataFrame]) -> DataFrame:
-    """Register or replace the named views; one row per view with its row count."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    counts = [spark.table(name).select(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("rows")) for name in views]
+def register_views(spark: SparkSession, warehouse) -> DataFrame:
+    """Register or replace the five views over the current tables of a warehouse; one row per view
+    with its row count.
+
+    A view is stored as SQL text that finds the tables' files each time it is read. So it
+    shows rows that were appended after its registration, also by another session.
+    """
+    for name, sql in live_view_sql(warehouse).items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    counts = [spark.table(name).select(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("rows")) for name in VIEW_NAMES]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
 
 
+def _rounded_sql(total: str, count: str, places: int) -> str:
+    """An exact sum over a count, rounded half away from zero without an intermediate rounding."""
+    units = f"(CAST(abs({total}) AS DECIMAL(31,12)) * {2 * 10**places} + {count}) DIV (2 * {count})"
+    return f"CASE WHEN {count} > 0 THEN sign({total}) * ({units}) / {10**places}D END"
+
+
+def live_view_sql(warehouse, rule: SeverityRule = DEFAULT_SEVERITY) -> dict[str, str]:
+    """The five views as Spark SQL over the live tables of a warehouse, by the same rules as the
+    functions of this module."""
+    readings, regions, farms, yields, crops, weather = (
+        f"({warehouse.live_sql(t)})" for t in ("fact_sensor_readings", "dim_regions", "dim_farms", "fact_yield", "dim_crops", "fact_weather_api")
+    )
+    own = ", ".join(f"r.{c}" for c in column_names(ENRICHED_READINGS))
+    latest = f"""WITH newest AS (SELECT farm_id, max(reading_ts) AS reading_ts FROM {readings} WHERE farm_id IS NOT NULL GROUP BY farm_id)
+SELECT {own}, f.irrigation_type, f.fertilizer_type FROM {readings} r JOIN newest USING (farm_id, reading_ts)
+JOIN {regions} g ON r.region_id = g.region_id JOIN {farms} f ON r.farm_id = f.farm_id"""
+
+    exact = lambda c: f"CAST(nullif({c}, double('NaN')) AS DECIMAL(28,12))"
+    partials = ", ".join(f"sum({exact('r.' + c)}) AS s_{out}, count({exact('r.' + c)}) AS n_{out}" for out, c, _ in ZONE_MEASURES)
+    times = "coalesce(h.harvests, 1)"
+    scaled = ", ".join(f"sum(CAST(s_{out} AS DECIMAL(38,12)) * {times}) AS s_{out}, sum(n_{out} * {times}) AS n_{out}" for out, _, _ in ZONE_MEASURES)
+    means = ", ".join(f"{_rounded_sql(f's_{out}', f'n_{out}', p)} AS {out}" for out, _, p in ZONE_MEASURES)
+    zone = f"""WITH per_farm AS (
+  SELECT g.region_name, r.farm_id, count(*) AS readings, sum(r.anomaly_flag) AS anomalies, {partials}
+  FROM {readings} r JOIN {regions} g ON r.region_id = g.region_id GROUP BY g.region_name, r.farm_id
+), per_harvest AS (
+  SELECT farm_id, count(*) AS harvests, sum({exact('yield_kg_per_ha')}) AS s_yield, count({exact('yield_kg_per_ha')}) AS n_yield
+  FROM {yields} WHERE farm_id IS NOT NULL GROUP BY farm_id
+), regional AS (
+  SELECT region_name, count(p.farm_id) AS active_farms, sum(anomalies * {times}) AS anomaly_count, {scaled},
+    sum(CAST(s_yield AS DECIMAL(38,12)) * readings) AS s_yield, sum(coalesce(n_yield, 0) * readings) AS n_yield
+  FROM per_farm p LEFT JOIN per_harvest h ON p.farm_id = h.farm_id GROUP BY region_name
+)
+SELECT region_name, active_farms, {means}, anomaly_count, {_rounded_sql('s_yield', 'n_yield', 1)} AS avg_yield FROM regional"""
+
+    grade = f"""CASE WHEN soil_moisture_pct < {rule.critical_moisture} OR temperature_C > {rule.critical_temp} THEN 'Critical'
+  WHEN soil_moisture_pct < {rule.warning_moisture} OR temperature_C > {rule.warning_temp} THEN 'Warning' ELSE 'Normal' END AS severity"""
+    logged = ", ".join({"region_name": "g.region_name", "severity": grade}.get(c, c) for c in ANOMALY_LOG_COLUMNS)
+    anomalies = f"""SELECT {logged}, source_id FROM {readings} r JOIN {regions} g ON r.region_id = g.region_id
+WHERE anomaly_flag = 1 ORDER BY reading_ts DESC NULLS LAST, reading_id DESC NULLS LAST LIMIT 500"""
+
+    analysis = f"""SELECT y.yield_id, y.farm_id, g.region_name, y.crop_type, y.sowing_date, y.harvest_date, y.total_days, y.yield_kg_per_ha,
+  y.NDVI_index, f.irrigation_type, f.fertilizer_type, c.N_avg AS ideal_N, c.P_avg AS ideal_P, c.K_avg AS ideal_K, c.ideal_ph_min, c.ideal_ph_max
+FROM {yields} y JOIN {regions} g ON y.region_id = g.region_id JOIN {farms} f ON y.farm_id = f.farm_id
+LEFT JOIN {crops} c ON y.crop_type = c.crop_type AND y.region_id = c.region_id"""
+
+    paired = f"""SELECT r.source_id, w.weather_id, r.reading_ts, g.region_name, r.crop_type, r.temperature_C AS sensor_temp,
+  w.temperature_C AS api_temp, r.humidity_pct AS sensor_humidity, w.humidity_pct AS api_humidity, r.rainfall_mm AS sensor_rainfall,
+  w.rainfall_mm AS api_rainfall_hourly, w.wind_speed_ms
+FROM {readings} r JOIN {regions} g ON r.region_id = g.region_id
+LEFT JOIN {weather} w ON r.region_id = w.region_id AND r.reading_date = w.fetch_date"""
+    return dict(zip(VIEW_NAMES, (latest, zone, anomalies, analysis, paired)))
+
+
 def _zone_summary_sql(where: str = "") -> str:
     from furrow.plans import sqltext as q
     from furrow.plans.readings import ENRICHED_CTE

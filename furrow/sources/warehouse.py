@@ -59,9 +59,37 @@ class Warehouse:
             return
         version = self._new_version(name)
         empty = self.spark.createDataFrame([], table_schema(name))
-        self._writer(name, empty).mode("append").parquet(f"{self.location(name)}/{version}")
+        target = f"{self.location(name)}/{version}"
+        if name in PARTITIONS:
+            # A file without rows, so that SQL users can read the table's schema before its first load.
+            day = PARTITIONS[name][0]
+            empty.drop(day).write.parquet(f"{target}/{day}=__HIVE_DEFAULT_PARTITION__")
+        else:
+            empty.write.parquet(target)
         self._publish(name, version)
 
+    def live_sql(self, name: str) -> str:
+        """A SELECT over the table that finds its current version, files and kept days whenever
+        it runs. A view defined with it shows rows that any session appended in the meantime."""
+        root = self.location(name)
+        self.create_if_absent(name)
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in table_schema(name))
+        current = f"_metadata.file_path LIKE concat('%/{name}/', (SELECT max(version) FROM json.`{root}/_versions`), '/%')"
+        if name not in PARTITIONS:
+            return f"SELECT {columns} FROM parquet.`{root}/data-*` WHERE {current}"
+        if not self._has_retention_marks(name):
+            mark = self.spark.createDataFrame([(None,)], "keep_from date")
+            mark.coalesce(1).write.option("ignoreNullFields", "false").mode("append").json(f"{root}/_retention")
+        keep_from = f"(SELECT CAST(max(keep_from) AS DATE) FROM json.`{root}/_retention`)"
+        kept = f"({keep_from} IS NULL OR CAST({PARTITIONS[name][0]} AS DATE) >= {keep_from})"
+        return f"SELECT {columns} FROM parquet.`{root}/data-*` WHERE {current} AND {kept}"
+
+    def _has_retention_marks(self, name: str) -> bool:
+        try:
+            return not self.spark.read.schema("keep_from date").json(f"{self.location(name)}/_retention").isEmpty()
+        except AnalysisException:
+            return False
+
     def read(self, name: str) -> DataFrame:
         """The current rows; expired days are pruned by partition filter, not by a scan."""
         version = self._current_version(name)
