@@ -38,15 +38,15 @@ def latest_readings(readings: DataFrame, farms: DataFrame, regions: DataFrame) -
     return known.join(practices, "farm_id", "inner").select(*readings.columns, "irrigation_type", "fertilizer_type")
 
 
-def zone_partials(readings: DataFrame, regions: DataFrame) -> DataFrame:
-    """Exact partial sums per (region_name, farm_id) of the readings of known regions.
+def zone_partials(readings: DataFrame, regions: DataFrame, *more_keys: str) -> DataFrame:
+    """Exact partial sums per (region_name, farm_id) and ``more_keys`` of the readings of known regions.
 
     Partials add up: the partials of two sets of readings, summed per key, are the partials
     of their union, which lets a stream keep the zone summary current from per-batch deltas.
     """
     named = attach_region_name(readings, regions)
     sums = [x for _, c, _ in ZONE_MEASURES for x in (exact_sum(c).alias(f"_s_{c}"), exact_count(c).alias(f"_n_{c}"))]
-    return named.groupBy("region_name", "farm_id").agg(
+    return named.groupBy("region_name", "farm_id", *more_keys).agg(
         F.count(F.lit(1)).alias("_rows"), F.sum("anomaly_flag").cast("long").alias("_anomalies"), *sums
     )
 

@@ -6,14 +6,16 @@ partition and then appends one ledger row per delivery; the ledger append is the
 Readers only see attempts named by the ledger, so:
 
 - a micro-batch that fails halfway leaves files nobody reads, and its retry writes anew;
-- messages loaded or quarantined before (a repeated delivery, or a replay after a restart) are
-  skipped, so no row is added twice and no id changes;
-- a delivery may come in parts: later parts load too, as long as all parts so far stay within
-  the delivery's budget of bad records;
-- reading ids continue from the ledger's running total, dense across sessions.
-
-Derived state (newest reading per farm, zone partial sums, 15-minute anomaly windows) is
-kept as append-only deltas per attempt that readers combine, so nothing is rewritten in
+- messages that came before (a repeated delivery, or a replay after a restart) are skipped, so no
+  row is added twice and no id changes;
+- a delivery may come in parts, in any order. When all parts together exceed its budget of bad
+  records, readers leave out every row of it, those of earlier parts too. Their reading ids stay
+  unused, since other readings keep theirs;
+- reading ids continue after the greatest one given out, across sessions.
+
+All messages are kept as they came; the quarantine is the part of them that is not loaded.
+Derived state (newest reading per farm, zone partial sums, 15-minute anomaly windows) is kept as
+append-only deltas per attempt and delivery that readers combine, so nothing is rewritten in
 place and a restart resumes from the query checkpoint plus the ledger.
 """
 
@@ -23,74 +25,103 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from furrow.functions.flags import DEFAULT_SEVERITY, is_critical
+from furrow.operators.ids import dense_ids
 from furrow.operators.latest import latest_rows
 from furrow.operators.lookup import attach_region_name
 from furrow.plans import views as vw
 from furrow.plans.clock import Clock
 from furrow.plans.readings import enrich_messages
-from furrow.schemas import MESSAGE_READINGS, column_names, schema
+from furrow.schemas import MESSAGE_READINGS, column_names, conform, schema
 from furrow.sources import messages as msg
 
 MESSAGE_SCHEMA = "message_id bigint, batch_no bigint, arrived_at timestamp, payload string"
 LEDGER_SCHEMA = (
-    "batch_no bigint, batch_seq bigint, messages bigint, bad bigint, loaded bigint, anomalies bigint, "
-    "first_reading_id bigint, running_rows bigint, status string, newest_reading_ts timestamp, "
-    "epoch_id bigint, attempt string"
+    "batch_no bigint, messages bigint, bad bigint, loaded bigint, anomalies bigint, first_reading_id bigint, "
+    "last_reading_id bigint, epoch_id bigint, attempt string"
 )
 LEDGER_COLUMNS = (
     "batch_no", "batch_seq", "messages", "bad", "loaded", "anomalies", "first_reading_id", "running_rows", "status",
 )
 WINDOW = "15 minutes"
-ALERT_COLUMNS = (*vw.ANOMALY_LOG_COLUMNS, "message_id")
 
 
 @dataclass
 class FeedStore:
-    """The folders of one ingestion: fact, side outputs, state deltas and the ledger."""
+    """The folders of one ingestion: fact, side outputs, state deltas and the ledger.
+
+    ``layout`` names the log of files that were merged (see ``furrow.streaming.compaction``).
+    Another name starts from the files as they were written.
+    """
 
     spark: SparkSession
     root: str
+    layout: str = "layout"
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def _read(self, name: str, ddl: str) -> DataFrame:
+    def stored(self, name: str, ddl: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema(ddl)).parquet(self.path(name))
         except AnalysisException:
             # An output that no delivery has written yet reads as empty.
             return self.spark.createDataFrame([], schema(ddl))
 
+    def attempts(self) -> DataFrame:
+        """The attempts that the ledger has committed."""
+        return self.ledger().select("attempt").distinct()
+
+    def messages(self) -> DataFrame:
+        """All messages of committed attempts, as they came, marked when they are bad."""
+        return self.stored("messages", MESSAGES_DDL + ", attempt string").join(self.attempts(), "attempt", "left_semi").drop("attempt")
+
     def ledger(self) -> DataFrame:
-        return self._read("ledger", LEDGER_SCHEMA)
+        return self.stored("ledger", LEDGER_SCHEMA)
+
+    def rejected(self) -> DataFrame:
+        """The deliveries whose parts together hold too many bad records."""
+        return self.ledger().groupBy("batch_no").agg(F.sum("bad").alias("bad")).where(F.col("bad") > msg.MAX_BAD_RECORDS).select("batch_no")
 
     def committed(self, name: str, ddl: str) -> DataFrame:
-        """Rows of ``name`` written by committed attempts only."""
-        return self.written_by(self.ledger().select("attempt").distinct(), name, ddl)
+        """Rows of ``name`` written by committed attempts, without those of rejected deliveries."""
+        written = self.stored(name, ddl + ", attempt string").join(self.attempts(), "attempt", "left_semi")
+        return written.join(self.rejected(), "batch_no", "left_anti").select(*column_names(ddl))
 
-    def written_by(self, attempts: DataFrame, name: str, ddl: str) -> DataFrame:
-        return self._read(name, ddl + ", attempt string").join(F.broadcast(attempts), "attempt", "left_semi").drop("attempt")
+    def fact(self) -> DataFrame:
+        """The current rows of the fact, with the ``attempt``, ``file`` and ``file_size`` that hold them now."""
+        merged = self.stored(self.layout, LAYOUT_DDL)
+        live = self.attempts().union(merged.select("merged_into")).distinct()
+        rows = self.stored("fact", FACT_DDL + ", attempt string")
+        files = {"file": "file_path", "file_size": "file_size"}
+        if rows.inputFiles():
+            rows = rows.select("*", *[F.col(f"_metadata.{field}").alias(name) for name, field in files.items()])
+        else:
+            rows = rows.selectExpr("*", "'' AS file", "0L AS file_size")
+        rows = rows.join(live, "attempt", "left_semi").join(merged, ["reading_date", "attempt"], "left_anti")
+        return rows.join(self.rejected(), "batch_no", "left_anti")
 
 
 FACT_DDL = MESSAGE_READINGS + ", reading_date date"
-QUARANTINE_DDL = MESSAGE_SCHEMA + ", reason string"
+# For each day, the attempts whose rows were merged into the files of another one.
+LAYOUT_DDL = "reading_date date, attempt string, merged_into string"
+MESSAGES_DDL = MESSAGE_SCHEMA + ", bad boolean"
 ALERT_DDL = (
     "reading_id bigint, reading_ts timestamp, region_name string, crop_type string, sensor_id string, farm_id string, "
     "soil_moisture_pct double, temperature_C double, humidity_pct double, anomaly_moisture bigint, anomaly_temp bigint, "
-    "anomaly_humidity bigint, severity string, message_id bigint"
+    "anomaly_humidity bigint, severity string, message_id bigint, batch_no bigint"
 )
 LATEST_DDL = MESSAGE_READINGS
 ZONE_DDL = (
-    "region_name string, farm_id string, _rows bigint, _anomalies bigint, "
+    "batch_no bigint, region_name string, farm_id string, _rows bigint, _anomalies bigint, "
     + ", ".join(f"_s_{c} decimal(38,12), _n_{c} bigint" for _, c, _ in vw.ZONE_MEASURES)
 )
-WINDOW_DDL = "region_name string, window_start timestamp, window_end timestamp, readings bigint, anomalies bigint, critical bigint"
+WINDOW_DDL = "batch_no bigint, region_name string, window_start timestamp, window_end timestamp, readings bigint, anomalies bigint, critical bigint"
 
 
 class ReadingFeedIngest:
@@ -109,92 +140,59 @@ class ReadingFeedIngest:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         store = self.store
-        ledger = store.ledger()
-        before = ledger.agg(
-            F.coalesce(F.max("running_rows"), F.lit(0)).alias("rows"),
-            F.coalesce(F.max("batch_seq"), F.lit(0)).alias("seq"),
-        ).first()
+        attempt = f"{epoch_id:012d}-{uuid.uuid4().hex[:12]}"
         incoming = msg.distinct_messages(batch)
-        parts = ledger.join(incoming.select("batch_no").distinct(), "batch_no", "left_semi")
-        if not parts.isEmpty():
-            attempts = parts.select("attempt").distinct()
-            seen = store.written_by(attempts, "fact", FACT_DDL).select("message_id").union(
-                store.written_by(attempts, "quarantine", QUARANTINE_DDL).select("message_id")
-            )
-            seen = seen.select(F.col("message_id").alias("seen_id"))
-            incoming = incoming.join(seen, F.col("message_id").eqNullSafe(F.col("seen_id")), "left_anti")
-        incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if incoming.isEmpty():
-                return
-            self._load(incoming, epoch_id, int(before["rows"]), int(before["seq"]))
-        finally:
-            incoming.unpersist()
-
-    def _load(self, incoming: DataFrame, epoch_id: int, rows_before: int, seq_before: int) -> None:
+        # Only deliveries that sent something before can repeat a message.
+        seen = store.messages().join(incoming.select("batch_no").distinct(), "batch_no", "left_semi").select(F.col("message_id").alias("seen_id"))
+        fresh = msg.classify(incoming.join(seen, F.col("message_id").eqNullSafe(F.col("seen_id")), "left_anti"))
+        # Written first and read back: later steps don't depend on what this micro-batch writes.
+        target = f"{store.path('messages')}/attempt={attempt}"
+        fresh.select(*column_names(MESSAGES_DDL)).write.parquet(target)
+        messages = self.spark.read.schema(schema(MESSAGES_DDL)).parquet(target)
+        if not messages.isEmpty():
+            self._load(messages, epoch_id, attempt)
+
+    def _load(self, messages: DataFrame, epoch_id: int, attempt: str) -> None:
         store = self.store
-        attempt = f"{epoch_id:012d}-{uuid.uuid4().hex[:12]}"
         tag = F.lit(attempt).alias("attempt")
-        classified = msg.classify(incoming)
+        last_id = store.ledger().agg(F.max("last_reading_id")).first()[0] or 0
         earlier = store.ledger().groupBy("batch_no").agg(F.sum("bad").alias("earlier_bad"))
-        loaded, quarantined, budget = msg.split_deliveries(classified, earlier=earlier)
-        rows = enrich_messages(loaded, self.regions, self.loaded_at, start_id=rows_before + 1).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        loaded, _, budget = msg.split_deliveries(msg.classify(messages), earlier=earlier)
+        rows = enrich_messages(loaded, self.regions, self.loaded_at, start_id=last_id + 1).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def append(name: str, df: DataFrame, ddl: str, *days: str) -> None:
+            df.select(*column_names(ddl), tag).write.mode("append").partitionBy(*days, "attempt").parquet(store.path(name))
+
         try:
-            fact = rows.withColumn("reading_date", F.to_date("reading_ts")).select("*", tag)
-            fact.write.mode("append").partitionBy("reading_date", "attempt").parquet(store.path("fact"))
-            quarantined.select("*", tag).write.mode("append").partitionBy("attempt").parquet(store.path("quarantine"))
-            alerts = vw.anomaly_log(rows, self.regions, id_col="message_id").select(*ALERT_COLUMNS, tag)
-            alerts.write.mode("append").partitionBy("attempt").parquet(store.path("alerts"))
-            newest = latest_rows(rows, "farm_id", "reading_ts").select(*column_names(MESSAGE_READINGS), tag)
-            newest.write.mode("append").partitionBy("attempt").parquet(store.path("latest"))
-            vw.zone_partials(rows, self.regions).select("*", tag).write.mode("append").partitionBy("attempt").parquet(
-                store.path("zone")
-            )
-            self._window_delta(rows).select("*", tag).write.mode("append").partitionBy("attempt").parquet(
-                store.path("windows")
-            )
-            self._ledger_rows(rows, budget, epoch_id, attempt, rows_before, seq_before).write.mode("append").parquet(
-                store.path("ledger")
-            )
+            append("fact", rows.withColumn("reading_date", F.to_date("reading_ts")), FACT_DDL, "reading_date")
+            alerts = vw.anomaly_log(rows, self.regions, id_col="message_id")
+            append("alerts", alerts.join(rows.select("message_id", "batch_no"), "message_id"), ALERT_DDL)
+            of_delivery = F.when(F.col("farm_id").isNotNull(), F.struct("batch_no", "farm_id"))
+            append("latest", latest_rows(rows.withColumn("key", of_delivery), "key", "reading_ts"), LATEST_DDL)
+            append("zone", vw.zone_partials(rows, self.regions, "batch_no"), ZONE_DDL)
+            append("windows", self._window_delta(rows), WINDOW_DDL)
+            self._ledger_rows(rows, budget, epoch_id, attempt).write.mode("append").parquet(store.path("ledger"))
         finally:
             rows.unpersist()
 
     def _window_delta(self, rows: DataFrame) -> DataFrame:
         named = attach_region_name(rows, self.regions)
-        return named.groupBy("region_name", F.window("reading_ts", WINDOW).alias("w")).agg(
+        return named.groupBy("batch_no", "region_name", F.window("reading_ts", WINDOW).alias("w")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.sum("anomaly_flag").cast("long").alias("anomalies"),
             F.count_if(is_critical("soil_moisture_pct", "temperature_C", DEFAULT_SEVERITY) & (F.col("anomaly_flag") == 1)).alias("critical"),
-        ).select("region_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings", "anomalies", "critical")
+        ).select("batch_no", "region_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "readings", "anomalies", "critical")
 
-    def _ledger_rows(self, rows, budget, epoch_id, attempt, rows_before, seq_before) -> DataFrame:
+    def _ledger_rows(self, rows: DataFrame, budget: DataFrame, epoch_id: int, attempt: str) -> DataFrame:
         per_batch = rows.groupBy("batch_no").agg(
             F.count(F.lit(1)).alias("loaded"),
-            F.sum("anomaly_flag").cast("long").alias("anomalies"),
+            F.sum("anomaly_flag").alias("anomalies"),
             F.min("reading_id").alias("first_reading_id"),
-            F.max("reading_ts").alias("newest_reading_ts"),
-        )
-        # One row per delivery of this micro-batch: a small table, ordered in one window.
-        order = Window.orderBy("batch_no")
-        upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        joined = budget.join(per_batch, "batch_no", "left")
-        loaded = F.coalesce(F.col("loaded"), F.lit(0))
-        return joined.select(
-            "batch_no",
-            (F.lit(seq_before) + F.row_number().over(order)).cast("long").alias("batch_seq"),
-            F.col("messages").cast("long"),
-            F.col("bad_count").cast("long").alias("bad"),
-            loaded.cast("long").alias("loaded"),
-            F.coalesce(F.col("anomalies"), F.lit(0)).cast("long").alias("anomalies"),
-            "first_reading_id",
-            (F.lit(rows_before) + F.sum(loaded).over(upto)).cast("long").alias("running_rows"),
-            F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
-            "newest_reading_ts",
-            F.lit(epoch_id).cast("long").alias("epoch_id"),
-            F.lit(attempt).alias("attempt"),
+            F.max("reading_id").alias("last_reading_id"),
         )
+        joined = budget.join(per_batch, "batch_no", "left").fillna(0, ["loaded", "anomalies"])
+        tagged = joined.withColumnRenamed("bad_count", "bad").withColumns({"epoch_id": F.lit(epoch_id), "attempt": F.lit(attempt)})
+        return conform(tagged, LEDGER_SCHEMA)
 
     # Running the stream -----------------------------------------------------------------------
 
@@ -209,21 +207,28 @@ class ReadingFeedIngest:
     # Reading the outputs ----------------------------------------------------------------------
 
     def fact(self) -> DataFrame:
-        return self.store.committed("fact", FACT_DDL).select(*column_names(MESSAGE_READINGS))
+        return self.store.fact().select(*column_names(MESSAGE_READINGS))
 
     def quarantine(self) -> DataFrame:
-        return self.store.committed("quarantine", QUARANTINE_DDL)
+        """Every message that is not loaded: bad ones, and the good ones of rejected deliveries."""
+        marked = self.store.messages().join(self.store.rejected().withColumn("rejected", F.lit(True)), "batch_no", "left")
+        reason = F.when(F.col("bad"), F.lit("bad_record")).when(F.col("rejected"), F.lit("batch_rejected"))
+        return marked.select(*column_names(MESSAGE_SCHEMA), reason.alias("reason")).where("reason IS NOT NULL")
 
     def ledger(self) -> DataFrame:
-        """One row per delivery. Counts cover all its parts; the status is that of the last one."""
-        totals = {c: F.sum(c) for c in ("messages", "bad", "loaded", "anomalies")}
-        totals |= {"batch_seq": F.min("batch_seq"), "first_reading_id": F.min("first_reading_id")}
-        totals |= {"running_rows": F.max("running_rows"), "status": F.max_by("status", "batch_seq")}
-        per_delivery = self.store.ledger().groupBy("batch_no").agg(*[v.alias(c) for c, v in totals.items()])
-        return per_delivery.select(*LEDGER_COLUMNS)
+        """One row per delivery over all its parts, in batch_no order."""
+        totals = {c: F.sum(c) for c in ("messages", "bad", "loaded", "anomalies")} | {"first_reading_id": F.min("first_reading_id")}
+        merged = self.store.ledger().groupBy("batch_no").agg(*[v.alias(c) for c, v in totals.items()])
+        accepted = F.col("bad") <= msg.MAX_BAD_RECORDS
+        kept = {c: F.when(accepted, F.col(c)).otherwise(F.lit(0)) for c in ("loaded", "anomalies")}
+        final = merged.withColumns(
+            {**kept, "first_reading_id": F.when(accepted, F.col("first_reading_id")), "status": F.when(accepted, F.lit("loaded")).otherwise(F.lit("rejected"))}
+        )
+        placed = dense_ids(dense_ids(final, ["batch_no"], "batch_seq"), ["batch_no"], "rows_before", start=0, weight="loaded")
+        return placed.withColumn("running_rows", F.col("rows_before") + F.col("loaded")).select(*LEDGER_COLUMNS)
 
     def alerts(self) -> DataFrame:
-        return self.store.committed("alerts", ALERT_DDL)
+        return self.store.committed("alerts", ALERT_DDL).drop("batch_no")
 
     def latest(self, farms: DataFrame) -> DataFrame:
         """Newest reading(s) per farm over everything loaded, as the latest-readings view."""
@@ -231,7 +236,7 @@ class ReadingFeedIngest:
         return vw.latest_readings(candidates, farms, self.regions)
 
     def zone_summary(self, yields: DataFrame) -> DataFrame:
-        partials = vw.merge_zone_partials(self.store.committed("zone", ZONE_DDL))
+        partials = vw.merge_zone_partials(self.store.committed("zone", ZONE_DDL).drop("batch_no"))
         return vw.zone_from_partials(partials, yields)
 
     def anomaly_windows(self) -> DataFrame:
