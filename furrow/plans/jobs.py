@@ -28,7 +28,6 @@ from furrow.plans.sqltext import FIXED_LOAD_TIME
 from furrow.schemas import ENRICHED_READINGS, column_names
 from furrow.session import run_folder
 from furrow.sources import csv as csvio
-from furrow.sources import messages as msg
 from furrow.sources.tables import RAW_TABLES, SourceTables
 from furrow.sources.warehouse import Warehouse
 
@@ -117,10 +116,6 @@ class WarehouseInputs:
     def yield_analysis_unnumbered(self) -> DataFrame:
         return vw.yield_analysis(self.yields_unnumbered, self.dim_farms, self.dim_crops, self.regions)
 
-    def message_load(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        classified = msg.classify(msg.distinct_messages(self.src.reading_messages))
-        return msg.split_deliveries(classified)
-
 
 # Readings ----------------------------------------------------------------------------
 
@@ -216,10 +211,13 @@ def run_yield_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_clean_farm_survey(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the survey and write it as a headed CSV data set in a run folder."""
-    clean = WarehouseInputs(spark, source_dir).clean_survey
-    csvio.write_csv(clean, run_folder(spark, "clean_farm_survey"))
-    return clean
+    """Clean the survey and write it as a headed CSV data set in a run folder, with a report of
+    its missing values."""
+    w = WarehouseInputs(spark, source_dir)
+    folder = run_folder(spark, "clean_farm_survey")
+    csvio.write_csv(w.clean_survey, folder)
+    Warehouse(spark, folder).write_report("missing_values", sv.missing_values(w.src.farm_survey, w.clean_survey))
+    return w.clean_survey
 
 
 def run_clean_crop_samples(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,8 +271,7 @@ def run_backfill_spread_timestamps(spark: SparkSession, source_dir: str) -> Data
 
 def run_survey_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    cols = list(sv.SURVEY_COLUMNS)
-    return qc.null_profile(w.src.farm_survey, cols, "raw").unionByName(qc.null_profile(w.clean_survey, cols, "clean"))
+    return sv.missing_values(w.src.farm_survey, w.clean_survey)
 
 
 def run_category_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -541,5 +538,5 @@ def run_nightly_readings_load(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_json_load_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    loaded, _, _ = w.message_load()
-    return rd.enrich_messages(loaded, w.regions, w.loaded_at)
+    wh = Warehouse(spark, run_folder(spark, "warehouse"))
+    return rd.load_messages(wh, w.src.reading_messages, w.regions, w.loaded_at)

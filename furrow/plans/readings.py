@@ -443,6 +443,22 @@ def load_fact_readings(warehouse, raw: DataFrame, regions: DataFrame, loaded_at:
     warehouse.append("fact_sensor_readings", enrich_readings(raw, regions, loaded_at, start_id=start))
 
 
+def load_messages(warehouse, messages: DataFrame, regions: DataFrame, loaded_at: Clock = None) -> DataFrame:
+    """Append the readings of landed JSON messages to the sensor fact, by the rules of
+    ``furrow.sources.messages``, ids continuing after the table's greatest. Returns the rows
+    that this call added, read back, with their message_id and batch_no."""
+    from furrow.schemas import MESSAGE_READINGS
+    from furrow.sources import messages as msg
+
+    distinct = msg.distinct_messages(messages)
+    loaded, _, _ = msg.split_deliveries(msg.classify(distinct))
+    start = warehouse.next_id("fact_sensor_readings", "reading_id")
+    rows = enrich_messages(loaded, regions, loaded_at, start_id=start)
+    warehouse.append("fact_sensor_readings", rows.withColumn("source_id", F.col("message_id")))
+    added = warehouse.read("fact_sensor_readings").where(F.col("reading_id") >= start).withColumnRenamed("source_id", "message_id")
+    return added.join(distinct.select("message_id", "batch_no"), "message_id").select(*column_names(MESSAGE_READINGS))
+
+
 def readings_in_range(warehouse, from_date: str = "2024-04-01", to_date: str = "2024-04-07") -> DataFrame:
     """Rows of the sensor fact whose reading_date lies in the range; a partition filter, so
     only those days' files are listed and read."""

@@ -26,6 +26,16 @@ SURVEY_FILLS = {"irrigation_type": "Unknown", "crop_disease_status": "None"}
 SAMPLE_MEASURES = ("N", "P", "K", "temperature", "humidity", "ph", "rainfall")
 
 
+# Types of the raw survey and sample files; every other survey column is text.
+_SURVEY_TYPES = dict.fromkeys(
+    """soil_moisture_pct soil_ph temperature_c humidity_pct rainfall_mm sunlight_hours ndvi_index yield_kg_per_hectare
+    pesticide_usage_ml latitude longitude""".split(),
+    "double",
+) | {"total_days": "bigint"}
+RAW_SURVEY = "source_row bigint, " + ", ".join(f"{c} {_SURVEY_TYPES.get(c, 'string')}" for c in SURVEY_COLUMNS)
+RAW_SAMPLES = "source_row bigint, " + ", ".join(f"{m} double" for m in SAMPLE_MEASURES) + ", label string, region string"
+
+
 def dedup_rows(df: DataFrame, position: str) -> DataFrame:
     """One row per group of rows equal in every column but ``position`` (NULL equals NULL);
     the kept row is the one with the smallest ``position``.
@@ -171,7 +181,8 @@ def load_fact_yield(warehouse, clean_survey: DataFrame, regions: DataFrame, load
     table's row count after the load."""
     start = warehouse.next_id("fact_yield", "yield_id")
     warehouse.append("fact_yield", build_fact_yield(clean_survey, regions, start, loaded_at))
-    return warehouse.row_count("fact_yield")
+    warehouse.write_report("fact_yield_rows", table_counts({"fact_yield": warehouse.read("fact_yield")}))
+    return warehouse.read_report("fact_yield_rows").first()["total_rows"]
 
 
 WAREHOUSE_TABLES = ("dim_regions", "dim_farms", "dim_crops", "fact_sensor_readings", "fact_yield", "fact_weather_api")
@@ -186,6 +197,14 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def missing_values(survey: DataFrame, clean_survey: DataFrame) -> DataFrame:
+    """Missing values per survey column before and after cleaning."""
+    from furrow.plans.quality import null_profile
+
+    columns = list(SURVEY_COLUMNS)
+    return null_profile(survey, columns, "raw").unionByName(null_profile(clean_survey, columns, "clean"))
+
+
 def load_warehouse(
     warehouse, survey: DataFrame, samples: DataFrame, seed: DataFrame, files_folder: str, loaded_at: Clock = None
 ) -> DataFrame:
@@ -193,7 +212,7 @@ def load_warehouse(
 
     Creates the six tables if absent, writes the cleaned survey and samples as CSV, then
     loads regions, farms, crops and harvests in that order. A failing load raises before any
-    later table is touched.
+    later table is touched. The counts and the survey's missing values are also kept as reports.
     """
     from furrow.sources.csv import write_csv
 
@@ -208,7 +227,25 @@ def load_warehouse(
     warehouse.overwrite("dim_crops", build_dim_crops(clean_samples, seed, loaded_at))
     load_fact_yield(warehouse, clean_survey, seed, loaded_at)
     loaded = ("dim_regions", "dim_farms", "dim_crops", "fact_yield")
-    return table_counts({name: warehouse.read(name) for name in loaded})
+    warehouse.write_report("missing_values", missing_values(survey, clean_survey))
+    warehouse.write_report("row_counts", table_counts({name: warehouse.read(name) for name in loaded}))
+    return warehouse.read_report("row_counts")
+
+
+def load_warehouse_from_csv(
+    warehouse, survey_file: str, samples_file: str, seed: DataFrame, files_folder: str, loaded_at: Clock = None
+) -> DataFrame:
+    """Load an empty warehouse from the raw survey and sample CSV files, read by header name.
+
+    Returns the harvest analysis over the loaded tables. Fields that are empty or hold a word for
+    a missing value are NULL (see ``furrow.sources.csv.scan_csv``).
+    """
+    from furrow.plans.views import yield_analysis
+    from furrow.sources.csv import scan_csv
+
+    survey = scan_csv(warehouse.spark, survey_file, RAW_SURVEY)
+    load_warehouse(warehouse, survey, scan_csv(warehouse.spark, samples_file, RAW_SAMPLES), seed, files_folder, loaded_at)
+    return yield_analysis(*[warehouse.read(t) for t in ("fact_yield", "dim_farms", "dim_crops", "dim_regions")])
 
 
 def _dims_cte() -> str:

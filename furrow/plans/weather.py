@@ -185,10 +185,12 @@ def uv_index_quality(responses: DataFrame) -> DataFrame:
 
 def load_fact_weather(warehouse, responses: DataFrame, regions: DataFrame, loaded_at: Clock = None) -> DataFrame:
     """Append the slot rows, ids continuing after the table's greatest weather_id, laid out
-    by UTC day of fetch_ts; returns the rejected responses (see ``forecast_errors``)."""
+    by UTC day of fetch_ts. Returns the rejected responses (see ``forecast_errors``), which
+    are also kept as the report rejected_forecasts."""
     start = warehouse.next_id("fact_weather_api", "weather_id")
     warehouse.append("fact_weather_api", build_fact_weather(responses, regions, start, loaded_at))
-    return forecast_errors(responses)
+    warehouse.write_report("rejected_forecasts", forecast_errors(responses))
+    return warehouse.read_report("rejected_forecasts")
 
 
 def sensor_vs_forecast_daily(readings: DataFrame, latest: DataFrame, regions: DataFrame) -> DataFrame:

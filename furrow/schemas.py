@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 READING_COLUMNS = (
     "reading_id bigint, farm_id string, sensor_id string, crop_type string, region_id bigint, "
@@ -77,12 +77,72 @@ PARTITIONS = {"fact_sensor_readings": ("reading_date", "reading_ts"), "fact_weat
 READING_CLUSTER = ("region_id", "crop_type", "anomaly_flag")
 
 
+# What the columns of the warehouse tables hold, for people who query them.
+DESCRIPTIONS = {
+    "region_id": "Region; 0 or NULL when the region text is unknown",
+    "region_name": "Region name, in facts as it was sent or typed",
+    "latitude": "Latitude in degrees",
+    "longitude": "Longitude in degrees",
+    "climate_zone": "Climate zone of the region",
+    "created_at": "Load time, UTC",
+    "ingested_at": "Load time, UTC",
+    "farm_id": "Farm",
+    "sensor_id": "Sensor that sent the reading",
+    "irrigation_type": "Irrigation practice of the farm",
+    "fertilizer_type": "Fertilizer practice of the farm",
+    "crop_id": "Crop profile",
+    "crop_type": "Crop name",
+    "kc_mid_season": "Crop coefficient in mid season",
+    "reading_id": "Reading, numbered in order of arrival",
+    "reading_ts": "Time of measurement, UTC",
+    "reading_date": "UTC day of the measurement",
+    "soil_moisture_pct": "Soil moisture in per cent, 10 to 45",
+    "soil_pH": "Soil pH, 5.5 to 7.5",
+    "temperature_C": "Air temperature in degrees Celsius",
+    "humidity_pct": "Relative humidity in per cent",
+    "rainfall_mm": "Rainfall in millimetres",
+    "sunlight_hours": "Hours of sunlight",
+    "pesticide_usage_ml": "Pesticide used, in millilitres",
+    "NDVI_index": "Vegetation index, NDVI",
+    "ET0_computed": "Reference evapotranspiration in millimetres a day",
+    "anomaly_moisture": "1 when soil moisture is out of its normal range",
+    "anomaly_temp": "1 when the temperature is out of its normal range",
+    "anomaly_humidity": "1 when the humidity is out of its normal range",
+    "anomaly_flag": "1 when any measure is out of its normal range",
+    "source_id": "Message that the reading came with",
+    "yield_id": "Harvest, numbered in file order",
+    "sowing_date": "Day of sowing",
+    "harvest_date": "Day of harvest",
+    "total_days": "Growing days as reported",
+    "yield_kg_per_ha": "Yield in kilograms per hectare",
+    "days_check": "1 when the reported growing days agree with the dates",
+    "weather_id": "Forecast slot, numbered by region and request",
+    "fetch_ts": "Time that the forecast is for, UTC",
+    "fetch_date": "UTC day that the forecast is for",
+    "wind_speed_ms": "Wind speed in metres per second",
+    "uv_index": "UV index at the time of the request",
+    "api_lat": "Latitude that the forecast was asked for",
+    "api_lon": "Longitude that the forecast was asked for",
+    "response_id": "Response that the forecast came with",
+}
+
+
+def describe(column: str) -> str:
+    """The description of a warehouse column; profile columns are described by their parts."""
+    if column in DESCRIPTIONS:
+        return DESCRIPTIONS[column]
+    measure, _, kind = column.removeprefix("ideal_").rpartition("_")
+    names = {"N": "nitrogen", "P": "phosphorus", "K": "potassium", "temp": "temperature", "ph": "soil pH"}
+    return f"{dict(avg='Mean', min='Least', max='Greatest')[kind]} {names.get(measure, measure)} of the crop's samples"
+
+
 def schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
 def table_schema(name: str) -> StructType:
-    return schema(DDL[name])
+    """The declared columns of a warehouse table, each with its description as a comment."""
+    return StructType([StructField(f.name, f.dataType, True, {"comment": describe(f.name)}) for f in schema(DDL[name])])
 
 
 def conform(df: DataFrame, target: StructType | str) -> DataFrame:
@@ -90,7 +150,7 @@ def conform(df: DataFrame, target: StructType | str) -> DataFrame:
     target = schema(target) if isinstance(target, str) else target
     present = set(df.columns)
     cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name, metadata=f.metadata)
         for f in target.fields
     ]
     return df.select(*cols)

@@ -7,10 +7,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """All calendar logic (UTC days, 15-minute windows) assumes a UTC session zone."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+# All calendar logic (UTC days, 15-minute windows) assumes a UTC session zone. A key that a JSON
+# object repeats doesn't make the object invalid; its last value counts.
+SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def ensure_settings(spark: SparkSession) -> None:
+    for key, value in SETTINGS.items():
+        if spark.conf.get(key) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:

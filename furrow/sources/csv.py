@@ -42,12 +42,14 @@ _READ_OPTIONS = {**_SINK_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "null
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, na_tokens=NA_TOKENS) -> DataFrame:
-    """Read a headed CSV as text, turn NA tokens into NULL, then cast by header name."""
+    """Read a headed CSV file, or a folder of them, as text, turn NA tokens into NULL, quoted or
+    not, then cast by header name.
+
+    Quoted fields may hold line breaks, so a file can't be split: large data should come as
+    several files, which are read side by side.
+    """
     raw = spark.read.options(**_READ_OPTIONS).csv(path)
-    tokens = list(na_tokens)
-    cleaned = raw.select(
-        *[F.when(~F.col(c).isin(tokens) & F.col(c).isNotNull(), F.col(c)).alias(c) for c in raw.columns]
-    )
+    cleaned = raw.select(*[F.when(~F.col(f"`{c}`").isin(*na_tokens), F.col(f"`{c}`")).alias(c) for c in raw.columns])
     return conform(cleaned, schema) if schema is not None else cleaned
 
 

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.session import ensure_utc
+from furrow.session import ensure_settings
 
 RAW_TABLES = ("farm_regions", "farm_survey", "crop_samples", "sensor_readings", "reading_messages", "weather_responses")
 
@@ -19,7 +19,7 @@ class SourceTables:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        ensure_utc(spark)
+        ensure_settings(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 

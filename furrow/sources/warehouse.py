@@ -147,6 +147,17 @@ class Warehouse:
         self._writer(name, shaped).mode("append").parquet(f"{self.location(name)}/{version}")
         self._publish(name, version)
 
+    def write_report(self, name: str, rows: DataFrame) -> None:
+        """Keep what a load has to say beside the tables; a newer report replaces it for readers."""
+        folder = f"{self.root}/reports/{name}"
+        version = new_version()
+        rows.write.parquet(f"{folder}/{version}")
+        publish_version(self.spark, folder, version)
+
+    def read_report(self, name: str) -> DataFrame:
+        folder = f"{self.root}/reports/{name}"
+        return self.spark.read.parquet(f"{folder}/{current_version(self.spark, folder)}")
+
     def next_id(self, name: str, id_col: str) -> int:
         """Greatest id plus one; 1 for an absent or empty table. Read errors propagate."""
         if not self.exists(name):

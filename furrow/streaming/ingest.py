@@ -38,6 +38,7 @@ from furrow.plans import views as vw
 from furrow.plans.clock import Clock
 from furrow.plans.readings import enrich_messages
 from furrow.schemas import MESSAGE_READINGS, column_names, conform, schema
+from furrow.session import ensure_settings
 from furrow.sources import messages as msg
 
 MESSAGE_SCHEMA = "message_id bigint, batch_no bigint, arrived_at timestamp, payload string"
@@ -131,6 +132,7 @@ class ReadingFeedIngest:
     """
 
     def __init__(self, spark: SparkSession, regions: DataFrame, store: FeedStore, loaded_at: Clock = None):
+        ensure_settings(spark)
         self.spark = spark
         self.regions = regions
         self.store = store
