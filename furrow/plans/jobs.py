@@ -24,6 +24,7 @@ from furrow.plans import survey as sv
 from furrow.plans import views as vw
 from furrow.plans import weather as wx
 from furrow.plans.nightly import NightlyLoad
+from furrow.plans.recommender import recommend_held_out
 from furrow.plans.sqltext import FIXED_LOAD_TIME
 from furrow.schemas import ENRICHED_READINGS, column_names
 from furrow.session import run_folder
@@ -234,6 +235,10 @@ def run_survey_csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     return csvio.read_csv_back(spark, folder, schema)
 
 
+def run_crop_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recommend_held_out(WarehouseInputs(spark, source_dir).clean_samples, Warehouse(spark, run_folder(spark, "warehouse")))
+
+
 def run_seed_dim_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     sv.load_dim_regions(wh, WarehouseInputs(spark, source_dir).regions)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from furrow.schemas import NOT_NULL, PARTITIONS, READING_CLUSTER, conform, table_schema
+from furrow.schemas import NOT_NULL, PARTITIONS, PRIMARY_KEYS, READING_CLUSTER, conform, table_schema
 from furrow.sources.versions import current_version, new_version, publish_version
 
 # Rows per data file of a load, so big loads are written as many moderate files.
@@ -126,8 +126,9 @@ class Warehouse:
             day = PARTITIONS[name][0]
             order = [day, *READING_CLUSTER] if name == "fact_sensor_readings" else [day]
             # One shuffle lays rows out by day and keeps each day's rows sorted by the
-            # cluster keys, so Parquet row-group statistics can skip whole groups.
-            df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+            # cluster keys, so Parquet row-group statistics can skip whole groups. The id
+            # lets several tasks share a busy day, region and crop.
+            df = df.repartitionByRange(*order, PRIMARY_KEYS[name]).sortWithinPartitions(*order)
             return df.write.partitionBy(day).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         return df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
 
