@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numeric import exact_count, exact_mean_rounded, exact_sum, ratio
+from furrow.functions.numeric import exact_count, exact_mean_rounded
 from furrow.operators.latest import newest_per_key
 from furrow.operators.lookup import attach_region_name
 from furrow.plans.views import newest, zone_summary
@@ -111,43 +111,37 @@ def region_filtered_zone_summary(
 
 
 def npk_vs_optimal(crops: DataFrame, measured: DataFrame) -> DataFrame:
-    """Per crop and nutrient: the ideal profile next to the measured level.
+    """Per crop, region and nutrient: the region's measured level next to the ideal profile that the
+    crop has in all other regions.
 
-    ``crops`` is the crop dimension; ``measured`` holds measurements with columns crop_type,
-    N, P and K (by default the cleaned samples, title-cased like the dimension). The ideal is
-    the mean of the crop's profile means and its band the least profile minimum and the
-    greatest profile maximum; gap is measured minus ideal, and within_band tells whether
-    the measured mean lies inside the band.
+    ``crops`` is the crop dimension; ``measured`` has columns crop_type, region_id, N, P and K. The
+    ideal is the mean of the other regions' profile means. Its band runs from the least to the
+    greatest of these, so a region that feeds its crop differently from all others lies outside. gap is
+    measured minus ideal. Without a profile elsewhere, the ideal, gap and within_band are NULL.
     """
     nutrients = ("N", "P", "K")
-    ideal = crops.groupBy("crop_type").agg(
-        *[x for n in nutrients for x in (
-            exact_sum(f"{n}_avg").alias(f"_si_{n}"), exact_count(f"{n}_avg").alias(f"_ni_{n}"),
-            F.min(f"{n}_min").alias(f"_lo_{n}"), F.max(f"{n}_max").alias(f"_hi_{n}"),
-        )],
-        F.count(F.lit(1)).alias("profiles"),
+
+    def by_nutrient(df: DataFrame, column: str) -> DataFrame:
+        levels = F.array(*[F.struct(F.lit(n).alias("nutrient"), F.col(column.format(n)).alias("level")) for n in nutrients])
+        known = df.where("crop_type IS NOT NULL AND region_id IS NOT NULL")
+        return known.select("crop_type", "region_id", F.explode(levels).alias("v")).select("crop_type", "region_id", "v.*")
+
+    actual = by_nutrient(measured, "{}").groupBy("crop_type", "region_id", "nutrient").agg(
+        exact_mean_rounded("level", 2).alias("measured_avg"), exact_count("level").alias("measured_samples")
+    )
+    profiles = by_nutrient(crops, "{}_avg").withColumnRenamed("region_id", "profile_region")
+    # Both sides hold a few rows per crop and region.
+    elsewhere = actual.join(profiles, ["crop_type", "nutrient"], "left").withColumn(
+        "level", F.when(F.col("profile_region") != F.col("region_id"), F.col("level"))
     )
-    actual = measured.where(F.col("crop_type").isNotNull()).groupBy("crop_type").agg(
-        *[x for n in nutrients for x in (exact_sum(n).alias(f"_sa_{n}"), exact_count(n).alias(f"_na_{n}"))]
+    out = elsewhere.groupBy("crop_type", "region_id", "nutrient", "measured_avg", "measured_samples").agg(
+        exact_count("level").alias("profiles"), exact_mean_rounded("level", 2).alias("ideal_avg"),
+        F.min("level").alias("ideal_min"), F.max("level").alias("ideal_max"),
     )
-    joined = ideal.join(actual, "crop_type", "left")
-    rows = [
-        F.struct(
-            F.lit(n).alias("nutrient"),
-            F.round(ratio(F.col(f"_si_{n}"), F.col(f"_ni_{n}")), 2).alias("ideal_avg"),
-            F.col(f"_lo_{n}").alias("ideal_min"),
-            F.col(f"_hi_{n}").alias("ideal_max"),
-            F.round(ratio(F.col(f"_sa_{n}"), F.col(f"_na_{n}")), 2).alias("measured_avg"),
-            F.coalesce(F.col(f"_na_{n}"), F.lit(0)).alias("measured_samples"),
-        )
-        for n in nutrients
-    ]
-    flat = joined.select("crop_type", "profiles", F.explode(F.array(*rows)).alias("r")).select("crop_type", "profiles", "r.*")
-    return flat.withColumns(
-        {
-            "gap": F.round(F.col("measured_avg") - F.col("ideal_avg"), 2),
-            "within_band": F.col("measured_avg").between(F.col("ideal_min"), F.col("ideal_max")),
-        }
+    return out.select(
+        "crop_type", "region_id", "nutrient", "profiles", "ideal_avg", "ideal_min", "ideal_max", "measured_avg", "measured_samples",
+        F.round(F.col("measured_avg") - F.col("ideal_avg"), 2).alias("gap"),
+        F.col("measured_avg").between(F.col("ideal_min"), F.col("ideal_max")).alias("within_band"),
     )
 
 

@@ -15,6 +15,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.functions.text import title_case
+from furrow.operators.lookup import attach_region_name, resolve_region
 from furrow.plans import dashboard as db
 from furrow.plans import incidents as inc
 from furrow.plans import outcomes as oc
@@ -89,17 +91,13 @@ class WarehouseInputs:
         """Forecast slots without ids, for jobs that never show weather_id."""
         return wx.forecast_slots(self.src.weather_responses, self.regions, loaded_at=self.loaded_at, with_ids=False)
 
-    @cached_property
-    def weather_slots(self) -> DataFrame:
-        return wx.forecast_slots(self.src.weather_responses, self.regions, loaded_at=self.loaded_at)
-
     @cached_property
     def fact_weather(self) -> DataFrame:
         return wx.build_fact_weather(self.src.weather_responses, self.regions, loaded_at=self.loaded_at)
 
     @cached_property
     def latest_forecasts(self) -> DataFrame:
-        return wx.latest_forecast_per_slot(self.weather_slots)
+        return wx.latest_forecast_per_slot(self.slots_unnumbered)
 
     @cached_property
     def anomaly_log(self) -> DataFrame:
@@ -305,7 +303,7 @@ def run_harvest_days_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_yield_ndvi_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qc.yield_ndvi_correlation(WarehouseInputs(spark, source_dir).fact_yield)
+    return qc.yield_ndvi_correlation(WarehouseInputs(spark, source_dir).yields_unnumbered)
 
 
 def run_unmatched_region_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,8 +324,6 @@ def run_canonical_crop_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_farms_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    from furrow.operators.lookup import attach_region_name
-
     farms = attach_region_name(w.dim_farms, w.regions)
     return farms.groupBy("region_name").agg(F.count(F.lit(1)).alias("farms")).orderBy("region_name")
 
@@ -408,7 +404,8 @@ def run_register_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_kpi_strip(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    return db.kpi_strip(w.fact_yield, w.latest_readings, w.readings_unnumbered)
+    latest = vw.latest_readings(w.readings_unnumbered, w.dim_farms, w.regions)
+    return db.kpi_strip(w.yields_unnumbered, latest, w.readings_unnumbered)
 
 
 def run_zone_health(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -451,14 +448,13 @@ def run_region_filtered_zone_summary(spark: SparkSession, source_dir: str) -> Da
 
 
 def run_anomaly_severity_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return qc.anomaly_severity_counts(WarehouseInputs(spark, source_dir).anomaly_log)
+    w = WarehouseInputs(spark, source_dir)
+    return qc.anomaly_severity_counts(vw.anomaly_log(w.readings_unnumbered, w.regions))
 
 
 def run_npk_vs_optimal(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    from furrow.functions.text import title_case
-
-    measured = w.clean_samples.withColumn("crop_type", title_case("label"))
+    measured = resolve_region(w.clean_samples, "region", w.regions).withColumn("crop_type", title_case("label"))
     return db.npk_vs_optimal(w.dim_crops, measured)
 
 
@@ -478,7 +474,7 @@ def run_forecast_errors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_weather_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
-    return wx.weather_load_audit(w.fact_weather, w.src.weather_responses, w.regions)
+    return wx.weather_load_audit(w.slots_unnumbered, w.src.weather_responses, w.regions)
 
 
 def run_forecast_slot_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ Checks that join a large fact to a dimension first reduce the fact to one row pe
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, IntegerType, Nume
 from furrow.functions.numeric import exact_mean, nan_to_null
 from furrow.functions.text import CROP_SYNONYMS, canonical_crop
 from furrow.operators.broadcast import bounded_broadcast
+from furrow.operators.quantiles import exact_quantiles
 from furrow.schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS
 
 SURVEY_CATEGORIES = ("region", "crop_type", "irrigation_type", "fertilizer_type", "crop_disease_status")
@@ -66,7 +68,7 @@ def category_values(df: DataFrame, columns: Sequence[str] = SURVEY_CATEGORIES) -
 
 def describe_numeric(df: DataFrame, exclude: Sequence[str] = ("source_row",)) -> DataFrame:
     """count, exact mean, sample deviation, min, interpolated quartiles and max per numeric
-    column, over non-NULL, non-NaN values. One aggregate over the wide table."""
+    column, over non-NULL, non-NaN values."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
     aggs = []
     for i, c in enumerate(cols):
@@ -76,15 +78,12 @@ def describe_numeric(df: DataFrame, exclude: Sequence[str] = ("source_row",)) ->
             exact_mean(c).alias(f"mean__{i}"),
             F.stddev_samp(v).alias(f"std__{i}"),
             F.min(v).alias(f"min__{i}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"_q__{i}"),
             F.max(v).alias(f"max__{i}"),
         ]
-    wide = df.agg(*aggs)
-    wide = wide.select(
-        "*", *[F.col(f"_q__{i}")[j].alias(f"{q}__{i}") for i in range(len(cols)) for j, q in enumerate(("q25", "q50", "q75"))]
-    )
-    out = _stack(wide, cols, ["n", "mean", "std", "min", "q25", "q50", "q75", "max"], "column_name")
-    return out.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
+    basic = _stack(df.agg(*aggs), cols, ["n", "mean", "std", "min", "max"], "column_name")
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    named = [F.col("q")[j].alias(q) for j, q in enumerate(("q25", "q50", "q75"))]
+    return basic.join(quartiles, "column_name", "left").select("column_name", "n", "mean", "std", "min", *named, "max")
 
 
 def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,34 +108,40 @@ def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def key_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per key rule: primary keys (NULL or shared), foreign keys (NULL or absent in
-    the dimension) and NOT NULL columns, with the number of violating rows."""
-    rules: list[DataFrame] = []
-    for tbl, key in PRIMARY_KEYS.items():
-        if tbl not in tables:
-            continue
-        counts = tables[tbl].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        bad = counts.agg(
-            F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0)).alias("violations")
-        )
-        rules.append(bad.select(F.lit("primary").alias("kind"), F.lit(f"{tbl}.{key}").alias("rule"), "violations"))
-    for tbl, col, dim, dim_col in FOREIGN_KEYS:
-        if tbl not in tables or dim not in tables:
-            continue
-        per_value = tables[tbl].groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-        keys = bounded_broadcast(tables[dim].select(F.col(dim_col).alias("_k")).distinct())
-        absent = per_value.join(keys, per_value[col] == keys["_k"], "left_anti")
-        bad = absent.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
-        rules.append(bad.select(F.lit("foreign").alias("kind"), F.lit(f"{tbl}.{col}").alias("rule"), "violations"))
-    for tbl, cols in NOT_NULL.items():
-        if tbl not in tables:
-            continue
-        for c in cols:
-            bad = tables[tbl].agg(F.count_if(F.col(c).isNull()).alias("violations"))
-            rules.append(bad.select(F.lit("not_null").alias("kind"), F.lit(f"{tbl}.{c}").alias("rule"), "violations"))
-    out = rules[0]
-    for r in rules[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("violations", F.col("violations").cast("long"))
+    the dimension) and NOT NULL columns, with the number of violating rows.
+
+    Each table is read once for all its rules: a row gives one value per rule, and values are
+    counted before they are compared with the keys of the dimensions.
+    """
+    rules = [("primary", t, key, None) for t, key in PRIMARY_KEYS.items() if t in tables]
+    rules += [("foreign", t, c, (dim, key)) for t, c, dim, key in FOREIGN_KEYS if t in tables and dim in tables]
+    rules += [("not_null", t, c, None) for t, columns in NOT_NULL.items() if t in tables for c in columns]
+
+    def values(df: DataFrame, columns: list[tuple[int, Column]]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(i).alias("rule_no"), c.cast("string").alias("value")) for i, c in columns])
+        return df.select(F.explode(pairs).alias("v")).select("v.*")
+
+    checked, known = [], []
+    for table in tables:
+        own = [(i, kind, c) for i, (kind, t, c, _) in enumerate(rules) if t == table]
+        if own:
+            # Of a NOT NULL column only whether it is filled matters.
+            checked.append(values(tables[table], [(i, F.when(F.col(c).isNotNull(), "") if kind == "not_null" else F.col(c)) for i, kind, c in own]))
+        keys = [(i, F.col(ref[1])) for i, (_, _, _, ref) in enumerate(rules) if ref and ref[0] == table]
+        if keys:
+            known.append(values(tables[table], keys))
+    counts = reduce(DataFrame.union, checked).groupBy("rule_no", "value").agg(F.count(F.lit(1)).alias("rows"))
+    spark = counts.sparkSession
+    names = spark.createDataFrame([(i, kind, f"{t}.{c}") for i, (kind, t, c, _) in enumerate(rules)], "rule_no int, kind string, rule string")
+    if known:
+        present = reduce(DataFrame.union, known).distinct().withColumn("present", F.lit(True))
+        counts = counts.join(present, ["rule_no", "value"], "left")
+    else:
+        counts = counts.withColumn("present", F.lit(None).cast("boolean"))
+    wrong = F.col("value").isNull() | ((F.col("kind") == "primary") & (F.col("rows") > 1)) | ((F.col("kind") == "foreign") & F.col("present").isNull())
+    return names.join(counts, "rule_no", "left").groupBy("kind", "rule").agg(
+        F.coalesce(F.sum(F.when(wrong, F.col("rows"))), F.lit(0)).cast("long").alias("violations")
+    )
 
 
 def orphan_readings(readings: DataFrame, farms: DataFrame) -> DataFrame:

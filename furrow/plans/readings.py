@@ -320,12 +320,10 @@ def iqr_bounds(readings: DataFrame, k: float = 1.5) -> DataFrame:
     """One row with exact q1/q3 and the k x IQR bounds of each tested metric."""
     from furrow.operators.quantiles import exact_quantiles
 
-    row = None
-    for metric, _ in IQR_METRICS:
-        q = exact_quantiles(readings, metric, [0.25, 0.75]).select(
-            F.col("q")[0].alias(f"_q1_{metric}"), F.col("q")[1].alias(f"_q3_{metric}")
-        )
-        row = q if row is None else row.crossJoin(q)
+    quartiles = exact_quantiles(readings, [m for m, _ in IQR_METRICS], [0.25, 0.75])
+    row = quartiles.agg(*[
+        F.max(F.when(F.col("column_name") == m, F.col("q")[i])).alias(f"_{q}_{m}") for m, _ in IQR_METRICS for i, q in enumerate(("q1", "q3"))
+    ])
     bounds = {}
     for metric, _ in IQR_METRICS:
         q1, q3 = F.col(f"_q1_{metric}"), F.col(f"_q3_{metric}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from furrow.functions.numeric import exact_count, exact_sum, nan_to_null, rounded_ratio
+from furrow.functions.numeric import exact_mean_rounded, nan_to_null
 from furrow.functions.text import capitalize, title_case
 from furrow.functions.timefmt import parse_date, parse_timestamp
 from furrow.operators.ids import dense_ids
@@ -100,7 +100,7 @@ def build_dim_crops(clean_samples: DataFrame, regions: DataFrame, loaded_at: Clo
     aggs = []
     for m in ("N", "P", "K"):
         aggs += [
-            rounded_ratio(exact_sum(m), exact_count(m), 2).alias(f"{m}_avg"),
+            exact_mean_rounded(m, 2).alias(f"{m}_avg"),
             _rounded(F.min(m)).alias(f"{m}_min"),
             _rounded(F.max(m)).alias(f"{m}_max"),
         ]

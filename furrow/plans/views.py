@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.flags import DEFAULT_SEVERITY, SeverityRule, severity
-from furrow.functions.numeric import EXACT_SCALE, exact_count, exact_sum, rounded_ratio
+from furrow.functions.numeric import EXACT_SCALE, exact_count, exact_sum, rounded_ratio, sum_parts
 from furrow.operators.latest import latest_rows
 from furrow.operators.lookup import attach_region_name, region_names
 from furrow.schemas import ENRICHED_READINGS, column_names
@@ -59,12 +59,14 @@ def merge_zone_partials(partials: DataFrame) -> DataFrame:
 
 def zone_from_partials(per_farm: DataFrame, yields: DataFrame) -> DataFrame:
     """The zone summary from per-farm partials and the harvest rows of each farm."""
+    yield_total, large_yields = sum_parts("yield_kg_per_ha")
     harvests = (
         yields.where(F.col("farm_id").isNotNull())
         .groupBy("farm_id")
         .agg(
             F.count(F.lit(1)).alias("_harvests"),
-            exact_sum("yield_kg_per_ha").alias("_s_yield"),
+            yield_total.alias("_s_yield"),
+            large_yields.alias("_l_yield"),
             exact_count("yield_kg_per_ha").alias("_n_yield"),
         )
     )
@@ -77,12 +79,14 @@ def zone_from_partials(per_farm: DataFrame, yields: DataFrame) -> DataFrame:
         **{f"_n_{c}": F.col(f"_n_{c}") * F.coalesce(F.col("_harvests"), F.lit(1)) for _, c, _ in ZONE_MEASURES},
         "_anomalies": F.col("_anomalies") * F.coalesce(F.col("_harvests"), F.lit(1)),
         "_s_yield": F.coalesce(F.col("_s_yield").cast(_SUM) * rows, F.lit(0).cast("decimal(38,6)")),
+        "_l_yield": F.col("_l_yield") * F.col("_rows"),
         "_n_yield": F.coalesce(F.col("_n_yield") * F.col("_rows"), F.lit(0)),
     }
     regional = joined.withColumns(scaled).groupBy("region_name").agg(
         F.count("farm_id").alias("active_farms"),
         F.sum("_anomalies").cast("long").alias("anomaly_count"),
         F.sum("_s_yield").alias("_s_yield"),
+        F.sum("_l_yield").alias("_l_yield"),
         F.sum("_n_yield").alias("_n_yield"),
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for _, c, _ in ZONE_MEASURES],
         *[F.sum(f"_n_{c}").alias(f"_n_{c}") for _, c, _ in ZONE_MEASURES],
@@ -92,7 +96,7 @@ def zone_from_partials(per_farm: DataFrame, yields: DataFrame) -> DataFrame:
         F.col("active_farms").cast("long"),
         *[rounded_ratio(F.col(f"_s_{c}"), F.col(f"_n_{c}"), p).alias(out) for out, c, p in ZONE_MEASURES],
         "anomaly_count",
-        rounded_ratio(F.col("_s_yield"), F.col("_n_yield"), 1).alias("avg_yield"),
+        rounded_ratio(F.col("_s_yield"), F.col("_n_yield"), 1, F.col("_l_yield")).alias("avg_yield"),
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import jsonvals as js
-from furrow.functions.numeric import exact_count, exact_sum, ratio
+from furrow.functions.numeric import exact_mean, exact_total
 from furrow.functions.timefmt import parse_timestamp
 from furrow.operators.broadcast import bounded_broadcast
 from furrow.operators.ids import dense_ids
@@ -149,22 +149,15 @@ def latest_forecast_per_slot(slots: DataFrame) -> DataFrame:
 
 def weather_daily_region(latest: DataFrame) -> DataFrame:
     day = F.to_date("fetch_ts").alias("forecast_date")
-    agg = latest.groupBy("region_name", day).agg(
+    return latest.groupBy("region_name", day).agg(
         F.count(F.lit(1)).alias("slots"),
         F.min("temperature_C").alias("temp_min"),
         F.max("temperature_C").alias("temp_max"),
-        exact_sum("temperature_C").alias("_st"),
-        exact_count("temperature_C").alias("_nt"),
-        exact_sum("humidity_pct").alias("_sh"),
-        exact_count("humidity_pct").alias("_nh"),
-        exact_sum("rainfall_mm").alias("_sr"),
+        exact_mean("temperature_C").alias("temp_avg"),
+        exact_mean("humidity_pct").alias("humidity_avg"),
+        exact_total("rainfall_mm").alias("rain_total"),
         F.max("wind_speed_ms").alias("wind_max"),
     )
-    return agg.select(
-        "region_name", "forecast_date", "slots", "temp_min", "temp_max",
-        ratio(F.col("_st"), F.col("_nt")).alias("temp_avg"), ratio(F.col("_sh"), F.col("_nh")).alias("humidity_avg"),
-        F.col("_sr").cast("double").alias("rain_total"), "wind_max",
-    )
 
 
 def uv_index_quality(responses: DataFrame) -> DataFrame:
@@ -198,20 +191,16 @@ def sensor_vs_forecast_daily(readings: DataFrame, latest: DataFrame, regions: Da
     from furrow.operators.lookup import attach_region_name
 
     sensor = attach_region_name(readings, regions).groupBy("region_name", F.to_date("reading_ts").alias("reading_date")).agg(
-        exact_sum("temperature_C").alias("_st"), exact_count("temperature_C").alias("_nt"),
-        exact_sum("humidity_pct").alias("_sh"), exact_count("humidity_pct").alias("_nh"),
+        exact_mean("temperature_C").alias("sensor_temp_avg"), exact_mean("humidity_pct").alias("sensor_humidity_avg")
     )
     forecast = latest.groupBy("region_name", F.to_date("fetch_ts").alias("reading_date")).agg(
-        exact_sum("temperature_C").alias("_ft"), exact_count("temperature_C").alias("_mt"),
-        exact_sum("humidity_pct").alias("_fh"), exact_count("humidity_pct").alias("_mh"),
+        exact_mean("temperature_C").alias("forecast_temp_avg"), exact_mean("humidity_pct").alias("forecast_humidity_avg")
     )
-    j = sensor.join(forecast, ["region_name", "reading_date"], "inner")
-    st, ft = ratio(F.col("_st"), F.col("_nt")), ratio(F.col("_ft"), F.col("_mt"))
-    sh, fh = ratio(F.col("_sh"), F.col("_nh")), ratio(F.col("_fh"), F.col("_mh"))
-    return j.select(
+    return sensor.join(forecast, ["region_name", "reading_date"], "inner").select(
         "region_name", "reading_date",
-        st.alias("sensor_temp_avg"), ft.alias("forecast_temp_avg"), (st - ft).alias("temp_gap"),
-        sh.alias("sensor_humidity_avg"), fh.alias("forecast_humidity_avg"), (sh - fh).alias("humidity_gap"),
+        "sensor_temp_avg", "forecast_temp_avg", (F.col("sensor_temp_avg") - F.col("forecast_temp_avg")).alias("temp_gap"),
+        "sensor_humidity_avg", "forecast_humidity_avg",
+        (F.col("sensor_humidity_avg") - F.col("forecast_humidity_avg")).alias("humidity_gap"),
     )
 
 

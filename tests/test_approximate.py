@@ -13,6 +13,7 @@ import pytest
 
 from furrow.plans import jobs
 from furrow.plans import readings as rd
+from furrow.plans.dashboard import npk_vs_optimal
 from tests.compare import duck
 
 _NAMED = f"""WITH {rd.ENRICHED_CTE},
@@ -100,32 +101,37 @@ def _mean2(values: list[float]) -> float | None:
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
 def test_npk_vs_optimal_brute_force(spark, request, tables):
     source = request.getfixturevalue(tables)
-    crops = jobs.run_build_dim_crops(spark, source).collect()
-    samples = jobs.run_clean_crop_samples(spark, source).collect()
-    got = {(r["crop_type"], r["nutrient"]): r for r in jobs.run_npk_vs_optimal(spark, source).collect()}
+    regions = {r["region_name"]: r["region_id"] for r in spark.read.parquet(f"{source}/farm_regions.parquet").collect()}
     profiles: dict[str, list] = defaultdict(list)
-    for c in crops:
-        profiles[c["crop_type"]].append(c)
-    measured: dict[str, list] = defaultdict(list)
-    for s in samples:
-        if s["label"] is not None:
-            measured[_title(s["label"])].append(s)
-    assert len(got) == 3 * len(profiles)
-    for crop, rows in profiles.items():
+    for c in jobs.run_build_dim_crops(spark, source).collect():
+        if c["region_id"] is not None:
+            profiles[c["crop_type"]].append(c)
+    measured: dict[tuple, list] = defaultdict(list)
+    for s in jobs.run_clean_crop_samples(spark, source).collect():
+        if s["label"] is not None and s["region"] in regions:
+            measured[_title(s["label"]), regions[s["region"]]].append(s)
+    got = {(r["crop_type"], r["region_id"], r["nutrient"]): r for r in jobs.run_npk_vs_optimal(spark, source).collect()}
+    assert len(got) == 3 * len(measured)
+    for (crop, region), samples in measured.items():
         for n in ("N", "P", "K"):
-            r = got[(crop, n)]
-            assert r["profiles"] == len(rows)
-            avgs = [float(x[f"{n}_avg"]) for x in rows if x[f"{n}_avg"] is not None]
-            assert r["ideal_avg"] == _mean2(avgs)
-            lows = [x[f"{n}_min"] for x in rows if x[f"{n}_min"] is not None]
-            highs = [x[f"{n}_max"] for x in rows if x[f"{n}_max"] is not None]
-            assert r["ideal_min"] == (min(lows) if lows else None)
-            assert r["ideal_max"] == (max(highs) if highs else None)
-            vals = [float(s[n]) for s in measured.get(crop, []) if s[n] is not None]
-            assert r["measured_samples"] == len(vals)
-            assert r["measured_avg"] == _mean2(vals)
-            if not vals:
-                assert r["gap"] is None
-            else:
+            r = got[(crop, region, n)]
+            ideal = [float(p[f"{n}_avg"]) for p in profiles[crop] if p["region_id"] != region and p[f"{n}_avg"] is not None]
+            values = [float(s[n]) for s in samples if s[n] is not None]
+            assert (r["profiles"], r["ideal_avg"]) == (len(ideal), _mean2(ideal))
+            assert (r["ideal_min"], r["ideal_max"]) == ((min(ideal), max(ideal)) if ideal else (None, None))
+            assert (r["measured_samples"], r["measured_avg"]) == (len(values), _mean2(values))
+            if values and ideal:
                 assert r["gap"] == pytest.approx(r["measured_avg"] - r["ideal_avg"], abs=0.0051)
                 assert r["within_band"] == (r["ideal_min"] <= r["measured_avg"] <= r["ideal_max"])
+
+
+def test_a_crop_can_lie_outside_its_ideal_band(spark):
+    crops = spark.createDataFrame(
+        [("Rice", 1, 90.0, 10.0, 5.0), ("Rice", 2, 60.0, 10.0, 5.0), ("Rice", 3, 70.0, 12.0, None), ("Millet", 1, 5.0, 5.0, 5.0)],
+        "crop_type string, region_id long, N_avg double, P_avg double, K_avg double",
+    )
+    measured = crops.toDF("crop_type", "region_id", "N", "P", "K")
+    got = {(r["crop_type"], r["region_id"], r["nutrient"]): r for r in npk_vs_optimal(crops, measured).collect()}
+    assert got["Rice", 1, "N"]["within_band"] is False and got["Rice", 1, "N"]["gap"] == 25.0
+    assert got["Rice", 3, "N"]["within_band"] is True and got["Rice", 3, "K"]["measured_avg"] is None
+    assert got["Millet", 1, "N"]["profiles"] == 0 and got["Millet", 1, "N"]["gap"] is None
