@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.text import title_case
 from furrow.operators.lookup import attach_region_name, resolve_region
+from furrow.plans import advice as adv
 from furrow.plans import dashboard as db
 from furrow.plans import incidents as inc
 from furrow.plans import outcomes as oc
@@ -206,6 +207,15 @@ def run_yield_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return oc.yield_drivers(w.fact_yield, w.readings_unnumbered)
 
 
+def run_farm_weather_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = WarehouseInputs(spark, source_dir)
+    return adv.farm_weather_outlook(w.dim_farms, w.clean_survey, w.dim_crops, w.slots_unnumbered)
+
+
+def run_farm_peer_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    return adv.farm_peer_benchmark(WarehouseInputs(spark, source_dir).clean_survey)
+
+
 # Survey, samples and dimensions ---------------------------------------------------------
 
 
