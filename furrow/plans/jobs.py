@@ -34,6 +34,7 @@ from furrow.session import run_folder
 from furrow.sources import csv as csvio
 from furrow.sources.tables import RAW_TABLES, SourceTables
 from furrow.sources.warehouse import Warehouse
+from furrow.streaming.ingest import MESSAGE_SCHEMA, FeedStore, ReadingFeedIngest
 
 
 class WarehouseInputs:
@@ -551,3 +552,11 @@ def run_json_load_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     w = WarehouseInputs(spark, source_dir)
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     return rd.load_messages(wh, w.src.reading_messages, w.regions, w.loaded_at)
+
+
+def run_retry_rejected_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the whole feed as one micro-batch, then load what its rejected deliveries hold of good messages."""
+    w = WarehouseInputs(spark, source_dir)
+    ingest = ReadingFeedIngest(spark, w.regions, FeedStore(spark, run_folder(spark, "feed")), w.loaded_at)
+    ingest.process(w.src.reading_messages.select(*column_names(MESSAGE_SCHEMA)), 0)
+    return ingest.retry_rejected()

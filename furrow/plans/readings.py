@@ -575,3 +575,8 @@ quarantine AS (
 # CTEs distinct_messages ... message_readings and quarantine: the JSON feed load.
 MESSAGES_CTE = _messages_cte()
 JSON_LOAD_READINGS_SQL = f"WITH {MESSAGES_CTE}\nSELECT * FROM message_readings"
+# The good messages of rejected deliveries, numbered after all others.
+RETRY_REJECTED_BATCHES_SQL = JSON_LOAD_READINGS_SQL.replace("WHERE NOT bad AND accepted)", "WHERE NOT bad AND NOT accepted)").replace(
+    "SELECT row_number() OVER (ORDER BY batch_no, message_id) AS reading_id",
+    "SELECT (SELECT count(*) FROM marked WHERE NOT bad AND accepted) + row_number() OVER (ORDER BY batch_no, message_id) AS reading_id",
+)

@@ -11,6 +11,7 @@ Readers only see attempts named by the ledger, so:
 - a delivery may come in parts, in any order. When all parts together exceed its budget of bad
   records, readers leave out every row of it, those of earlier parts too. Their reading ids stay
   unused, since other readings keep theirs;
+- the good messages of such a delivery can be loaded later (``retry_rejected``), under new ids;
 - reading ids continue after the greatest one given out, across sessions.
 
 All messages are kept as they came; the quarantine is the part of them that is not loaded.
@@ -50,6 +51,8 @@ LEDGER_COLUMNS = (
     "batch_no", "batch_seq", "messages", "bad", "loaded", "anomalies", "first_reading_id", "running_rows", "status",
 )
 WINDOW = "15 minutes"
+# Attempts that loaded the good messages of rejected deliveries are named with this prefix.
+RECOVERED = "recovered-"
 
 
 @dataclass
@@ -89,10 +92,16 @@ class FeedStore:
         """The deliveries whose parts together hold too many bad records."""
         return self.ledger().groupBy("batch_no").agg(F.sum("bad").alias("bad")).where(F.col("bad") > msg.MAX_BAD_RECORDS).select("batch_no")
 
+    def recovered(self) -> DataFrame:
+        """The messages of rejected deliveries that were loaded after all."""
+        return self.stored("recovered", RECOVERED_DDL + ", attempt string").join(self.attempts(), "attempt", "left_semi").drop("attempt")
+
     def committed(self, name: str, ddl: str) -> DataFrame:
-        """Rows of ``name`` written by committed attempts, without those of rejected deliveries."""
+        """Rows of ``name`` written by committed attempts. Of rejected deliveries, only rows loaded by a retry count."""
         written = self.stored(name, ddl + ", attempt string").join(self.attempts(), "attempt", "left_semi")
-        return written.join(self.rejected(), "batch_no", "left_anti").select(*column_names(ddl))
+        rejected = self.rejected().withColumn("rejected", F.lit(True))
+        valid = F.col("rejected").isNull() | F.col("attempt").startswith(RECOVERED)
+        return written.join(rejected, "batch_no", "left").where(valid).select(*column_names(ddl))
 
     def fact(self) -> DataFrame:
         """The current rows of the fact, with the ``attempt``, ``file`` and ``file_size`` that hold them now."""
@@ -105,13 +114,23 @@ class FeedStore:
         else:
             rows = rows.selectExpr("*", "'' AS file", "0L AS file_size")
         rows = rows.join(live, "attempt", "left_semi").join(merged, ["reading_date", "attempt"], "left_anti")
-        return rows.join(self.rejected(), "batch_no", "left_anti")
+        # A merged file may hold rows of any attempt, so retried rows are told by their ids. Every retry
+        # gave each delivery one range of ids.
+        retried = self.ledger().where(F.col("attempt").startswith(RECOVERED)).groupBy("batch_no").agg(
+            F.collect_list(F.struct("first_reading_id", "last_reading_id")).alias("id_ranges")
+        )
+        rejected = self.rejected().withColumn("rejected", F.lit(True)).join(retried, "batch_no", "left")
+        valid = F.col("rejected").isNull() | F.exists(
+            "id_ranges", lambda ids: F.col("reading_id").between(ids["first_reading_id"], ids["last_reading_id"])
+        )
+        return rows.join(rejected, "batch_no", "left").where(valid).drop("rejected", "id_ranges")
 
 
 FACT_DDL = MESSAGE_READINGS + ", reading_date date"
 # For each day, the attempts whose rows were merged into the files of another one.
 LAYOUT_DDL = "reading_date date, attempt string, merged_into string"
 MESSAGES_DDL = MESSAGE_SCHEMA + ", bad boolean"
+RECOVERED_DDL = "message_id bigint, batch_no bigint"
 ALERT_DDL = (
     "reading_id bigint, reading_ts timestamp, region_name string, crop_type string, sensor_id string, farm_id string, "
     "soil_moisture_pct double, temperature_C double, humidity_pct double, anomaly_moisture bigint, anomaly_temp bigint, "
@@ -156,11 +175,18 @@ class ReadingFeedIngest:
 
     def _load(self, messages: DataFrame, epoch_id: int, attempt: str) -> None:
         store = self.store
-        tag = F.lit(attempt).alias("attempt")
-        last_id = store.ledger().agg(F.max("last_reading_id")).first()[0] or 0
         earlier = store.ledger().groupBy("batch_no").agg(F.sum("bad").alias("earlier_bad"))
         loaded, _, budget = msg.split_deliveries(msg.classify(messages), earlier=earlier)
-        rows = enrich_messages(loaded, self.regions, self.loaded_at, start_id=last_id + 1).persist(StorageLevel.MEMORY_AND_DISK)
+        self._write(loaded, budget, epoch_id, attempt)
+
+    def _next_id(self) -> int:
+        return (self.store.ledger().agg(F.max("last_reading_id")).first()[0] or 0) + 1
+
+    def _write(self, loaded: DataFrame, budget: DataFrame, epoch_id: int | None, attempt: str) -> None:
+        """Number and enrich the messages to load, write all outputs, and commit them with the ledger."""
+        store = self.store
+        tag = F.lit(attempt).alias("attempt")
+        rows = enrich_messages(loaded, self.regions, self.loaded_at, start_id=self._next_id()).persist(StorageLevel.MEMORY_AND_DISK)
 
         def append(name: str, df: DataFrame, ddl: str, *days: str) -> None:
             df.select(*column_names(ddl), tag).write.mode("append").partitionBy(*days, "attempt").parquet(store.path(name))
@@ -173,10 +199,28 @@ class ReadingFeedIngest:
             append("latest", latest_rows(rows.withColumn("key", of_delivery), "key", "reading_ts"), LATEST_DDL)
             append("zone", vw.zone_partials(rows, self.regions, "batch_no"), ZONE_DDL)
             append("windows", self._window_delta(rows), WINDOW_DDL)
+            if attempt.startswith(RECOVERED):
+                append("recovered", rows, RECOVERED_DDL)
             self._ledger_rows(rows, budget, epoch_id, attempt).write.mode("append").parquet(store.path("ledger"))
         finally:
             rows.unpersist()
 
+    def retry_rejected(self) -> DataFrame:
+        """Load the good messages of deliveries that were rejected for too many bad records.
+
+        They get new ids after all others and leave the quarantine; bad messages stay there. Returns the
+        rows that this run added, read back. A second run adds nothing. A run that breaks off has loaded
+        nothing, and can be repeated. Must not run at the same time as the stream.
+        """
+        first_id = self._next_id()
+        held = self.quarantine().where("reason = 'batch_rejected'")
+        if not held.isEmpty():
+            loaded = msg.classify(held)
+            # The ledger has counted these messages already.
+            budget = loaded.select("batch_no").distinct().withColumns({"messages": F.lit(0), "bad_count": F.lit(0)})
+            self._write(loaded, budget, None, RECOVERED + uuid.uuid4().hex)
+        return self.fact().where(F.col("reading_id").between(first_id, self._next_id() - 1))
+
     def _window_delta(self, rows: DataFrame) -> DataFrame:
         named = attach_region_name(rows, self.regions)
         return named.groupBy("batch_no", "region_name", F.window("reading_ts", WINDOW).alias("w")).agg(
@@ -215,17 +259,23 @@ class ReadingFeedIngest:
         """Every message that is not loaded: bad ones, and the good ones of rejected deliveries."""
         marked = self.store.messages().join(self.store.rejected().withColumn("rejected", F.lit(True)), "batch_no", "left")
         reason = F.when(F.col("bad"), F.lit("bad_record")).when(F.col("rejected"), F.lit("batch_rejected"))
-        return marked.select(*column_names(MESSAGE_SCHEMA), reason.alias("reason")).where("reason IS NOT NULL")
+        held = marked.select(*column_names(MESSAGE_SCHEMA), reason.alias("reason")).where("reason IS NOT NULL")
+        return held.join(self.store.recovered(), ["batch_no", "message_id"], "left_anti").select(*column_names(MESSAGE_SCHEMA), "reason")
 
     def ledger(self) -> DataFrame:
         """One row per delivery over all its parts, in batch_no order."""
-        totals = {c: F.sum(c) for c in ("messages", "bad", "loaded", "anomalies")} | {"first_reading_id": F.min("first_reading_id")}
-        merged = self.store.ledger().groupBy("batch_no").agg(*[v.alias(c) for c, v in totals.items()])
+        retried = F.col("attempt").startswith(RECOVERED)
+        parts = {name: F.struct(
+            F.coalesce(F.sum(F.when(own, F.col("loaded"))), F.lit(0)).alias("loaded"),
+            F.coalesce(F.sum(F.when(own, F.col("anomalies"))), F.lit(0)).alias("anomalies"),
+            F.min(F.when(own, F.col("first_reading_id"))).alias("first_reading_id"),
+        ).alias(name) for name, own in (("as_delivered", ~retried), ("retried", retried))}
+        merged = self.store.ledger().groupBy("batch_no").agg(F.sum("messages").alias("messages"), F.sum("bad").alias("bad"), *parts.values())
+        # Of a rejected delivery only what a retry has loaded counts.
         accepted = F.col("bad") <= msg.MAX_BAD_RECORDS
-        kept = {c: F.when(accepted, F.col(c)).otherwise(F.lit(0)) for c in ("loaded", "anomalies")}
-        final = merged.withColumns(
-            {**kept, "first_reading_id": F.when(accepted, F.col("first_reading_id")), "status": F.when(accepted, F.lit("loaded")).otherwise(F.lit("rejected"))}
-        )
+        final = merged.withColumn("final", F.when(accepted, F.col("as_delivered")).otherwise(F.col("retried")))
+        status = F.when(accepted | (F.col("final.loaded") > 0), F.lit("loaded")).otherwise(F.lit("rejected"))
+        final = final.select("batch_no", "messages", "bad", "final.*", status.alias("status"))
         placed = dense_ids(dense_ids(final, ["batch_no"], "batch_seq"), ["batch_no"], "rows_before", start=0, weight="loaded")
         return placed.withColumn("running_rows", F.col("rows_before") + F.col("loaded")).select(*LEDGER_COLUMNS)
 

@@ -61,6 +61,31 @@ def test_parts_repeats_and_future_dates(spark):
     assert [r["readings"] for r in ingest.anomaly_windows().collect()] == [3]
 
 
+def test_good_messages_of_a_rejected_delivery_load_later(spark, monkeypatch):
+    ingest, feed = _feed(spark)
+    assert ingest.retry_rejected().count() == 0
+    bad = [_message(i, 1, payload="no json") for i in (1, 2, 3)]
+    feed(0, *bad, _message(4, 1), _message(5, 1, day="2025-03-02"), _message(6, 2))
+    # A run that breaks off before its commit has loaded nothing.
+    with monkeypatch.context() as patch:
+        patch.setattr(ReadingFeedIngest, "_ledger_rows", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.retry_rejected()
+    assert _ids(ingest) == {6: 1} and ingest.quarantine().count() == 5
+
+    assert {r["message_id"]: r["reading_id"] for r in ingest.retry_rejected().collect()} == {4: 2, 5: 3}
+    assert ingest.retry_rejected().count() == 0
+    assert _ledger(ingest) == {1: (1, 5, 3, 2, 2, 2, "loaded"), 2: (2, 1, 0, 1, 1, 3, "loaded")}
+    # A repeated delivery changes nothing. A later part of it waits for the next run.
+    feed(1, *bad, _message(4, 1), _message(7, 1), _message(8, 3))
+    assert _ids(ingest) == {6: 1, 4: 2, 5: 3, 8: 4}
+    compact_readings(ingest.store)
+    assert {r["message_id"] for r in ingest.retry_rejected().collect()} == {7}
+    assert _ids(ingest) == {6: 1, 4: 2, 5: 3, 8: 4, 7: 5}
+    assert {r["message_id"]: r["reason"] for r in ingest.quarantine().collect()} == dict.fromkeys((1, 2, 3), "bad_record")
+    assert sum(r["readings"] for r in ingest.anomaly_windows().collect()) == 5
+
+
 def test_compaction_changes_files_but_no_row(spark, monkeypatch):
     ingest, feed = _feed(spark)
     store = ingest.store
