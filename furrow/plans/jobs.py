@@ -29,6 +29,7 @@ from furrow.plans import weather as wx
 from furrow.plans.nightly import NightlyLoad
 from furrow.plans.recommender import recommend_held_out
 from furrow.plans.sqltext import FIXED_LOAD_TIME
+from furrow.plans.yield_forecast import forecast_yields
 from furrow.schemas import ENRICHED_READINGS, column_names
 from furrow.session import run_folder
 from furrow.sources import csv as csvio
@@ -248,6 +249,10 @@ def run_crop_recommender(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend_held_out(WarehouseInputs(spark, source_dir).clean_samples, Warehouse(spark, run_folder(spark, "warehouse")))
 
 
+def run_yield_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast_yields(WarehouseInputs(spark, source_dir).clean_survey, Warehouse(spark, run_folder(spark, "warehouse")))
+
+
 def run_seed_dim_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     sv.load_dim_regions(wh, WarehouseInputs(spark, source_dir).regions)
