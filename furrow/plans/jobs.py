@@ -29,6 +29,7 @@ from furrow.plans import weather as wx
 from furrow.plans.nightly import NightlyLoad
 from furrow.plans.recommender import recommend_held_out
 from furrow.plans.sqltext import FIXED_LOAD_TIME
+from furrow.plans.survey_loads import SurveyLoads
 from furrow.plans.yield_forecast import forecast_yields
 from furrow.schemas import ENRICHED_READINGS, column_names
 from furrow.session import run_folder
@@ -253,6 +254,14 @@ def run_yield_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_yields(WarehouseInputs(spark, source_dir).clean_survey, Warehouse(spark, run_folder(spark, "warehouse")))
 
 
+def run_load_next_survey(spark: SparkSession, source_dir: str, since: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Load the survey rows from before ``since`` or without a time, then all others."""
+    w = WarehouseInputs(spark, source_dir)
+    loads = SurveyLoads(Warehouse(spark, run_folder(spark, "warehouse")), w.regions, w.loaded_at)
+    loads.run(w.clean_survey.where(F.col("timestamp").isNull() | (F.col("timestamp") < F.lit(since).cast("timestamp"))))
+    return loads.run(w.clean_survey)
+
+
 def run_seed_dim_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, run_folder(spark, "warehouse"))
     sv.load_dim_regions(wh, WarehouseInputs(spark, source_dir).regions)
