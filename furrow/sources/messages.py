@@ -43,7 +43,9 @@ def classify(messages: DataFrame) -> DataFrame:
     """Add the raw reading fields of each payload and ``bad``: the payload is not one JSON
     object, a measure holds text, an array or an object, or event_ts is not
     ``yyyy-MM-dd HH:mm:ss UTC`` text."""
-    doc = js.parse("payload")
+    # A column of its own: Spark would otherwise parse the payload again for every field.
+    parsed = messages.select(*MESSAGE_COLUMNS, js.parse("payload").alias("_doc"))
+    doc = F.col("_doc")
     fields = {raw: js.field(doc, js.path(key)) for key, raw in PAYLOAD_MEASURES}
     ts_field = js.field(doc, js.path("event_ts"))
     ts = F.when(js.kind(ts_field) == "string", parse_utc_text(F.try_variant_get(ts_field, "$", "string")))
@@ -53,7 +55,7 @@ def classify(messages: DataFrame) -> DataFrame:
     bad = ~js.is_object(doc) | wrong_measure | ts.isNull()
     values: dict[str, Column] = {raw: F.when(js.kind(f) == "number", F.try_variant_get(f, "$", "double")) for raw, f in fields.items()}
     text = {k: js.as_text(doc, js.path(k)) for k in PAYLOAD_TEXT}
-    return messages.select(*MESSAGE_COLUMNS, bad.alias("bad"), ts.alias("event_ts"), *[v.alias(k) for k, v in {**text, **values}.items()])
+    return parsed.select(*MESSAGE_COLUMNS, bad.alias("bad"), ts.alias("event_ts"), *[v.alias(k) for k, v in {**text, **values}.items()])
 
 
 def delivery_budget(classified: DataFrame, max_bad: int = MAX_BAD_RECORDS, earlier: DataFrame | None = None) -> DataFrame:

@@ -166,17 +166,18 @@ class ReadingFeedIngest:
         # Only deliveries that sent something before can repeat a message.
         seen = store.messages().join(incoming.select("batch_no").distinct(), "batch_no", "left_semi").select(F.col("message_id").alias("seen_id"))
         fresh = msg.classify(incoming.join(seen, F.col("message_id").eqNullSafe(F.col("seen_id")), "left_anti"))
-        # Written first and read back: later steps don't depend on what this micro-batch writes.
+        # Written first and read back: later steps don't depend on what this micro-batch writes, and the
+        # fields stay beside the payload, so that it is parsed once.
         target = f"{store.path('messages')}/attempt={attempt}"
-        fresh.select(*column_names(MESSAGES_DDL)).write.parquet(target)
-        messages = self.spark.read.schema(schema(MESSAGES_DDL)).parquet(target)
+        fresh.write.parquet(target)
+        messages = self.spark.read.schema(fresh.schema).parquet(target)
         if not messages.isEmpty():
             self._load(messages, epoch_id, attempt)
 
     def _load(self, messages: DataFrame, epoch_id: int, attempt: str) -> None:
         store = self.store
         earlier = store.ledger().groupBy("batch_no").agg(F.sum("bad").alias("earlier_bad"))
-        loaded, _, budget = msg.split_deliveries(msg.classify(messages), earlier=earlier)
+        loaded, _, budget = msg.split_deliveries(messages, earlier=earlier)
         self._write(loaded, budget, epoch_id, attempt)
 
     def _next_id(self) -> int:
