@@ -9,6 +9,7 @@ Documents are handled in blocks. A block asks for the counts of its distinct wor
 as sorted 64-bit keys cut into ranges; one group per range adds up what all blocks found and
 answers every block in its own key order. So each key moves once per block instead of once per
 occurrence, a frequent word is no larger than a rare one, and no task holds the whole model.
+The number of ranges grows with the texts, so a range's size does not.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from furrow.session import run_folder
 from furrow.sources.tables import SourceTables
 
 BLOCK_BYTES = 3_000_000
+# Text for each range of keys. One task holds what all blocks ask of a range.
+RANGE_BYTES = 6_000_000
 # One training document in this many is left out while the mixture weights are learned.
 DELETED = 16
 TRAINING, LEFT_OUT, UNSEEN = 0, 1, 2
@@ -103,19 +106,21 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 
 def _answer(key: tuple, table: pa.Table) -> pa.Table:
     """Add up one range of keys over all blocks and tell each block its counts."""
-    asked = table.select(["block", "fold", "keys", "counts"]).to_pylist()
-    keys = [np.cumsum(_unpack(a["keys"]), dtype=np.uint64) for a in asked]
+    keys = [np.cumsum(_unpack(k.as_buffer()), dtype=np.uint64) for k in table.column("keys")]
+    ends = np.cumsum([len(k) for k in keys])
     distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_unpack(a["counts"]) for a in asked])
-    fold = np.repeat([a["fold"] for a in asked], [len(k) for k in keys])
-    kept = np.bincount(places, np.where(fold == TRAINING, counts, 0), len(distinct)).astype(np.int64)
-    deleted = np.bincount(places, np.where(fold == LEFT_OUT, counts, 0), len(distinct)).astype(np.int64)
+    del keys
+    places = np.split(places, ends[:-1])
+    kept, deleted = np.zeros((2, len(distinct)), np.int64)
+    for fold, counts, mine in zip(table.column("fold").to_pylist(), table.column("counts"), places):
+        if fold != UNSEEN:
+            # A block asks for each key once.
+            (kept if fold == TRAINING else deleted)[mine] += _unpack(counts.as_buffer()).astype(np.int64)
     order, part = key[0].as_py(), key[1].as_py()
-    rows, start = [], 0
-    for a, k in zip(asked, keys):
-        mine = places[start : start + len(k)]
-        rows.append((a["block"], order, part, _pack(kept[mine]), _pack(deleted[mine]), 0, 0))
-        start += len(k)
+    rows = [
+        (block, order, part, _pack(kept[mine]), _pack(deleted[mine]), 0, 0)
+        for block, mine in zip(table.column("block").to_pylist(), places)
+    ]
     rows.append((-1, order, part, b"", b"", int((kept + deleted).sum()), int(((kept + deleted) > 0).sum())))
     return _table(rows, _ANSWERED)
 
@@ -184,7 +189,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     block = F.pmod("row", count.otherwise(blocks[UNSEEN])) * 3 + F.col("fold")
     # The keys of a block do not depend on the order of its texts.
     placed = placed.select("doc_id", "t", "fold", block.alias("block"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = 1 + sum(size or 0 for size in sizes.values()) // RANGE_BYTES
 
     folder = run_folder(spark, "word-counts")
     asked = placed.groupBy("block").applyInArrow(_ask(ranges), _ASKED)

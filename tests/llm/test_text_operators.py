@@ -166,6 +166,18 @@ def test_language_model_beats_word_counts(spark, odd, none):
     assert language_model.score_texts(none, test).count() == 0
 
 
+def test_language_model_ranges_grow_with_the_texts(odd, monkeypatch):
+    ranges, ask = [], language_model._ask
+    monkeypatch.setattr(language_model, "_ask", lambda n: ranges.append(n) or ask(n))
+    test = F.col("doc_id") % 7 == 2
+    scores = []
+    for size in (10_000_000, 10_000):
+        monkeypatch.setattr(language_model, "RANGE_BYTES", size)
+        scores.append(sorted(map(str, language_model.score_texts(odd, test).collect())))
+    text = sum(len((t or "").encode()) for _, t, _ in ROWS)
+    assert ranges == [1, 1 + text // 10_000] and scores[0] == scores[1]
+
+
 def test_mix_meets_targets(odd, none):
     got = mixing.mix_sources(odd).collect()
     size = Counter()
