@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BinaryType, BooleanType
@@ -31,6 +31,8 @@ PERCENT = 80
 _TIERS = (0, 64, 256, 1024, 4096)
 # Columns of the parity sketch: 64 bits each.
 _SKETCH = 8
+# Runs before a common one that are looked at to tell whether two groups met already.
+_EARLIER = 4
 
 
 def _share(size: int, percent: int) -> float:
@@ -122,10 +124,11 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     met = places.select("grp").union(groups.where("size > 1").select("grp")).distinct()
     sets = stored(_sets(docs, nodes.join(met, "grp", "left_semi"), words), "sets")
 
-    # First comparisons: the members of a group with its head, and each group with the one that
-    # has a run earliest.
-    best = places.groupBy("run").agg(F.min(F.struct("pos", "n", "head", "sketch")).alias("hub"))
-    hubs = places.join(best, "run").select(
+    # First comparisons: the members of a group with its head, and each group with the ones that
+    # have a run earliest. Of these, the shortest is often a copy cut short, and the longest a whole one.
+    ends = [F.min(F.struct("pos", (sign * F.col("n")).alias("by"), "n", "head", "sketch")) for sign in (1, -1)]
+    best = places.groupBy("run").agg(F.array_distinct(F.array(*ends)).alias("hubs"))
+    hubs = places.join(best, "run").withColumn("hub", F.explode("hubs")).select(
         "n", "pos", "sketch", F.col("hub.n").alias("m"), F.col("hub.pos").alias("qos"), F.col("hub.sketch").alias("other"),
         F.col("head").alias("u"), F.col("hub.head").alias("v"),
     )
@@ -195,15 +198,32 @@ def _open_pairs(places: DataFrame, placed: DataFrame, percent: int) -> DataFrame
     be similar. Runs held within a single component bring up nothing and go first."""
     units = placed.select("grp", "part").distinct()
     found = places.select("run", "pos", "n", "sketch", "grp").join(units, "grp")
-    mixed = found.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    found = stored(found.join(mixed.select("run"), "run", "left_semi"), "open-runs")
+    mixed = found.groupBy("run", "part").agg(F.count(F.lit(1)).alias("groups")).groupBy("run").agg(
+        F.max(F.struct("groups", "part"))["part"].alias("main"), F.count(F.lit(1)).alias("parts")
+    )
+    found = found.join(mixed.where("parts > 1").select("run", "main"), "run")
+    earlier = Window.partitionBy("grp", "part").orderBy("pos", "run").rowsBetween(-_EARLIER, -1)
+    found = stored(found.withColumn("before", F.collect_list("run").over(earlier)), "open-runs")
+    across = _meetings(found, percent)
+    one, two = F.struct("part", "grp"), F.struct(F.col("q").alias("part"), F.col("grq").alias("grp"))
+    across = across.select(F.least(one, two).alias("x"), F.greatest(one, two).alias("y")).distinct()
+    across = across.select("x.grp", "x.part", F.col("y.grp").alias("grq"), F.col("y.part").alias("q"))
+    same = units.join(units.select("grp", F.col("part").alias("q")), "grp").where("part < q")
+    return across.union(same.select("grp", "part", "grp", "q"))
+
+
+def _meetings(found: DataFrame, percent: int) -> DataFrame:
+    """Groups of different components that have a run in common and may be similar. However many
+    runs two groups share in a row, they meet at the first."""
     other = found.select(
         "run", F.col("pos").alias("qos"), F.col("n").alias("m"), F.col("sketch").alias("other"), F.col("grp").alias("grq"),
-        F.col("part").alias("q"),
+        F.col("part").alias("q"), F.col("before").alias("past"),
     )
-    across = found.join(other, "run").where((F.col("part") < F.col("q")) & _can_reach(percent)).select("grp", "part", "grq", "q")
-    same = units.join(units.select("grp", F.col("part").alias("q")), "grp").where("part < q")
-    return across.distinct().union(same.select("grp", "part", "grp", "q"))
+    # Two groups of different components are never both in the run's largest one.
+    differ = F.expr("part < q OR (part > q AND q = main)")
+    # A pair that has an earlier run in common comes up there. This test is the slowest and comes last.
+    new = ~F.arrays_overlap("before", "past")
+    return found.where("part != main").join(other, "run").where(differ & _can_reach(percent) & new)
 
 
 def keep_one_of_each(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

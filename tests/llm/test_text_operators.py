@@ -325,6 +325,13 @@ def test_near_copies_meet_when_the_order_covers_too_little(spark, monkeypatch):
     assert got == {0: 0, 1: 0, 2: 2, 3: 3, 4: 3, 5: 5}
 
 
+def test_groups_with_many_common_runs_meet_once(spark):
+    rows = [(r, r, 300, [0] * 8, g, g, 1, list(range(max(0, r - 4), r))) for r in range(20) for g in (1, 2, 3)]
+    found = spark.createDataFrame(rows, "run long, pos long, n long, sketch array<long>, grp long, part long, main long, before array<long>")
+    got = near_copies._meetings(found, 90).select("grp", "grq").collect()
+    assert sorted(tuple(sorted(r)) for r in got) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_one_of_each_near_copy_stays(odd):
     got = near_copies.keep_one_of_each(odd)
     assert got.columns == odd.columns
