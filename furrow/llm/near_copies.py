@@ -31,6 +31,8 @@ PERCENT = 80
 _TIERS = (0, 64, 256, 1024, 4096)
 # Columns of the parity sketch: 64 bits each.
 _SKETCH = 8
+# Where more groups than this share a run, so many of them tell which text is the most typical.
+_COMPARED = 8
 # Runs before a common one that are looked at to tell whether two groups met already.
 _EARLIER = 4
 
@@ -126,9 +128,11 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
 
     # First comparisons: the members of a group with its head, and each group with the ones that
     # have a run earliest. Of these, the shortest is often a copy cut short, and the longest a whole one.
+    # Where many share a run, also with the most typical of them, which may be the original of all.
     ends = [F.min(F.struct("pos", (sign * F.col("n")).alias("by"), "n", "head", "sketch")) for sign in (1, -1)]
     best = places.groupBy("run").agg(F.array_distinct(F.array(*ends)).alias("hubs"))
-    hubs = places.join(best, "run").withColumn("hub", F.explode("hubs")).select(
+    met = places.join(best, "run").withColumn("hub", F.explode("hubs")).drop("hubs").unionByName(_with_typical(places))
+    hubs = met.select(
         "n", "pos", "sketch", F.col("hub.n").alias("m"), F.col("hub.pos").alias("qos"), F.col("hub.sketch").alias("other"),
         F.col("head").alias("u"), F.col("hub.head").alias("v"),
     )
@@ -144,7 +148,7 @@ def near_copy_classes(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     one = placed.select("grp", "part", F.col("node").alias("u"))
     two = placed.select(F.col("grp").alias("grq"), F.col("part").alias("q"), F.col("node").alias("v"))
     expanded = across.join(one, ["grp", "part"]).join(two, ["grq", "q"]).select("u", "v")
-    links = links.union(_verified(expanded, sets, percent))
+    links = stored(links.union(_verified(expanded, sets, percent)), "links")
 
     parts = connected_components(links)
     labelled = rows.join(parts, "node", "left").select(
@@ -180,6 +184,21 @@ def _places(rows: DataFrame, percent: int) -> DataFrame:
     return placed.where(F.expr(f"pos <= n - ({percent} * n + 99) div 100"))
 
 
+def _with_typical(places: DataFrame) -> DataFrame:
+    """The rows of ``places`` whose run many groups have, with the most typical of these as ``hub``.
+
+    Copies with changes of their own differ less from their original than from each other. So the
+    original has the fewest differing sketch bits against a few groups chosen by hash.
+    """
+    many = places.groupBy("run").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") > _COMPARED)
+    busy = places.join(many.select("run"), "run", "left_semi")
+    some = busy.groupBy("run").agg(*[F.min_by("sketch", F.xxhash64("grp", F.lit(k))).alias(f"s{k}") for k in range(_COMPARED)])
+    far = F.expr(" + ".join(f"bit_count(sketch[{i}] ^ s{k}[{i}])" for k in range(_COMPARED) for i in range(_SKETCH)))
+    hub = F.struct("pos", far.cast("long").alias("by"), "n", "head", "sketch")
+    typical = busy.join(some, "run").groupBy("run").agg(F.min_by(hub, F.struct(far, "head")).alias("hub"))
+    return busy.join(typical, "run")
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """The full set of each of these nodes, from the text of one document that has it."""
 

@@ -337,3 +337,12 @@ def test_one_of_each_near_copy_stays(odd):
     assert got.columns == odd.columns
     kept = Counter(r["doc_id"] for r in got.collect())
     assert kept == Counter([1, 4, 5, 6, 7, 8, None, None, 10, 11])
+
+
+def test_copies_are_compared_with_their_original_first(spark):
+    # Made-up sketches: the original has no bits set, each copy has three of its own.
+    rows = [(1, g, 0, 100 + g % 3, f"{g:02}", [7 << 3 * g if g else 0] + [0] * 7) for g in range(20)]
+    rows += [(2, g, 0, 100, f"{g:02}", [0] * 8) for g in range(3)]
+    places = spark.createDataFrame(rows, "run long, grp long, pos long, n long, head string, sketch array<long>")
+    got = near_copies._with_typical(places).select("run", "grp", "hub.head").collect()
+    assert sorted(map(tuple, got)) == [(1, g, "00") for g in range(20)]
